@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokestat.operators import demand
+from spokestat.operators import cleaning, demand, economics, fleet, insights
 from spokestat.sources import tables
 
 
@@ -112,3 +112,153 @@ def station_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and span of the legacy table."""
     return demand.dataset_profile(tables.read_legacy_trips(spark, data_dir))
+
+
+# --- legacy trips: pricing, fleet and unit economics -----------------------
+
+def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.bike_rollup(tables.fleet_trips(spark, data_dir))
+
+
+def _economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return economics.bike_economics(_rollup(spark, data_dir))
+
+
+def trip_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare of every legacy trip by era, rider type, duration tier and season."""
+    return fleet.priced_trips(tables.legacy_trips(spark, data_dir))
+
+
+def subscriber_trips_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber trips of 2013-2019 tagged with their fee era."""
+    return cleaning.subscriber_trips_by_era(tables.legacy_trips(spark, data_dir))
+
+
+def bike_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bike trips, durations, station spread and subscriber share."""
+    return fleet.bike_usage_stats(_rollup(spark, data_dir))
+
+
+def usage_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet quartiles of trips per bike and 75th percentile of station spread."""
+    return fleet.usage_thresholds(fleet.bike_usage_stats(_rollup(spark, data_dir)))
+
+
+def classify_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load tier and usage flavor of every bike."""
+    return fleet.classify_bikes(fleet.bike_usage_stats(_rollup(spark, data_dir)))
+
+
+def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes per load tier and per usage flavor."""
+    return fleet.segment_counts(fleet.classify_bikes(fleet.bike_usage_stats(_rollup(spark, data_dir))))
+
+
+def bike_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bike trips, first and last start, active days and fares."""
+    return economics.bike_activity(_rollup(spark, data_dir))
+
+
+def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscription fees allocated to each bike."""
+    return economics.subscription_revenue_table(_rollup(spark, data_dir))
+
+
+def bike_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss of every bike (without writing any table)."""
+    return _economics(spark, data_dir)
+
+
+def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-tier profit, margin, ROI and load."""
+    return insights.category_summary(_economics(spark, data_dir))
+
+
+def category_flavor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and profit per tier and flavor."""
+    return insights.category_flavor_summary(_economics(spark, data_dir))
+
+
+def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-tier bikes, mean profit and ROI, and share of the fleet."""
+    return insights.category_share(_economics(spark, data_dir))
+
+
+def fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet investment, profit, ROI and profitable bikes."""
+    return insights.fleet_totals(_economics(spark, data_dir))
+
+
+def profitable_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes with positive profit."""
+    return insights.profitable_bikes(_economics(spark, data_dir))
+
+
+def bike_roi_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bike trips, ROI and tier code."""
+    return insights.bike_roi_points(_economics(spark, data_dir))
+
+
+def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation matrix of eight per-bike measures."""
+    return insights.metric_correlations(_economics(spark, data_dir))
+
+
+def profit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of profit per tier."""
+    return insights.profit_distribution(_economics(spark, data_dir))
+
+
+def average_bike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet mean of each per-bike measure."""
+    return insights.average_bike(_economics(spark, data_dir))
+
+
+def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised scores of the top three tiers."""
+    return insights.category_scores(_economics(spark, data_dir))
+
+
+def cost_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value waterfall of the average bike."""
+    return insights.cost_waterfall(insights.average_bike(_economics(spark, data_dir)))
+
+
+def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average-bike profit and ROI under each what-if scenario."""
+    return insights.sensitivity_grid(_economics(spark, data_dir), tables.scenario_grid(spark, data_dir))
+
+
+def sensitivity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the what-if grid."""
+    return insights.sensitivity_summary(sensitivity_grid(spark, data_dir))
+
+
+def revenue_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet revenue by source."""
+    return insights.revenue_structure(_economics(spark, data_dir))
+
+
+def cost_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet costs by component."""
+    return insights.cost_structure(_economics(spark, data_dir))
+
+
+def fleet_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean profit, mean margin and profitable share."""
+    return insights.fleet_averages(_economics(spark, data_dir))
+
+
+def payback_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean payback time of profitable bikes."""
+    return insights.payback_months(_economics(spark, data_dir))
+
+
+def seasonal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and fares per season against the weakest season."""
+    return insights.seasonal_revenue(tables.legacy_trips(spark, data_dir))
+
+
+def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, distinct bikes and fares per origin station."""
+    return insights.station_activity(tables.legacy_trips(spark, data_dir))
