@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokestat.operators import cleaning, demand, economics, fleet, insights
+from spokestat.functions import calendar as cal
+from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches
+from spokestat.plans import economics_v2, ingest, seasonality, unit_economics
+from spokestat.session import work_root
 from spokestat.sources import tables
+from spokestat.streaming import rides as streams
+from spokestat.streaming.rides import source_fingerprint
 
 
 # --- legacy trips: enrichment ----------------------------------------------
@@ -262,3 +267,159 @@ def seasonal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, distinct bikes and fares per origin station."""
     return insights.station_activity(tables.legacy_trips(spark, data_dir))
+
+
+# --- monthly rides 2023-2025 -----------------------------------------------
+
+def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rides computed on the fly (no table written)."""
+    return cleaning.clean_rides(tables.monthly_rides(spark, data_dir))
+
+
+def _out(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Stable output folder of a writing job for one input folder; a rerun replaces it."""
+    return f"{work_root(spark)}/spokestat/{job}/{source_fingerprint(data_dir)}"
+
+
+def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, year-tag and write the merged ride table; return it as written."""
+    return ingest.merge_monthly_rides(tables.monthly_rides(spark, data_dir), _out(spark, "merged_rides", data_dir))
+
+
+def fill_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ride lines with missing station names set to the off-station label."""
+    return cleaning.fill_missing_stations(tables.monthly_rides(spark, data_dir))
+
+
+def modern_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, mean length and member share per start month."""
+    return modern.modern_monthly_summary(_merged(spark, data_dir))
+
+
+def modern_day_part_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and mean length per day part and rider type."""
+    return modern.modern_day_part_summary(_merged(spark, data_dir))
+
+
+def rideable_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle type shares per month."""
+    return modern.rideable_mix_by_month(_merged(spark, data_dir))
+
+
+def modern_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per start station code."""
+    return modern.modern_station_activity(_merged(spark, data_dir))
+
+
+def year_over_year_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per month for 2023, 2024 and 2025 side by side."""
+    return modern.year_over_year_demand(_merged(spark, data_dir))
+
+
+def ride_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, dropped and kept by the cleaning, per monthly file."""
+    return audits.ride_cleaning_audit(tables.monthly_rides(spark, data_dir))
+
+
+def late_ride_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides outside their file's month or year, per monthly file."""
+    return audits.late_ride_audit(tables.monthly_rides(spark, data_dir))
+
+
+def duplicate_ride_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride keys listed more than once."""
+    return audits.duplicate_ride_audit(tables.monthly_rides(spark, data_dir))
+
+
+def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy stations recorded under several names."""
+    return audits.station_name_variants(tables.read_legacy_trips(spark, data_dir))
+
+
+# --- approximate statistics -------------------------------------------------
+
+def approx_distinct_bikes_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and estimated distinct bikes per legacy origin station."""
+    return sketches.approx_distinct_per_group(tables.fleet_trips(spark, data_dir), "from_station_id", "bikeid",
+                                              "departures", "approx_bikes")
+
+
+def approx_usage_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip quartiles and station-spread 75th percentile within 1% rank error."""
+    stats = fleet.bike_usage_stats(_rollup(spark, data_dir))
+    return sketches.quantiles(stats, [], [("total_trips", [0.25, 0.5, 0.75], ["trips_p25", "trips_p50", "trips_p75"]),
+                                          ("unique_stations", [0.75], ["stations_p75"])], 0.01)
+
+
+def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit quartiles per load tier within 1% rank error."""
+    return sketches.quantiles(_economics(spark, data_dir), ["category"],
+                              [("profit", [0.25, 0.5, 0.75], ["q1", "median", "q3"])], 0.01, count_name="bikes")
+
+
+def approx_ride_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile ride length per month within 0.5% rank error."""
+    rides = _merged(spark, data_dir).withColumn("year_month", cal.year_month("started_at"))
+    return sketches.quantiles(rides, ["year_month"], [("ride_length_seconds", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])],
+                              0.005, count_name="rides")
+
+
+# --- end-to-end reports -----------------------------------------------------
+
+def load_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated legacy trips with a start time, as written; others quarantined."""
+    return ingest.load_legacy_trips(tables.read_legacy_trips(spark, data_dir), _out(spark, "legacy_trips", data_dir))
+
+
+def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable trip export plus demand tables, written; returns the export."""
+    return seasonality.seasonality_report(tables.legacy_trips(spark, data_dir), _out(spark, "seasonality", data_dir))
+
+
+def unit_economics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bike profit and loss plus summaries, written; returns the per-bike table."""
+    return unit_economics.unit_economics_report(tables.fleet_trips(spark, data_dir),
+                                                tables.scenario_grid(spark, data_dir),
+                                                _out(spark, "unit_economics", data_dir))
+
+
+def unit_economics_v2_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-bike economics under the second model, with its summaries written."""
+    return economics_v2.unit_economics_v2_report(tables.legacy_trips(spark, data_dir),
+                                                 _out(spark, "unit_economics_v2", data_dir))
+
+
+# --- streams ------------------------------------------------------------------
+
+def _landing(data_dir: str) -> str:
+    """The ride table's file as a one-file landing location for the stream source."""
+    return f"{data_dir.rstrip('/')}/{{monthly_rides.parquet}}"
+
+
+def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    base = f"{work_root(spark)}/spokestat/streams/{name}/{source_fingerprint(source)}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ride files into the merged table until caught up; return the table."""
+    source = _landing(data_dir)
+    table, checkpoint = _stream_dirs(spark, "merged_rides", source)
+    streams.stream_merged_rides(streams.ride_stream(spark, source), table, checkpoint)
+    return streams.read_merged_table(spark, table)
+
+
+def stream_hourly_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ride files into hourly departure totals; return the totals."""
+    source = _landing(data_dir)
+    table, checkpoint = _stream_dirs(spark, "hourly_departures", source)
+    streams.stream_hourly_departures(streams.ride_stream(spark, source), table, checkpoint)
+    return streams.read_hourly_departures(spark, table)
+
+
+def stream_daily_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ride files into daily ride totals; return the totals."""
+    source = _landing(data_dir)
+    table, checkpoint = _stream_dirs(spark, "daily_rides", source)
+    streams.stream_daily_rides(streams.ride_stream(spark, source), table, checkpoint)
+    return streams.read_daily_rides(spark, table)
