@@ -49,5 +49,6 @@ def merge_monthly_rides(raw: DataFrame, out_dir: str) -> DataFrame:
 def read_merged_rides(spark: SparkSession, path: str) -> DataFrame:
     """The merged ride table written by :func:`merge_monthly_rides`."""
     return (spark.read.schema(MERGED_RIDES).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
             .select(*cleaning.MERGED_COLUMNS))

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as UTF-8 CSV part files with a header, replacing ``path``.
 
-    Timestamps keep their microseconds and carry no zone.
+    Values are written as they are: leading and trailing blanks of text are
+    kept (Spark trims them by default). Timestamps keep their microseconds
+    and carry no zone.
     """
     w = (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
     if partition_by:
         w = w.partitionBy(*partition_by)
