@@ -106,21 +106,22 @@ def hour_start(ts) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def wall_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of the wall clock, as if it were UTC."""
-    c = _col(ts)
-    instant = F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-        F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
-    )
-    return F.unix_micros(instant)
+def micros_between(start, end) -> Column:
+    """Signed microseconds from ``start`` to ``end`` on the wall clock.
+
+    The difference of two zone-free timestamps is a day-time interval; as an
+    interval of seconds it converts exactly to a decimal. Each timestamp is
+    referenced once, so an expensive input expression is not duplicated.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
 def whole_days_between(start, end) -> Column:
     """Number of whole 24-hour spans from ``start`` to ``end`` (23:00 -> 01:00 is 0)."""
-    return F.floor((wall_micros(end) - wall_micros(start)) / F.lit(MICROS_PER_DAY)).cast("long")
+    return F.floor(micros_between(start, end) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
 def seconds_between(start, end) -> Column:
     """Signed seconds from ``start`` to ``end`` with microsecond fractions."""
-    return (wall_micros(end) - wall_micros(start)) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)

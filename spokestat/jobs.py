@@ -122,7 +122,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- legacy trips: pricing, fleet and unit economics -----------------------
 
 def _rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fleet.bike_rollup(tables.fleet_trips(spark, data_dir))
+    return fleet.materialized_rollup(tables.fleet_trips(spark, data_dir))
 
 
 def _economics(spark: SparkSession, data_dir: str) -> DataFrame:

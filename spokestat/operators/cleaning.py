@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.functions import labels, rider
-from spokestat.functions.calendar import wall_micros
+from spokestat.functions.calendar import micros_between
 
 # Wall-clock text of the ride files; files of 2025 add milliseconds.
 RIDE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSS]"
@@ -35,9 +35,8 @@ def drop_incomplete_rides(rides: DataFrame) -> DataFrame:
 def parse_ride_time(col: str, fmt: str = RIDE_TIME_FORMAT) -> Column:
     """Ride time text as a wall-clock timestamp; text that does not parse fails the job."""
     raw = F.col(col)
-    parsed = F.to_timestamp_ntz(raw, F.lit(fmt))
-    return F.when(raw.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unparseable {col}: "), raw))).otherwise(parsed)
+    failure = F.when(raw.isNotNull(), F.raise_error(F.concat(F.lit(f"unparseable {col}: "), raw)))
+    return F.coalesce(F.to_timestamp_ntz(raw, F.lit(fmt)), failure.cast("timestamp_ntz"))
 
 
 def parse_ride_times(rides: DataFrame, cols: tuple[str, ...] = ("started_at", "ended_at")) -> DataFrame:
@@ -45,7 +44,7 @@ def parse_ride_times(rides: DataFrame, cols: tuple[str, ...] = ("started_at", "e
 
 
 def ride_length_micros(start: str = "started_at", end: str = "ended_at") -> Column:
-    return wall_micros(end) - wall_micros(start)
+    return micros_between(start, end)
 
 
 def with_ride_length(rides: DataFrame) -> DataFrame:

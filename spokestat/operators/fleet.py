@@ -71,6 +71,19 @@ def bike_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS
     )
 
 
+def materialized_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:
+    """The bike rollup, checkpointed to the session's shared checkpoint folder.
+
+    Every fleet report reads the rollup at least twice (the thresholds, then
+    the per-bike projection). Checkpointing the fleet-sized table once means
+    the trips are scanned and aggregated exactly once, and a lost executor
+    re-reads the checkpoint instead of re-aggregating the trips.
+    """
+    from spokestat.session import work_root
+    work_root(trips.sparkSession)
+    return bike_rollup(trips, book).checkpoint(eager=True)
+
+
 def usage_columns() -> list[Column]:
     """The per-bike usage statistics, rounded as the segmentation reads them."""
     return [

@@ -35,19 +35,19 @@ def quantiles(df: DataFrame, groups: list[str], specs: list[tuple[str, list[floa
     keys = groups or ["_all"]
     if not groups:
         df = df.withColumn("_all", F.lit(0))
-    # One row per group; adaptive execution broadcasts it when it is small.
-    tagged = df.join(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys)
-
-    def branch(rows: DataFrame, exact: bool) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, (value, levels, _) in enumerate(specs):
-            v = F.col(value).cast("double")
-            q = F.percentile(v, levels) if exact else F.percentile_approx(v, levels, accuracy)
-            aggs.append(q.alias(f"_q{i}"))
-        return rows.groupBy(*keys).agg(*aggs)
-
-    both = branch(tagged.where(F.col("_n") < exact_below), True).unionByName(
-        branch(tagged.where(F.col("_n") >= exact_below), False))
+    # Pass 1: one row per group with its size; adaptive execution broadcasts
+    # it when small. Pass 2: one aggregation in which the exact percentile is
+    # fed only by rows of small groups (so its buffer stays bounded) and the
+    # summary only by rows of large groups.
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    small = F.col("_n") < exact_below
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i, (value, levels, _) in enumerate(specs):
+        v = F.col(value).cast("double")
+        exact = F.percentile(F.when(small, v), levels)
+        approx = F.percentile_approx(F.when(~small, v), levels, accuracy)
+        aggs.append(F.coalesce(exact, approx).alias(f"_q{i}"))
+    both = df.join(sizes, keys).groupBy(*keys).agg(*aggs)
     cols = [F.col(g) for g in groups]
     if count_name:
         cols.append(F.col("_rows").alias(count_name))

@@ -46,7 +46,7 @@ def unit_economics_v2_report(trips: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = trips.sparkSession
     bikes = trips.where(F.col("bikeid").isNotNull())
-    econ = economics.bike_economics(fleet.bike_rollup(bikes), V2_TERMS)
+    econ = economics.bike_economics(fleet.materialized_rollup(bikes), V2_TERMS)
     econ = spark.read.parquet(sinks.write_parquet(econ, f"{out_dir}/bike_economics"))
     seasonal = insights.seasonal_revenue(trips)
     sinks.write_tables({

@@ -1,28 +1,99 @@
-"""The legacy seasonality report: readable trip export plus demand tables."""
+"""The legacy seasonality report: readable trip export plus demand tables.
+
+The report needs six demand tables. Rather than scanning the trips once per
+table, the trips are reduced once to a demand cube keyed by (year, month,
+weekday, hour): at most a few thousand rows per year of data whatever the
+trip volume. The cube is checkpointed to the shared checkpoint folder and
+every table is rolled up from it, so the whole report reads the trips twice
+(export and cube) however many tables it writes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from spokestat.functions import calendar as cal
+from spokestat.functions import labels, rider
+from spokestat.functions.numeric import percent, ratio_or_null, round2
 from spokestat.operators import demand
+from spokestat.session import work_root
 from spokestat.sources import sinks
 
 
+def demand_cube(trips: DataFrame) -> DataFrame:
+    """Trips, summed duration, subscriber trips and first/last start per
+    (year, month, weekday, hour)."""
+    st = F.col("starttime")
+    return (trips.select(F.year(st).alias("year"), F.month(st).alias("month"), cal.weekday(st).alias("weekday"),
+                         F.hour(st).alias("hour"), st, "tripduration",
+                         rider.is_subscriber("usertype").alias("sub"))
+            .groupBy("year", "month", "weekday", "hour")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("tripduration").alias("dur"),
+                 F.count_if(F.col("sub")).alias("subs"), F.min("starttime").alias("first"),
+                 F.max("starttime").alias("last")))
+
+
+def _measures() -> list[Column]:
+    n = F.sum("n")
+    return [n.alias("total_trips"), round2(F.sum("dur") / n).alias("avg_duration"),
+            round2(percent(F.sum("subs"), n)).alias("subscriber_pct")]
+
+
+def _names(values: list[str], index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index)
+
+
+def _season_of(month: Column) -> Column:
+    return cal.season_position_of_month(month)
+
+
+def summaries_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """The six demand tables of the report, rolled up from the cube."""
+    spark = cube.sparkSession
+    seasons = [s for s, _ in labels.SEASONS]
+    monthly = cube.groupBy(F.col("month").alias("month_num")).agg(*_measures()).select(
+        F.col("month_num").cast("int").alias("month_num"), _names(labels.MONTHS, F.col("month_num")).alias("month_ru"),
+        _names(seasons, _season_of(F.col("month_num"))).alias("season_ru"),
+        "total_trips", "avg_duration", "subscriber_pct")
+    season_agg = cube.groupBy(_season_of(F.col("month")).alias("position")).agg(
+        *_measures(), F.min("first").alias("first"), F.max("last").alias("last"))
+    days = cal.whole_days_between("first", "last")
+    season = season_agg.select(
+        _names(seasons, F.col("position")).alias("season_ru"), "total_trips", "avg_duration", "subscriber_pct",
+        days.alias("days_in_data"), F.rint(ratio_or_null(F.col("total_trips"), days)).alias("avg_daily_trips"))
+    wd_domain = spark.createDataFrame([(i, name, i >= 5) for i, name in enumerate(labels.WEEKDAYS)],
+                                      "weekday int, day_of_week_ru string, is_weekend boolean")
+    weekday = wd_domain.join(F.broadcast(cube.groupBy("weekday").agg(*_measures())), "weekday", "left").select(
+        "weekday", "day_of_week_ru", "is_weekend", "total_trips", "avg_duration", "subscriber_pct")
+    part_domain = spark.createDataFrame([(i, name) for i, (name, _, _) in enumerate(labels.DAY_PARTS, start=1)],
+                                        "position int, time_period string")
+    parts = cube.groupBy(cal._part_position(F.col("hour")).alias("position")).agg(*_measures())
+    day_part = part_domain.join(F.broadcast(parts), "position", "left").select(
+        "position", "time_period", "total_trips", "avg_duration", "subscriber_pct")
+    hours = cube.groupBy("weekday").agg(
+        *[F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(f"h{h:02d}") for h in range(24)])
+    matrix = wd_domain.select("weekday", "day_of_week_ru").join(F.broadcast(hours), "weekday", "left").select(
+        "weekday", "day_of_week_ru",
+        *[F.coalesce(F.col(f"h{h:02d}"), F.lit(0)).cast("long").alias(f"h{h:02d}") for h in range(24)])
+    pos = _season_of(F.col("month"))
+    year_season = cube.groupBy("year").agg(
+        *[F.nullif(F.sum(F.when(pos == i, F.col("n")).otherwise(0)), F.lit(0)).alias(name)
+          for i, name in enumerate(seasons, start=1)])
+    return {"monthly_summary": monthly, "season_summary": season, "weekday_summary": weekday,
+            "day_part_summary": day_part, "weekday_hour_matrix": matrix, "year_season_matrix": year_season}
+
+
 def seasonality_report(trips: DataFrame, out_dir: str, as_of_year: int = demand.DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Write the readable export and every demand table; return the export.
 
     ``trips`` are legacy trips with a start time. The export is written as
     UTF-8 CSV part files straight from the scan's tasks (no single-file
-    funnel). The summaries and matrices are aggregates of a few rows each.
+    funnel); the demand tables come from the checkpointed cube.
     """
     readable = demand.readable_trips(trips, as_of_year)
     sinks.write_csv(readable, f"{out_dir}/readable_trips")
-    sinks.write_tables({
-        "monthly_summary": demand.monthly_summary(trips),
-        "season_summary": demand.season_summary(trips),
-        "weekday_summary": demand.weekday_summary(trips),
-        "day_part_summary": demand.day_part_summary(trips),
-        "weekday_hour_matrix": demand.weekday_hour_matrix(trips),
-        "year_season_matrix": demand.year_season_matrix(trips),
-    }, out_dir)
+    work_root(trips.sparkSession)
+    cube = demand_cube(trips).checkpoint(eager=True)
+    sinks.write_tables(summaries_from_cube(cube), out_dir)
     return readable

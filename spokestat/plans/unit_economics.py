@@ -18,7 +18,7 @@ def unit_economics_report(trips: DataFrame, scenarios: DataFrame, out_dir: str,
     recomputes the trip aggregation. Returns the per-bike table.
     """
     spark = trips.sparkSession
-    econ = economics.bike_economics(fleet.bike_rollup(trips), terms)
+    econ = economics.bike_economics(fleet.materialized_rollup(trips), terms)
     path = sinks.write_parquet(econ, f"{out_dir}/bike_economics")
     econ = spark.read.parquet(path)
     sinks.write_tables({
