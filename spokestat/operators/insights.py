@@ -245,17 +245,23 @@ def payback_months(econ: DataFrame, days_per_month: float = 30.0) -> DataFrame:
 
 
 def seasonal_revenue(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:
-    """Trips and fare revenue per season, relative to the weakest season."""
+    """Trips and fare revenue per season, relative to the weakest season.
+
+    One global aggregate of per-season conditional counts and cent sums (one
+    scan, a single-row result), unpacked into one row per season with trips.
+    """
     cents = fares.revenue_cents(fares.trip_revenue("starttime", "usertype", "tripduration", book))
-    agg = (trips.select(cal.season_position("starttime").alias("position"), cents.alias("cents"))
-           .groupBy("position").agg(F.count(F.lit(1)).alias("trips"),
-                                    (F.coalesce(F.sum("cents"), F.lit(0)) / F.lit(100.0)).alias("trip_revenue")))
-    weakest = agg.select(F.min("trip_revenue")).scalar()
-    return agg.select(
-        F.element_at(F.array(*[F.lit(s) for s, _ in labels.SEASONS]), F.col("position")).alias("season_ru"),
-        "trips", "trip_revenue",
-        F.when(weakest != 0, F.col("trip_revenue") / weakest).alias("revenue_vs_min"),
-    )
+    pos = cal.season_position("starttime")
+    rows = trips.select(pos.alias("p"), cents.alias("c")).agg(*[
+        F.struct(F.lit(name).alias("season_ru"), F.count_if(F.col("p") == i).alias("trips"),
+                 (F.coalesce(F.sum(F.when(F.col("p") == i, F.col("c"))), F.lit(0)) / F.lit(100.0)).alias("trip_revenue"))
+        .alias(f"s{i}") for i, (name, _) in enumerate(labels.SEASONS, start=1)])
+    present = F.filter(F.array(*[F.col(f"s{i}") for i in range(1, len(labels.SEASONS) + 1)]), lambda x: x["trips"] > 0)
+    weakest = F.array_min(F.transform(present, lambda x: x["trip_revenue"]))
+    with_ratio = F.transform(present, lambda x: F.struct(
+        x["season_ru"].alias("season_ru"), x["trips"].alias("trips"), x["trip_revenue"].alias("trip_revenue"),
+        F.when(weakest != 0, x["trip_revenue"] / weakest).alias("revenue_vs_min")))
+    return rows.select(F.inline(with_ratio))
 
 
 def station_activity(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:

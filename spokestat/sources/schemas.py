@@ -1,4 +1,4 @@
-"""Column contracts of the input tables."""
+"""Column layouts and types of the input tables."""
 
 from __future__ import annotations
 
