@@ -34,7 +34,8 @@ def month_name(ts) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in labels.MONTHS]), F.month(_col(ts)))
 
 
-def _part_position(hour: Column) -> Column:
+def day_part_position_of_hour(hour: Column) -> Column:
+    """1 morning, 2 day, 3 evening, 4 night, from an hour of the day."""
     expr = None
     for pos, (_, first, last) in enumerate(labels.DAY_PARTS, start=1):
         if first <= last:
@@ -46,7 +47,7 @@ def _part_position(hour: Column) -> Column:
 
 def day_part_position(ts) -> Column:
     """1 morning, 2 day, 3 evening, 4 night, from the start hour."""
-    return _part_position(F.hour(_col(ts)))
+    return day_part_position_of_hour(F.hour(_col(ts)))
 
 
 def day_part(ts) -> Column:

@@ -68,7 +68,7 @@ def summaries_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
         "weekday", "day_of_week_ru", "is_weekend", "total_trips", "avg_duration", "subscriber_pct")
     part_domain = spark.createDataFrame([(i, name) for i, (name, _, _) in enumerate(labels.DAY_PARTS, start=1)],
                                         "position int, time_period string")
-    parts = cube.groupBy(cal._part_position(F.col("hour")).alias("position")).agg(*_measures())
+    parts = cube.groupBy(cal.day_part_position_of_hour(F.col("hour")).alias("position")).agg(*_measures())
     day_part = part_domain.join(F.broadcast(parts), "position", "left").select(
         "position", "time_period", "total_trips", "avg_duration", "subscriber_pct")
     hours = cube.groupBy("weekday").agg(
