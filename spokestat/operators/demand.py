@@ -13,7 +13,7 @@ conditional counts: one scan, one single-row result, and no join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.functions import calendar as cal
@@ -111,12 +111,14 @@ def sample_trips(readable: DataFrame, n: int = 1000) -> DataFrame:
 
 # --- demand measures -------------------------------------------------------
 
-def _core_measures() -> list[Column]:
+def _core_measures(real: Column | None = None) -> list[Column]:
     """Trips, mean recorded duration and subscriber share of a group.
 
-    A NULL user type stays in the denominator of the share.
+    A NULL user type stays in the denominator of the share. ``real`` marks
+    trip rows (non-NULL) apart from placeholder rows of a complete domain;
+    a group with no trips then gets NULL measures.
     """
-    n = F.count(F.lit(1))
+    n = F.count(F.lit(1)) if real is None else F.nullif(F.count(real), F.lit(0))
     return [
         n.alias("total_trips"),
         round2(F.avg("tripduration")).alias("avg_duration"),
@@ -124,8 +126,14 @@ def _core_measures() -> list[Column]:
     ]
 
 
-def _domain(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
+def with_domain(df: DataFrame, key: str, values: list[int]) -> DataFrame:
+    """``df`` plus one placeholder row per domain value, marked by a NULL ``_real``.
+
+    Aggregating the union keeps every domain value as a group without a join:
+    placeholder rows carry NULL measures, which aggregates skip.
+    """
+    domain = df.sparkSession.createDataFrame([(v,) for v in values], f"{key} int")
+    return df.withColumn("_real", F.lit(1)).unionByName(domain, allowMissingColumns=True)
 
 
 def monthly_summary(trips: DataFrame) -> DataFrame:
@@ -159,26 +167,27 @@ def season_summary(trips: DataFrame) -> DataFrame:
 
 def weekday_summary(trips: DataFrame) -> DataFrame:
     """Demand per weekday; all seven weekdays are always present."""
-    spark = trips.sparkSession
-    agg = (trips.select(cal.weekday("starttime").alias("weekday"), "tripduration", "usertype")
-           .groupBy("weekday").agg(*_core_measures()))
-    domain = _domain(spark, [(i, name, i >= 5) for i, name in enumerate(labels.WEEKDAYS)],
-                     "weekday int, day_of_week_ru string, is_weekend boolean")
-    return (domain.join(F.broadcast(agg), "weekday", "left")
-            .select("weekday", "day_of_week_ru", "is_weekend", "total_trips", "avg_duration", "subscriber_pct")
-            .orderBy("weekday"))
+    rows = trips.select(cal.weekday("starttime").alias("weekday"), "tripduration", "usertype")
+    agg = with_domain(rows, "weekday", list(range(7))).groupBy("weekday").agg(*_core_measures(F.col("_real")))
+    wd = F.col("weekday")
+    return agg.select(
+        wd.cast("int").alias("weekday"),
+        F.element_at(F.array(*[F.lit(x) for x in labels.WEEKDAYS]), wd + 1).alias("day_of_week_ru"),
+        wd.isin(5, 6).alias("is_weekend"),
+        "total_trips", "avg_duration", "subscriber_pct",
+    ).orderBy("weekday")
 
 
 def day_part_summary(trips: DataFrame) -> DataFrame:
     """Demand per part of the day; all four parts are always present."""
-    spark = trips.sparkSession
-    agg = (trips.select(cal.day_part_position("starttime").alias("position"), "tripduration", "usertype")
-           .groupBy("position").agg(*_core_measures()))
-    domain = _domain(spark, [(i, name) for i, (name, _, _) in enumerate(labels.DAY_PARTS, start=1)],
-                     "position int, time_period string")
-    return (domain.join(F.broadcast(agg), "position", "left")
-            .select("position", "time_period", "total_trips", "avg_duration", "subscriber_pct")
-            .orderBy("position"))
+    rows = trips.select(cal.day_part_position("starttime").alias("position"), "tripduration", "usertype")
+    parts = list(range(1, len(labels.DAY_PARTS) + 1))
+    agg = with_domain(rows, "position", parts).groupBy("position").agg(*_core_measures(F.col("_real")))
+    return agg.select(
+        F.col("position").cast("int").alias("position"),
+        F.element_at(F.array(*[F.lit(name) for name, _, _ in labels.DAY_PARTS]), F.col("position")).alias("time_period"),
+        "total_trips", "avg_duration", "subscriber_pct",
+    ).orderBy("position")
 
 
 def age_group_summary(trips: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
@@ -195,14 +204,16 @@ def weekday_hour_matrix(trips: DataFrame) -> DataFrame:
     One aggregate of 24 conditional counts per weekday: no pivot pass, and a
     weekday or hour without trips shows 0.
     """
-    spark = trips.sparkSession
     hour = F.col("hour")
-    agg = (trips.select(cal.weekday("starttime").alias("weekday"), F.hour("starttime").alias("hour"))
-           .groupBy("weekday").agg(*[F.count_if(hour == h).alias(f"h{h:02d}") for h in range(24)]))
-    domain = _domain(spark, [(i, name) for i, name in enumerate(labels.WEEKDAYS)],
-                     "weekday int, day_of_week_ru string")
-    cells = [F.coalesce(F.col(f"h{h:02d}"), F.lit(0)).cast("long").alias(f"h{h:02d}") for h in range(24)]
-    return domain.join(F.broadcast(agg), "weekday", "left").select("weekday", "day_of_week_ru", *cells).orderBy("weekday")
+    rows = trips.select(cal.weekday("starttime").alias("weekday"), F.hour("starttime").alias("hour"))
+    agg = (with_domain(rows, "weekday", list(range(7))).groupBy("weekday")
+           .agg(*[F.count_if(hour == h).alias(f"h{h:02d}") for h in range(24)]))
+    wd = F.col("weekday")
+    return agg.select(
+        wd.cast("int").alias("weekday"),
+        F.element_at(F.array(*[F.lit(x) for x in labels.WEEKDAYS]), wd + 1).alias("day_of_week_ru"),
+        *[F.col(f"h{h:02d}").cast("long").alias(f"h{h:02d}") for h in range(24)],
+    ).orderBy("weekday")
 
 
 def year_season_matrix(trips: DataFrame) -> DataFrame:

@@ -142,14 +142,14 @@ def category_scores(econ: DataFrame, tiers: list[str] | None = None,
     A metric with no spread scores 0.5; a tier without bikes scores NULL. The
     fleet extremes are one scalar subquery; the tier x metric domain is literal.
     """
-    spark = econ.sparkSession
     tiers = tiers or labels.CATEGORIES[:3]
     ext = econ.select(F.struct(*[F.min(m).alias(f"min_{m}") for m in metrics],
                                *[F.max(m).alias(f"max_{m}") for m in metrics])).scalar()
-    means = econ.where(F.col("category").isin(*tiers)).groupBy("category").agg(
+    # placeholder rows (NULL metrics) keep every tier as a group, without a join
+    domain = econ.sparkSession.createDataFrame([(t,) for t in tiers], "category string")
+    rows = econ.where(F.col("category").isin(*tiers)).select("category", *metrics)
+    wide = rows.unionByName(domain, allowMissingColumns=True).groupBy("category").agg(
         *[F.avg(m).alias(m) for m in metrics])
-    domain = spark.createDataFrame([(t,) for t in tiers], "category string")
-    wide = domain.join(F.broadcast(means), "category", "left")
     cells = []
     for m in metrics:
         lo, hi = ext[f"min_{m}"], ext[f"max_{m}"]

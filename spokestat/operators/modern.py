@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokestat.functions import calendar as cal
 from spokestat.functions import labels
 from spokestat.functions.numeric import percent, round2
+from spokestat.operators.demand import with_domain
 
 MEMBER = "member"
 
@@ -60,13 +61,10 @@ def modern_station_activity(rides: DataFrame) -> DataFrame:
 
 def year_over_year_demand(rides: DataFrame, years: tuple[int, ...] = (2023, 2024, 2025)) -> DataFrame:
     """Rides per calendar month side by side for each year; always twelve rows."""
-    spark = rides.sparkSession
     year = F.col("y")
-    agg = (rides.select(F.month("started_at").alias("month_num"), F.year("started_at").alias("y"))
-           .where(year.isin(*years))
-           .groupBy("month_num").agg(*[F.count_if(year == y).alias(f"rides_{y}") for y in years]))
-    domain = spark.createDataFrame([(m,) for m in range(1, len(labels.MONTHS) + 1)], "month_num int")
-    return (domain.join(F.broadcast(agg), "month_num", "left")
-            .select("month_num", *[F.coalesce(F.col(f"rides_{y}"), F.lit(0)).cast("long").alias(f"rides_{y}")
-                                   for y in years])
-            .orderBy("month_num"))
+    rows = (rides.select(F.month("started_at").alias("month_num"), F.year("started_at").alias("y"))
+            .where(year.isin(*years)))
+    agg = (with_domain(rows, "month_num", list(range(1, len(labels.MONTHS) + 1))).groupBy("month_num")
+           .agg(*[F.count_if(year == y).alias(f"rides_{y}") for y in years]))
+    return agg.select(F.col("month_num").cast("int").alias("month_num"),
+                      *[F.col(f"rides_{y}").cast("long").alias(f"rides_{y}") for y in years]).orderBy("month_num")

@@ -50,7 +50,6 @@ def _season_of(month: Column) -> Column:
 
 def summaries_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
     """The six demand tables of the report, rolled up from the cube."""
-    spark = cube.sparkSession
     seasons = [s for s, _ in labels.SEASONS]
     monthly = cube.groupBy(F.col("month").alias("month_num")).agg(*_measures()).select(
         F.col("month_num").cast("int").alias("month_num"), _names(labels.MONTHS, F.col("month_num")).alias("month_ru"),
@@ -62,20 +61,24 @@ def summaries_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
     season = season_agg.select(
         _names(seasons, F.col("position")).alias("season_ru"), "total_trips", "avg_duration", "subscriber_pct",
         days.alias("days_in_data"), F.rint(ratio_or_null(F.col("total_trips"), days)).alias("avg_daily_trips"))
-    wd_domain = spark.createDataFrame([(i, name, i >= 5) for i, name in enumerate(labels.WEEKDAYS)],
-                                      "weekday int, day_of_week_ru string, is_weekend boolean")
-    weekday = wd_domain.join(F.broadcast(cube.groupBy("weekday").agg(*_measures())), "weekday", "left").select(
-        "weekday", "day_of_week_ru", "is_weekend", "total_trips", "avg_duration", "subscriber_pct")
-    part_domain = spark.createDataFrame([(i, name) for i, (name, _, _) in enumerate(labels.DAY_PARTS, start=1)],
-                                        "position int, time_period string")
-    parts = cube.groupBy(cal.day_part_position_of_hour(F.col("hour")).alias("position")).agg(*_measures())
-    day_part = part_domain.join(F.broadcast(parts), "position", "left").select(
-        "position", "time_period", "total_trips", "avg_duration", "subscriber_pct")
-    hours = cube.groupBy("weekday").agg(
-        *[F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(f"h{h:02d}") for h in range(24)])
-    matrix = wd_domain.select("weekday", "day_of_week_ru").join(F.broadcast(hours), "weekday", "left").select(
-        "weekday", "day_of_week_ru",
-        *[F.coalesce(F.col(f"h{h:02d}"), F.lit(0)).cast("long").alias(f"h{h:02d}") for h in range(24)])
+    # Placeholder rows (NULL measures) keep every weekday and day part, without a join.
+    by_weekday = demand.with_domain(cube, "weekday", list(range(7)))
+    wd = F.col("weekday")
+    wd_name = F.element_at(F.array(*[F.lit(x) for x in labels.WEEKDAYS]), wd + 1)
+    weekday = by_weekday.groupBy("weekday").agg(*_measures()).select(
+        wd.cast("int").alias("weekday"), wd_name.alias("day_of_week_ru"), wd.isin(5, 6).alias("is_weekend"),
+        "total_trips", "avg_duration", "subscriber_pct")
+    parts = demand.with_domain(cube.withColumn("position", cal.day_part_position_of_hour(F.col("hour"))),
+                               "position", list(range(1, len(labels.DAY_PARTS) + 1)))
+    day_part = parts.groupBy("position").agg(*_measures()).select(
+        F.col("position").cast("int").alias("position"),
+        _names([name for name, _, _ in labels.DAY_PARTS], F.col("position")).alias("time_period"),
+        "total_trips", "avg_duration", "subscriber_pct")
+    matrix = by_weekday.groupBy("weekday").agg(
+        *[F.coalesce(F.sum(F.when(F.col("hour") == h, F.col("n"))), F.lit(0)).alias(f"h{h:02d}")
+          for h in range(24)]).select(
+        wd.cast("int").alias("weekday"), wd_name.alias("day_of_week_ru"),
+        *[F.col(f"h{h:02d}").cast("long").alias(f"h{h:02d}") for h in range(24)])
     pos = _season_of(F.col("month"))
     year_season = cube.groupBy("year").agg(
         *[F.nullif(F.sum(F.when(pos == i, F.col("n")).otherwise(0)), F.lit(0)).alias(name)
