@@ -126,13 +126,18 @@ def _core_measures(real: Column | None = None) -> list[Column]:
     ]
 
 
+def literal_rows(df: DataFrame, key: str, values: list) -> DataFrame:
+    """A one-column table of literal values, built inside the JVM."""
+    return df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(v) for v in values])).alias(key))
+
+
 def with_domain(df: DataFrame, key: str, values: list[int]) -> DataFrame:
     """``df`` plus one placeholder row per domain value, marked by a NULL ``_real``.
 
     Aggregating the union keeps every domain value as a group without a join:
     placeholder rows carry NULL measures, which aggregates skip.
     """
-    domain = df.sparkSession.createDataFrame([(v,) for v in values], f"{key} int")
+    domain = literal_rows(df, key, values)
     return df.withColumn("_real", F.lit(1)).unionByName(domain, allowMissingColumns=True)
 
 

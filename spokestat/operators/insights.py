@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spokestat.functions import calendar as cal
 from spokestat.functions import fares, labels
 from spokestat.functions.numeric import percent, round2
+from spokestat.operators.demand import literal_rows
 
 NUMERIC_MEASURES = [
     "total_trips", "active_days", "bike_price", "bike_lifespan", "trip_revenue", "subscription_revenue",
@@ -146,7 +147,7 @@ def category_scores(econ: DataFrame, tiers: list[str] | None = None,
     ext = econ.select(F.struct(*[F.min(m).alias(f"min_{m}") for m in metrics],
                                *[F.max(m).alias(f"max_{m}") for m in metrics])).scalar()
     # placeholder rows (NULL metrics) keep every tier as a group, without a join
-    domain = econ.sparkSession.createDataFrame([(t,) for t in tiers], "category string")
+    domain = literal_rows(econ, "category", tiers)
     rows = econ.where(F.col("category").isin(*tiers)).select("category", *metrics)
     wide = rows.unionByName(domain, allowMissingColumns=True).groupBy("category").agg(
         *[F.avg(m).alias(m) for m in metrics])
