@@ -114,6 +114,16 @@ def station_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.station_pair_counts(tables.legacy_trips(spark, data_dir))
 
 
+def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net inflow per legacy station and day."""
+    return demand.station_net_flow(tables.legacy_trips(spark, data_dir))
+
+
+def bike_monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, ridden seconds and days used per bike and month."""
+    return demand.bike_monthly_utilisation(tables.legacy_trips(spark, data_dir))
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and span of the legacy table."""
     return demand.dataset_profile(tables.read_legacy_trips(spark, data_dir))
@@ -296,6 +306,11 @@ def modern_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return modern.modern_monthly_summary(_merged(spark, data_dir))
 
 
+def modern_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, mean length and member share per season of the cleaned rides."""
+    return modern.modern_season_summary(_merged(spark, data_dir))
+
+
 def modern_day_part_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and mean length per day part and rider type."""
     return modern.modern_day_part_summary(_merged(spark, data_dir))

@@ -384,3 +384,33 @@ def trip_kpis(trips: DataFrame) -> DataFrame:
         round2(percent(F.col("male"), total)).alias("male_pct"),
         round2(percent(F.col("female"), total)).alias("female_pct"),
     )
+
+
+def station_net_flow(trips: DataFrame) -> DataFrame:
+    """Departures, arrivals and net inflow per station number and day.
+
+    A departure counts at the origin on the start date, an arrival at the
+    destination on the stop date (the start date when the stop is missing).
+    Each trip emits its two events and one aggregation sums them, so there is
+    no join between a departure and an arrival table.
+    """
+    arrival_day = F.coalesce(cal.trip_date("stoptime"), cal.trip_date("starttime"))
+    events = F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), cal.trip_date("starttime").alias("day"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("to_station_id").alias("station_id"), arrival_day.alias("day"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )
+    return (trips.select(F.inline(events)).groupBy("station_id", "day")
+            .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+            .withColumn("net_flow", F.col("arrivals") - F.col("departures")))
+
+
+def bike_monthly_utilisation(trips: DataFrame) -> DataFrame:
+    """Per bike and calendar month: trips, ridden seconds and days with a ride."""
+    return (trips.where(F.col("bikeid").isNotNull())
+            .select("bikeid", cal.year_month("starttime").alias("year_month"), "tripduration",
+                    cal.trip_date("starttime").alias("day"))
+            .groupBy("bikeid", "year_month")
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("tripduration").alias("ride_seconds"),
+                 F.count_distinct("day").alias("days_used")))

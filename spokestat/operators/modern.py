@@ -68,3 +68,14 @@ def year_over_year_demand(rides: DataFrame, years: tuple[int, ...] = (2023, 2024
            .agg(*[F.count_if(year == y).alias(f"rides_{y}") for y in years]))
     return agg.select(F.col("month_num").cast("int").alias("month_num"),
                       *[F.col(f"rides_{y}").cast("long").alias(f"rides_{y}") for y in years]).orderBy("month_num")
+
+
+def modern_season_summary(rides: DataFrame) -> DataFrame:
+    """Rides, mean length and member share per season of the start, years pooled."""
+    n = F.count(F.lit(1))
+    return (rides.select(cal.season_position("started_at").alias("position"), "ride_length_seconds", "member_casual")
+            .groupBy("position")
+            .agg(n.alias("rides"), round2(F.avg("ride_length_seconds")).alias("avg_ride_length"),
+                 round2(percent(F.count_if(F.col("member_casual") == MEMBER), n)).alias("member_pct"))
+            .select(F.element_at(F.array(*[F.lit(s) for s, _ in labels.SEASONS]), F.col("position")).alias("season_ru"),
+                    "rides", "avg_ride_length", "member_pct"))
