@@ -16,6 +16,7 @@ from spokestat.functions import calendar as cal
 from spokestat.functions import fares, labels
 from spokestat.functions.numeric import percent, round2
 from spokestat.operators.demand import literal_rows
+from spokestat.operators.percentiles import exact_percentiles
 
 NUMERIC_MEASURES = [
     "total_trips", "active_days", "bike_price", "bike_lifespan", "trip_revenue", "subscription_revenue",
@@ -31,15 +32,23 @@ SCORE_METRICS = ["profit", "roi_percent", "trips_per_day", "revenue_per_trip", "
 
 
 def category_summary(econ: DataFrame) -> DataFrame:
-    """Per tier: bikes, mean, median and total profit, mean margin, ROI and load."""
+    """Per tier: bikes, mean, median and total profit, mean margin, ROI and load.
+
+    The median is the distributed exact percentile (a tier is a quarter of
+    the fleet, and profits are nearly all distinct); it joins the other
+    measures on the tier key, one row per tier on each side.
+    """
+    medians = exact_percentiles(econ, ["category"], "profit", [0.5], ["median"])
     return (econ.groupBy("category").agg(
         F.count(F.lit(1)).alias("count"),
         round2(F.avg("profit")).alias("avg_profit"),
-        round2(F.median("profit")).alias("median_profit"),
         round2(F.sum("profit")).alias("total_profit"),
         round2(F.avg("profit_margin")).alias("avg_margin"),
         round2(F.avg("roi_percent")).alias("avg_roi"),
         round2(F.avg("trips_per_day")).alias("avg_trips_per_day"),
+    ).join(medians, "category", "left").select(
+        "category", "count", "avg_profit", round2(F.col("median")).alias("median_profit"), "total_profit",
+        "avg_margin", "avg_roi", "avg_trips_per_day",
     ).orderBy("category"))
 
 
@@ -114,12 +123,12 @@ def metric_correlations(econ: DataFrame, measures: list[str] = CORRELATION_MEASU
 def profit_distribution(econ: DataFrame) -> DataFrame:
     """Box-plot statistics of profit per tier: quartiles, whiskers, outliers.
 
-    Quartiles are exact and interpolated. They are computed per tier, then
-    broadcast back to the bikes (one row per tier) to find the whiskers and
-    count outliers in a second aggregation.
+    Quartiles are exact and interpolated, computed without gathering a tier
+    in one task (:mod:`spokestat.operators.percentiles`). They are broadcast
+    back to the bikes (one row per tier) to find the whiskers and count
+    outliers in a second aggregation.
     """
-    quart = econ.groupBy("category").agg(F.percentile("profit", [0.25, 0.5, 0.75]).alias("q")).select(
-        "category", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = exact_percentiles(econ, ["category"], "profit", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
