@@ -111,37 +111,47 @@ ECONOMICS_COLUMNS = [
 ]
 
 
+def attach_category_terms(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFrame:
+    """Add each bike's price, service life and maintenance rate from its tier
+    (literal map lookups; an unknown tier gets the default terms)."""
+    cat = F.col("category")
+    return bikes.withColumns({"bike_price": bike_price(cat, terms), "bike_lifespan": bike_lifespan(cat, terms),
+                              "rate": maintenance_rate(cat, terms)})
+
+
+def bike_costs(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFrame:
+    """Add the five cost lines and their total.
+
+    ``bikes`` carries ``total_trips``, ``active_days``, ``bike_price``,
+    ``bike_lifespan``, ``rate`` and ``total_revenue``. Depreciation runs over
+    the active days and is not capped at the price.
+    """
+    c = F.col
+    out = bikes.withColumns({
+        "depreciation_cost": (c("bike_price") / c("bike_lifespan")) * (c("active_days") / F.lit(terms.days_per_year)),
+        "maintenance_cost": c("total_trips") * c("rate"),
+        "insurance_cost": F.lit(terms.insurance_per_month) * (c("active_days") / F.lit(terms.days_per_month)),
+        "storage_cost": F.lit(terms.storage_per_month) * (c("active_days") / F.lit(terms.days_per_month)),
+        "marketing_cost": c("total_revenue") * F.lit(terms.marketing_share),
+    })
+    return out.withColumn("total_costs", c("depreciation_cost") + c("maintenance_cost") + c("insurance_cost")
+                          + c("storage_cost") + c("marketing_cost"))
+
+
 def economics_from_classes(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFrame:
     """Profit and loss of each bike from its rollup row and its class.
 
     ``bikes`` carries the rollup columns plus ``category`` and ``flavor``.
     """
-    n = F.col("n")
-    d = active_days()
-    price = bike_price(F.col("category"), terms)
-    life = bike_lifespan(F.col("category"), terms)
-    rate = maintenance_rate(F.col("category"), terms)
-    step1 = bikes.select(
+    revenue = bikes.select(
         F.col("bikeid").alias("bike_id"), "category", "flavor",
-        n.alias("total_trips"), d.alias("active_days"),
-        price.alias("bike_price"), life.alias("bike_lifespan"),
+        F.col("n").alias("total_trips"), active_days().alias("active_days"),
         (F.col("fare_cents") / F.lit(100.0)).alias("trip_revenue"),
         subscription_revenue(terms).alias("subscription_revenue"),
-        rate.alias("rate"),
-    )
+    ).withColumn("total_revenue", F.col("trip_revenue") + F.col("subscription_revenue"))
     c = F.col
-    step2 = step1.withColumns({
-        "total_revenue": c("trip_revenue") + c("subscription_revenue"),
-        "depreciation_cost": (c("bike_price") / c("bike_lifespan")) * (c("active_days") / F.lit(terms.days_per_year)),
-        "maintenance_cost": c("total_trips") * c("rate"),
-        "insurance_cost": F.lit(terms.insurance_per_month) * (c("active_days") / F.lit(terms.days_per_month)),
-        "storage_cost": F.lit(terms.storage_per_month) * (c("active_days") / F.lit(terms.days_per_month)),
-    })
-    step3 = step2.withColumn("marketing_cost", c("total_revenue") * F.lit(terms.marketing_share))
-    step3 = step3.withColumn("total_costs", c("depreciation_cost") + c("maintenance_cost") + c("insurance_cost")
-                             + c("storage_cost") + c("marketing_cost"))
-    step3 = step3.withColumn("profit", c("total_revenue") - c("total_costs"))
-    return step3.withColumns({
+    costed = bike_costs(attach_category_terms(revenue, terms), terms)
+    return costed.withColumn("profit", c("total_revenue") - c("total_costs")).withColumns({
         "profit_margin": ratio_or_zero(c("profit"), c("total_revenue")) * F.lit(100.0),
         "roi_percent": ratio_or_zero(c("profit"), c("bike_price")) * F.lit(100.0),
         "trips_per_day": ratio_or_zero(c("total_trips").cast("double"), c("active_days")),
