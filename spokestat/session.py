@@ -46,3 +46,13 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spokestat-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def session(app_name: str = "spokestat") -> SparkSession:
+    """The submitted cluster session when a master is configured
+    (``spark-submit --master ...``), else a tuned local session."""
+    from pyspark import SparkConf
+
+    if SparkConf().contains("spark.master"):
+        return SparkSession.builder.appName(app_name).getOrCreate()
+    return local_session(app_name)

@@ -7,14 +7,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as UTF-8 CSV part files with a header, replacing ``path``.
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+    """Write ``df`` as UTF-8 CSV part files with a header; by default a rerun
+    replaces the table at ``path`` (``mode="errorifexists"`` refuses instead).
 
     Values are written as they are: leading and trailing blanks of text are
     kept (Spark trims them by default). Timestamps keep their microseconds
     and carry no zone.
     """
-    w = (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    w = (df.write.mode(mode).option("header", True).option("encoding", "UTF-8")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
     if partition_by:
@@ -23,8 +24,9 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     return path
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    w = df.write.mode("overwrite")
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+    """Write ``df`` as Parquet; by default a rerun replaces the table at ``path``."""
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

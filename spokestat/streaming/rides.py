@@ -25,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spokestat.functions import calendar as cal
@@ -61,19 +62,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _run(writer, until_done: bool) -> None:
+def _run(writer, until_done: bool) -> StreamingQuery:
+    """Start the stream; with ``until_done`` take everything landed so far and stop."""
     query = writer.trigger(availableNow=True).start() if until_done else writer.start()
     if until_done:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
-def stream_merged_rides(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> None:
+def stream_merged_rides(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Append cleaned rides to the merged table, one folder per folder year."""
     writer = (cleaning.clean_rides(rides).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("year").option("path", table))
-    _run(writer, until_done)
+    return _run(writer, until_done)
 
 
 def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
@@ -90,10 +93,10 @@ def _slices(partial: Callable[[DataFrame], DataFrame], table: str):
 
 
 def _stream_totals(rides: DataFrame, partial: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
-                   until_done: bool) -> None:
+                   until_done: bool) -> StreamingQuery:
     writer = (cleaning.clean_rides(rides).writeStream.foreachBatch(_slices(partial, table))
               .option("checkpointLocation", checkpoint))
-    _run(writer, until_done)
+    return _run(writer, until_done)
 
 
 def read_totals(spark: SparkSession, table: str, keys: list[str], partial_schema: StructType) -> DataFrame:
@@ -130,11 +133,14 @@ def hourly_partial(rides: DataFrame) -> DataFrame:
                  F.count_if(F.col("member_casual") == "member").alias("member_departures")))
 
 
-def stream_hourly_departures(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> None:
-    _stream_totals(rides, hourly_partial, table, checkpoint, until_done)
+def stream_hourly_departures(rides: DataFrame, table: str, checkpoint: str,
+                             until_done: bool = True) -> StreamingQuery:
+    """Keep hourly departure totals per start station in ``table`` as rides land."""
+    return _stream_totals(rides, hourly_partial, table, checkpoint, until_done)
 
 
 def read_hourly_departures(spark: SparkSession, table: str) -> DataFrame:
+    """Current departures and member departures per start station and hour."""
     return read_totals(spark, table, HOURLY_KEYS, HOURLY_PARTIAL)
 
 
@@ -158,11 +164,13 @@ def daily_partial(rides: DataFrame) -> DataFrame:
                  F.sum(micros).alias("length_micros")))
 
 
-def stream_daily_rides(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> None:
-    _stream_totals(rides, daily_partial, table, checkpoint, until_done)
+def stream_daily_rides(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Keep daily ride totals in ``table`` as rides land."""
+    return _stream_totals(rides, daily_partial, table, checkpoint, until_done)
 
 
 def read_daily_rides(spark: SparkSession, table: str) -> DataFrame:
+    """Current rides, member rides and mean ride length per start date."""
     totals = read_totals(spark, table, DAILY_KEYS, DAILY_PARTIAL)
     return totals.select("ride_date", "rides", "member_rides",
                          (F.col("length_micros") / F.col("rides") / F.lit(1_000_000.0)).alias("avg_ride_length"))
