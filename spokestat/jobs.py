@@ -311,6 +311,16 @@ def modern_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return modern.modern_season_summary(_merged(spark, data_dir))
 
 
+def modern_weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rides in a weekday by start-hour grid."""
+    return modern.modern_weekday_hour_matrix(_merged(spark, data_dir))
+
+
+def member_conversion_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and member share per start station and year."""
+    return modern.member_conversion_by_station(_merged(spark, data_dir))
+
+
 def modern_day_part_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and mean length per day part and rider type."""
     return modern.modern_day_part_summary(_merged(spark, data_dir))

@@ -79,3 +79,26 @@ def modern_season_summary(rides: DataFrame) -> DataFrame:
                  round2(percent(F.count_if(F.col("member_casual") == MEMBER), n)).alias("member_pct"))
             .select(F.element_at(F.array(*[F.lit(s) for s, _ in labels.SEASONS]), F.col("position")).alias("season_ru"),
                     "rides", "avg_ride_length", "member_pct"))
+
+
+def modern_weekday_hour_matrix(rides: DataFrame) -> DataFrame:
+    """Cleaned rides by start weekday (rows, Monday 0) and start hour (``h00``..``h23``);
+    all seven weekdays always present, empty cells 0."""
+    hour = F.col("hour")
+    rows = rides.select(cal.weekday("started_at").alias("weekday"), F.hour("started_at").alias("hour"))
+    agg = (with_domain(rows, "weekday", list(range(7))).groupBy("weekday")
+           .agg(*[F.count_if(hour == h).alias(f"h{h:02d}") for h in range(24)]))
+    wd = F.col("weekday")
+    return agg.select(
+        wd.cast("int").alias("weekday"),
+        F.element_at(F.array(*[F.lit(x) for x in labels.WEEKDAYS]), wd + 1).alias("day_of_week_ru"),
+        *[F.col(f"h{h:02d}").cast("long").alias(f"h{h:02d}") for h in range(24)],
+    ).orderBy("weekday")
+
+
+def member_conversion_by_station(rides: DataFrame) -> DataFrame:
+    """Per start station code and start year: rides and member share (percent, unrounded)."""
+    n = F.count(F.lit(1))
+    return (rides.where(F.col("start_station_id").isNotNull())
+            .groupBy("start_station_id", F.year("started_at").alias("start_year"))
+            .agg(n.alias("rides"), percent(F.count_if(F.col("member_casual") == MEMBER), n).alias("member_pct")))

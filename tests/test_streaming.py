@@ -65,3 +65,15 @@ def test_compaction_keeps_totals(spark, sf001, scratch):
     streams.compact_totals(spark, table, streams.DAILY_KEYS, streams.DAILY_PARTIAL, compacted)
     after = streams.read_daily_rides(spark, os.path.dirname(compacted)).toPandas()
     assert_same_rows(after, before, "compacted")
+
+
+def test_csv_landing_stream(spark, sf001, scratch):
+    # ride files land as CSV with a header, one folder per year
+    raw = tables.monthly_rides(spark, sf001)
+    landing = os.path.join(scratch, "csv_landing")
+    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False) \
+        .option("ignoreTrailingWhiteSpace", False).csv(landing)
+    table, ck = os.path.join(scratch, "merged"), os.path.join(scratch, "merged_ck")
+    streams.stream_merged_rides(streams.ride_stream(spark, landing, fmt="csv"), table, ck)
+    batch = cleaning.clean_rides(raw)
+    assert_same_rows(streams.read_merged_table(spark, table).toPandas(), batch.toPandas(), "csv landing")
