@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokestat.functions import fares, labels, rider
 from spokestat.functions.numeric import round2
-from spokestat.session import work_root
+from spokestat.session import materialize
 
 # Subscription fee eras: a yearly fee in the early era, a monthly fee later.
 EARLY_FEE_YEARS = (2013, 2015)
@@ -73,15 +73,14 @@ def bike_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS
 
 
 def materialized_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:
-    """The bike rollup, checkpointed to the session's shared checkpoint folder.
+    """The bike rollup, written once as a table in the shared checkpoint folder.
 
     Every fleet report reads the rollup at least twice (the thresholds, then
-    the per-bike projection). Checkpointing the fleet-sized table once means
-    the trips are scanned and aggregated exactly once, and a lost executor
-    re-reads the checkpoint instead of re-aggregating the trips.
+    the per-bike projection). Writing the fleet-sized table once means the
+    trips are scanned and aggregated exactly once, and a lost executor
+    re-reads the table instead of re-aggregating the trips.
     """
-    work_root(trips.sparkSession)
-    return bike_rollup(trips, book).checkpoint(eager=True)
+    return materialize(bike_rollup(trips, book), "bike_rollup")
 
 
 def usage_columns() -> list[Column]:

@@ -19,25 +19,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.operators.demand import literal_rows
-from spokestat.session import work_root
+from spokestat.session import materialize
 
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list[float],
                       names: list[str]) -> DataFrame:
     """Percentiles of ``value`` (NULLs ignored) per group; one row per group
     with at least one value, or exactly one row when ``groups`` is empty."""
-    spark = df.sparkSession
     keys = list(groups) or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
     data = base.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
-    # Range-sort, then tag each row; the checkpoint fixes the tags for the
-    # passes below and cuts the lineage to the input.
-    work_root(spark)
-    tagged = (data.orderBy(*keys, "_v")
-              .select(*keys, "_v", F.spark_partition_id().alias("_pid"),
-                      F.monotonically_increasing_id().alias("_id"))
-              .checkpoint(eager=True))
+    # Range-sort, then tag each row; writing the tagged rows once fixes the
+    # tags for the passes below and cuts the lineage to the input.
+    tagged = materialize(data.orderBy(*keys, "_v")
+                         .select(*keys, "_v", F.spark_partition_id().alias("_pid"),
+                                 F.monotonically_increasing_id().alias("_id")), "ranked_values")
 
     # Small table: rows and first id per (group, partition), with rank offsets.
     parts = tagged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))

@@ -3,7 +3,7 @@
 The report needs six demand tables. Rather than scanning the trips once per
 table, the trips are reduced once to a demand cube keyed by (year, month,
 weekday, hour): at most a few thousand rows per year of data whatever the
-trip volume. The cube is checkpointed to the shared checkpoint folder and
+trip volume. The cube is written once to the shared checkpoint folder and
 every table is rolled up from it, so the whole report reads the trips twice
 (export and cube) however many tables it writes.
 """
@@ -17,7 +17,7 @@ from spokestat.functions import calendar as cal
 from spokestat.functions import labels, rider
 from spokestat.functions.numeric import percent, ratio_or_null, round2
 from spokestat.operators import demand
-from spokestat.session import work_root
+from spokestat.session import materialize
 from spokestat.sources import sinks
 
 
@@ -92,11 +92,10 @@ def seasonality_report(trips: DataFrame, out_dir: str, as_of_year: int = demand.
 
     ``trips`` are legacy trips with a start time. The export is written as
     UTF-8 CSV part files straight from the scan's tasks (no single-file
-    funnel); the demand tables come from the checkpointed cube.
+    funnel); the demand tables come from the written cube.
     """
     readable = demand.readable_trips(trips, as_of_year)
     sinks.write_csv(readable, f"{out_dir}/readable_trips")
-    work_root(trips.sparkSession)
-    cube = demand_cube(trips).checkpoint(eager=True)
+    cube = materialize(demand_cube(trips), "demand_cube")
     sinks.write_tables(summaries_from_cube(cube), out_dir)
     return readable

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "spokestat", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -56,3 +57,16 @@ def session(app_name: str = "spokestat") -> SparkSession:
     if SparkConf().contains("spark.master"):
         return SparkSession.builder.appName(app_name).getOrCreate()
     return local_session(app_name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the plan runs exactly once and
+    later readers get a columnar table with column pruning. Each call writes a
+    new folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/spokestat/materialized/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
