@@ -13,9 +13,9 @@ already taken is not read twice.
   may drop rows; instead of keeping unbounded aggregation state, each
   micro-batch is aggregated on its own and written as a partial-total slice
   named by its batch id. A replayed batch overwrites its own slice, so a
-  crash and restart neither lose nor double-count rows. The current totals
-  are the sum of the slices (:func:`read_totals`); :func:`compact_totals`
-  folds them into one slice when they pile up.
+  crash and restart neither lose nor double-count rows. Every few batches
+  the handler also folds the totals into a snapshot; the current totals are
+  the newest snapshot plus the slices after it (:func:`read_totals`).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokestat.functions import calendar as cal
 from spokestat.operators import cleaning
@@ -86,31 +86,75 @@ def read_merged_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(MERGED_RIDES).parquet(table).select(*cleaning.MERGED_COLUMNS)
 
 
-def _slices(partial: Callable[[DataFrame], DataFrame], table: str):
+# Every this many micro-batches, the totals so far are folded into a snapshot.
+SNAPSHOT_EVERY = 50
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def _totals(spark: SparkSession, table: str, keys: list[str], partial_schema: StructType,
+            upto: int | None = None) -> DataFrame:
+    """Latest snapshot (at or before ``upto``) plus the slices written after it."""
+    values = [c for c in partial_schema.fieldNames() if c not in keys]
+    # snapshots count only once fully written (their _SUCCESS marker exists)
+    snaps = [int(n.split("=", 1)[1]) for n in _list_dirs(spark, f"{table}/snapshots") if n.startswith("upto=")
+             and _exists(spark, f"{table}/snapshots/{n}/_SUCCESS") and (upto is None or int(n.split("=", 1)[1]) < upto)]
+    base = max(snaps) if snaps else None
+    slice_schema = StructType(partial_schema.fields + [StructField("batch_id", LongType())])
+    parts = []
+    if _exists(spark, f"{table}/slices"):
+        slices = spark.read.schema(slice_schema).parquet(f"{table}/slices")
+        keep = F.lit(True) if base is None else F.col("batch_id") > base
+        if upto is not None:
+            keep = keep & (F.col("batch_id") <= upto)
+        parts.append(slices.where(keep).select(*partial_schema.fieldNames()))
+    if base is not None:
+        parts.append(spark.read.schema(partial_schema).parquet(f"{table}/snapshots/upto={base}"))
+    if not parts:
+        return spark.createDataFrame([], partial_schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def _slices(partial: Callable[[DataFrame], DataFrame], table: str, keys: list[str], partial_schema: StructType,
+            snapshot_every: int):
     def write_slice(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        partial(batch).write.mode("overwrite").parquet(f"{table}/slices/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            snapshot = _totals(spark, table, keys, partial_schema, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{table}/snapshots/upto={batch_id}")
     return write_slice
 
 
 def _stream_totals(rides: DataFrame, partial: Callable[[DataFrame], DataFrame], table: str, checkpoint: str,
-                   until_done: bool) -> StreamingQuery:
-    writer = (cleaning.clean_rides(rides).writeStream.foreachBatch(_slices(partial, table))
+                   until_done: bool, keys: list[str], partial_schema: StructType,
+                   snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    handler = _slices(partial, table, keys, partial_schema, snapshot_every)
+    writer = (cleaning.clean_rides(rides).writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     return _run(writer, until_done)
 
 
 def read_totals(spark: SparkSession, table: str, keys: list[str], partial_schema: StructType) -> DataFrame:
-    """Current totals: the sum of all committed partial-total slices."""
-    if not _exists(spark, table):
-        return spark.createDataFrame([], partial_schema)
-    slices = spark.read.schema(partial_schema).parquet(table)
-    values = [c for c in partial_schema.fieldNames() if c not in keys]
-    return slices.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    """Current totals: the newest snapshot plus the slices committed after it.
+
+    Only slices newer than the snapshot are read, so a long-running stream
+    reads a bounded number of slices however many batches it has run.
+    """
+    return _totals(spark, table, keys, partial_schema)
 
 
 def compact_totals(spark: SparkSession, table: str, keys: list[str], partial_schema: StructType,
                    into: str) -> None:
-    """Fold all slices of ``table`` into a single slice written at ``into``."""
+    """Write the current totals of ``table`` as one table at ``into``."""
     read_totals(spark, table, keys, partial_schema).write.mode("overwrite").parquet(into)
 
 
@@ -133,10 +177,11 @@ def hourly_partial(rides: DataFrame) -> DataFrame:
                  F.count_if(F.col("member_casual") == "member").alias("member_departures")))
 
 
-def stream_hourly_departures(rides: DataFrame, table: str, checkpoint: str,
-                             until_done: bool = True) -> StreamingQuery:
+def stream_hourly_departures(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True,
+                             snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep hourly departure totals per start station in ``table`` as rides land."""
-    return _stream_totals(rides, hourly_partial, table, checkpoint, until_done)
+    return _stream_totals(rides, hourly_partial, table, checkpoint, until_done, HOURLY_KEYS, HOURLY_PARTIAL,
+                          snapshot_every)
 
 
 def read_hourly_departures(spark: SparkSession, table: str) -> DataFrame:
@@ -164,9 +209,11 @@ def daily_partial(rides: DataFrame) -> DataFrame:
                  F.sum(micros).alias("length_micros")))
 
 
-def stream_daily_rides(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+def stream_daily_rides(rides: DataFrame, table: str, checkpoint: str, until_done: bool = True,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keep daily ride totals in ``table`` as rides land."""
-    return _stream_totals(rides, daily_partial, table, checkpoint, until_done)
+    return _stream_totals(rides, daily_partial, table, checkpoint, until_done, DAILY_KEYS, DAILY_PARTIAL,
+                          snapshot_every)
 
 
 def read_daily_rides(spark: SparkSession, table: str) -> DataFrame:

@@ -54,17 +54,26 @@ def test_streams_survive_restarts_and_relanded_files(spark, sf001, scratch):
     assert_same_rows(streams.read_daily_rides(spark, daily_t).toPandas(), daily_expected.toPandas(), "daily")
 
 
-def test_compaction_keeps_totals(spark, sf001, scratch):
+def test_snapshots_keep_totals_across_restarts(spark, sf001, scratch):
     landing = os.path.join(scratch, "landing")
-    _stage(spark, sf001, landing, "all", F.lit(True))
+    source = os.path.join(landing, "*", "*.parquet")
     table, ck = os.path.join(scratch, "daily"), os.path.join(scratch, "daily_ck")
-    streams.stream_daily_rides(streams.ride_stream(spark, os.path.join(landing, "*", "*.parquet"),
-                                                   max_files_per_trigger=1), table, ck)
-    before = streams.read_daily_rides(spark, table).toPandas()
-    compacted = os.path.join(scratch, "daily_compacted", "batch_id=0")
-    streams.compact_totals(spark, table, streams.DAILY_KEYS, streams.DAILY_PARTIAL, compacted)
-    after = streams.read_daily_rides(spark, os.path.dirname(compacted)).toPandas()
-    assert_same_rows(after, before, "compacted")
+    raw = tables.monthly_rides(spark, sf001)
+    for i, cond in enumerate([F.col("source_file") < "2023/202307", F.col("source_file").between("2023/202307", "2024"),
+                              F.col("source_file") >= "2024"]):
+        raw.where(cond).repartition(3).write.parquet(os.path.join(landing, f"stage{i}"))
+        # one file per batch and a snapshot every second batch
+        streams.stream_daily_rides(streams.ride_stream(spark, source, max_files_per_trigger=1), table, ck,
+                                   snapshot_every=2)
+    assert len(os.listdir(os.path.join(table, "snapshots"))) >= 3
+    batch = cleaning.clean_rides(raw)
+    expected = batch.groupBy(F.to_date("started_at").alias("ride_date")).agg(
+        F.count(F.lit(1)).alias("rides"), F.count_if(F.col("member_casual") == "member").alias("member_rides"),
+        F.avg("ride_length_seconds").alias("avg_ride_length"))
+    assert_same_rows(streams.read_daily_rides(spark, table).toPandas(), expected.toPandas(), "snapshots")
+    out = os.path.join(scratch, "daily_compacted")
+    streams.compact_totals(spark, table, streams.DAILY_KEYS, streams.DAILY_PARTIAL, out)
+    assert spark.read.parquet(out).count() == expected.count()
 
 
 def test_csv_landing_stream(spark, sf001, scratch):
