@@ -422,7 +422,7 @@ def _landing(data_dir: str) -> str:
 
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    base = f"{work_root(spark)}/spokestat/streams/{name}/{source_fingerprint(source)}"
+    base = f"{work_root(spark)}/spokestat/streams/{streams.STATE_LAYOUT}/{name}/{source_fingerprint(source)}"
     return f"{base}/table", f"{base}/checkpoint"
 
 

@@ -35,6 +35,11 @@ from spokestat.sources import schemas
 
 RAW_RIDES = StructType(schemas.MONTHLY_RIDES.fields + [schemas.SOURCE_FILE])
 
+# Version of the on-disk layout of stream tables and progress. It is part of
+# every stream folder name, so a new layout never resumes progress that was
+# recorded for an older one.
+STATE_LAYOUT = "v2"
+
 
 def source_fingerprint(path: str) -> str:
     """Short stable name of a landing location, to keep one checkpoint per source."""
