@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spokestat.functions import calendar as cal
 from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches
 from spokestat.plans import economics_v2, ingest, seasonality, unit_economics
-from spokestat.session import work_root
+from spokestat.session import path_fingerprint, work_root
 from spokestat.sources import tables
 from spokestat.streaming import rides as streams
-from spokestat.streaming.rides import source_fingerprint
 
 
 # --- legacy trips: enrichment ----------------------------------------------
@@ -288,7 +287,7 @@ def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _out(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable output folder of a writing job for one input folder; a rerun replaces it."""
-    return f"{work_root(spark)}/spokestat/{job}/{source_fingerprint(data_dir)}"
+    return f"{work_root(spark)}/spokestat/{job}/{path_fingerprint(data_dir)}"
 
 
 def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +320,11 @@ def member_conversion_by_station(spark: SparkSession, data_dir: str) -> DataFram
     return modern.member_conversion_by_station(_merged(spark, data_dir))
 
 
+def electric_share_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and electric-vehicle share per start station."""
+    return modern.electric_share_by_station(_merged(spark, data_dir))
+
+
 def modern_day_part_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and mean length per day part and rider type."""
     return modern.modern_day_part_summary(_merged(spark, data_dir))
@@ -422,7 +426,7 @@ def _landing(data_dir: str) -> str:
 
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    base = f"{work_root(spark)}/spokestat/streams/{streams.STATE_LAYOUT}/{name}/{source_fingerprint(source)}"
+    base = f"{work_root(spark)}/spokestat/streams/{streams.STATE_LAYOUT}/{name}/{path_fingerprint(source)}"
     return f"{base}/table", f"{base}/checkpoint"
 
 

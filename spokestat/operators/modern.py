@@ -102,3 +102,16 @@ def member_conversion_by_station(rides: DataFrame) -> DataFrame:
     return (rides.where(F.col("start_station_id").isNotNull())
             .groupBy("start_station_id", F.year("started_at").alias("start_year"))
             .agg(n.alias("rides"), percent(F.count_if(F.col("member_casual") == MEMBER), n).alias("member_pct")))
+
+
+# Vehicle types that need charging.
+ELECTRIC_TYPES = ("electric_bike", "electric_scooter")
+
+
+def electric_share_by_station(rides: DataFrame) -> DataFrame:
+    """Per start station code: rides, rides on electric vehicles and their
+    share in percent (unrounded), to plan charging at docks."""
+    n = F.count(F.lit(1))
+    electric = F.count_if(F.col("rideable_type").isin(*ELECTRIC_TYPES))
+    return (rides.where(F.col("start_station_id").isNotNull()).groupBy("start_station_id")
+            .agg(n.alias("rides"), electric.alias("electric_rides"), percent(electric, n).alias("electric_pct")))

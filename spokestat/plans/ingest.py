@@ -17,20 +17,40 @@ MERGED_RIDES = StructType(
 )
 
 
+def quarantine_path(out_dir: str) -> str:
+    """Where :func:`load_legacy_trips` sets aside trips without a start time."""
+    return f"{out_dir}/load/status=quarantine"
+
+
+def typed_trips_path(out_dir: str) -> str:
+    """Where :func:`load_legacy_trips` writes the typed, usable trips."""
+    return f"{out_dir}/load/status=ok"
+
+
 def load_legacy_trips(trips: DataFrame, out_dir: str) -> DataFrame:
     """Validate the legacy extract, set aside unusable trips, write the typed table.
 
     ``trips`` must already carry the twelve typed columns
     (:func:`spokestat.sources.tables.read_legacy_trips` checks and casts them).
     Trips without a start time cannot be placed in any calendar analysis; they
-    go to ``<out_dir>/quarantine``. All others, repeats included and nothing
-    corrected, go to ``<out_dir>/trips``, which is read back and returned, so
-    later jobs start from the written table instead of the raw extract.
+    go to the quarantine table. All others, repeats included and nothing
+    corrected, go to the typed trip table. Both come from one scan and one
+    write, partitioned by status; the typed table is read back and returned,
+    so later jobs start from the written table instead of the raw extract.
     """
     spark = trips.sparkSession
-    sinks.write_parquet(trips.where(F.col("starttime").isNull()), f"{out_dir}/quarantine")
-    sinks.write_parquet(trips.where(F.col("starttime").isNotNull()), f"{out_dir}/trips")
-    return spark.read.schema(schemas.LEGACY_TRIPS).parquet(f"{out_dir}/trips")
+    status = F.when(F.col("starttime").isNull(), F.lit("quarantine")).otherwise(F.lit("ok"))
+    sinks.write_parquet(trips.withColumn("status", status), f"{out_dir}/load", partition_by=["status"])
+    path = typed_trips_path(out_dir)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schemas.LEGACY_TRIPS)
+    return spark.read.schema(schemas.LEGACY_TRIPS).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def merge_monthly_rides(raw: DataFrame, out_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -70,3 +71,9 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_root(spark)}/spokestat/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def path_fingerprint(path: str) -> str:
+    """Short stable name of an input location, so each input gets its own
+    output and progress folders under the work folder."""
+    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]

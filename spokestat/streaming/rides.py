@@ -20,7 +20,6 @@ already taken is not read twice.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +40,6 @@ RAW_RIDES = StructType(schemas.MONTHLY_RIDES.fields + [schemas.SOURCE_FILE])
 STATE_LAYOUT = "v2"
 
 
-def source_fingerprint(path: str) -> str:
-    """Short stable name of a landing location, to keep one checkpoint per source."""
-    return hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-
-
 def ride_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Ride lines from a landing location (a folder or a glob of files).

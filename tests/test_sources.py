@@ -67,6 +67,6 @@ def test_legacy_csv_round_trip(spark, sf001, scratch):
 def test_load_legacy_quarantines_missing_starts(spark, sf001, scratch):
     trips = tables.read_legacy_trips(spark, sf001)
     kept = ingest.load_legacy_trips(trips, scratch)
-    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantined = spark.read.parquet(ingest.quarantine_path(scratch))
     assert kept.count() + quarantined.count() == trips.count()
     assert quarantined.where(F.col("starttime").isNotNull()).count() == 0
