@@ -168,6 +168,11 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.segment_counts(fleet.classify_bikes(fleet.bike_usage_stats(_rollup(spark, data_dir))))
 
 
+def bike_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bike: trips, longest gap between trips and long idle spells."""
+    return fleet.bike_idle_gaps(tables.fleet_trips(spark, data_dir))
+
+
 def bike_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-bike trips, first and last start, active days and fares."""
     return economics.bike_activity(_rollup(spark, data_dir))

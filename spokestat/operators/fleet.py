@@ -14,10 +14,11 @@ inlines as a constant, so classification needs no join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.functions import fares, labels, rider
+from spokestat.functions.calendar import micros_between
 from spokestat.functions.numeric import round2
 from spokestat.session import materialize
 
@@ -166,3 +167,35 @@ def attach_bike_class(bikes: DataFrame, classes: DataFrame, key: str = "bikeid")
         "category": F.coalesce(F.col("category"), F.lit(labels.UNKNOWN_CLASS)),
         "flavor": F.coalesce(F.col("flavor"), F.lit(labels.UNKNOWN_CLASS)),
     })
+
+
+# A gap between consecutive trips of a bike longer than this counts as a long idle spell.
+LONG_IDLE_DAYS = 30
+
+
+def bike_idle_gaps(trips: DataFrame, long_idle_days: int = LONG_IDLE_DAYS) -> DataFrame:
+    """Per bike: trips, the longest time between consecutive trip starts (days)
+    and how many such gaps exceed ``long_idle_days``.
+
+    A per-bike window would put each bike's trips in one task. Instead the
+    starts are range-sorted on (bike, start) and tagged with their partition,
+    so a busy bike is cut into chunks in several partitions. Gaps inside a
+    chunk come from a window over (bike, partition); the gap across each chunk
+    boundary comes from a small table of first and last start per chunk.
+    """
+    data = trips.where(F.col("bikeid").isNotNull()).select("bikeid", "starttime")
+    tagged = materialize(data.orderBy("bikeid", "starttime").select(
+        "bikeid", "starttime", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_id")),
+        "bike_starts")
+    inside = Window.partitionBy("bikeid", "_pid").orderBy("_id")
+    interior = tagged.select("bikeid", F.lit(1).alias("n"),
+                             micros_between(F.lag("starttime").over(inside), F.col("starttime")).alias("gap"))
+    chunks = tagged.groupBy("bikeid", "_pid").agg(F.min("starttime").alias("first"), F.max("starttime").alias("last"))
+    across = Window.partitionBy("bikeid").orderBy("_pid")
+    boundary = chunks.select("bikeid", F.lit(0).alias("n"),
+                             micros_between(F.lag("last").over(across), F.col("first")).alias("gap"))
+    long_gap = F.lit(long_idle_days * 86_400 * 1_000_000)
+    return (interior.unionByName(boundary).groupBy("bikeid")
+            .agg(F.sum("n").cast("long").alias("trips"),
+                 (F.max("gap") / F.lit(86_400_000_000.0)).alias("longest_gap_days"),
+                 F.count_if(F.col("gap") > long_gap).alias("long_gaps")))

@@ -36,3 +36,24 @@ def test_hot_bike_and_hot_station(spark):
     exp_st = pdf.groupby("from_station_id").agg(departures=("trip_id", "count"), distinct_bikes=("bikeid", "nunique"))
     assert (stations_out.departures == exp_st.departures).all()
     assert (stations_out.distinct_bikes == exp_st.distinct_bikes).all()
+
+
+def test_idle_gaps_of_a_hot_bike_cut_into_chunks(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for bike, n in [(1, 20000), (2, 3), (3, 1)]:
+        starts = np.sort(rng.integers(0, 400 * 86400, n))
+        for i, s in enumerate(starts):
+            t = dt.datetime(2015, 1, 1) + dt.timedelta(seconds=int(s))
+            rows.append((len(rows), t, t, bike, 60.0, 1, "S", 1, "S", "Subscriber", "Male", 1980.0))
+    trips = spark.createDataFrame(rows, SCHEMA).repartition(9)
+    got = {r.bikeid: r for r in fleet.bike_idle_gaps(trips).collect()}
+    pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")]).sort_values(["bikeid", "starttime"])
+    for bike, g in pdf.groupby("bikeid"):
+        gaps = g.starttime.diff().dt.total_seconds().dropna() / 86400
+        assert got[bike].trips == len(g)
+        if len(gaps):
+            assert got[bike].longest_gap_days == pytest.approx(gaps.max())
+        else:
+            assert got[bike].longest_gap_days is None
+        assert got[bike].long_gaps == int((gaps > 30).sum())
