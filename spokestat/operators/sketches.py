@@ -6,8 +6,8 @@ only summaries are shuffled. A summary answers with a stored value, not an
 interpolation between two rows, so on a small group it cannot meet a rank
 tolerance finer than one row. Groups smaller than a threshold derived from
 the tolerance are therefore answered exactly (they are small by
-construction), and larger groups by the summary, whose rank error is set far
-below the tolerance. Distinct counts use HyperLogLog++.
+construction), and larger groups by the summary, whose rank error is set to a tenth
+of the tolerance. Distinct counts use HyperLogLog++.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ def quantiles(df: DataFrame, groups: list[str], specs: list[tuple[str, list[floa
     # A group this large has at least ten rows on either side of the target
     # inside the tolerance window; below it, answer exactly.
     exact_below = math.ceil(10 / rank_error) + 1
-    # Summary accuracy: rank error 1/accuracy, a hundredth of the tolerance.
-    accuracy = math.ceil(100 / rank_error)
+    # Summary accuracy: rank error 1/accuracy, a tenth of the tolerance (so
+    # at the smallest summarised group it is about one row of a ten-row window).
+    accuracy = math.ceil(10 / rank_error)
     keys = groups or ["_all"]
     if not groups:
         df = df.withColumn("_all", F.lit(0))

@@ -63,3 +63,14 @@ def test_report_sketches_against_exact(spark, sf001):
         rows, bikes = truth[r.from_station_id]
         assert r.departures == rows
         assert r.approx_bikes >= 1 and abs(r.approx_bikes - bikes) <= max(1, 0.05 * bikes)
+
+
+@pytest.mark.parametrize("n,ties", [(20000, False), (50000, True)])
+def test_quantiles_large_groups_tight_tolerance(spark, n, ties):
+    rng = np.random.default_rng(n)
+    values = rng.integers(0, 40, n).astype(float) if ties else rng.pareto(1.5, n) * 100
+    df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
+    levels = [0.01, 0.5, 0.9, 0.99]
+    row = sketches.quantiles(df, [], [("v", levels, ["a", "b", "c", "d"])], 0.005).first()
+    for level, v in zip(levels, row):
+        check(values, level, v, 0.005)
