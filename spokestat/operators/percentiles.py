@@ -25,7 +25,11 @@ from spokestat.session import materialize
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list[float],
                       names: list[str]) -> DataFrame:
     """Percentiles of ``value`` (NULLs ignored) per group; one row per group
-    with at least one value, or exactly one row when ``groups`` is empty."""
+    with at least one value, or exactly one row when ``groups`` is empty.
+
+    Meant for a modest number of groups (the row ids fetched at the end, two
+    per group and level, are broadcast); any group may be arbitrarily large.
+    """
     keys = list(groups) or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
     data = base.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -58,8 +62,10 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list
     wanted = located.select(*[F.col(c) for c in keys], "_i", "_frac", "_which",
                             (F.col("_first") + F.col("_r") - F.col("_offset")).alias("_id"))
 
-    # Fetch the few wanted rows by id and interpolate.
-    picked = wanted.join(tagged.select("_id", "_v"), "_id")
+    # Fetch the few wanted rows by id and interpolate. The wanted ids are two
+    # per group and level, so they are broadcast and the tagged rows are only
+    # scanned, never shuffled.
+    picked = tagged.select("_id", "_v").join(F.broadcast(wanted), "_id")
     per_level = picked.groupBy(*keys, "_i").agg(
         F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_v0"),
         F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_v1"),
