@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -33,14 +34,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str, fmt: str = "csv") -> dict[str, str]:
+def write_tables(tables: Mapping[str, DataFrame], folder: str, fmt: str = "csv", parallel: int = 4) -> dict[str, str]:
     """Write each named result table to ``folder/<name>``.
 
-    The summaries are small aggregates; each is written by its own job with
-    whatever partitioning its final stage has.
+    The tables are independent, so up to ``parallel`` of them are written as
+    concurrent Spark jobs (one driver thread each); the scheduler interleaves
+    their tasks. Each table is written with whatever partitioning its final
+    stage has.
     """
-    out = {}
-    for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        out[name] = write_csv(df, path) if fmt == "csv" else write_parquet(df, path)
-    return out
+    write = write_csv if fmt == "csv" else write_parquet
+    items = list(tables.items())
+    if parallel <= 1 or len(items) <= 1:
+        return {name: write(df, f"{folder.rstrip('/')}/{name}") for name, df in items}
+    with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+        futures = {name: pool.submit(write, df, f"{folder.rstrip('/')}/{name}") for name, df in items}
+        return {name: f.result() for name, f in futures.items()}
