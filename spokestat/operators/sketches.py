@@ -7,7 +7,7 @@ interpolation between two rows, so on a small group it cannot meet a rank
 tolerance finer than one row. Groups smaller than a threshold derived from
 the tolerance are therefore answered exactly (they are small by
 construction), and larger groups by the summary, whose rank error is set to a tenth
-of the tolerance. Distinct counts use HyperLogLog++.
+of the tolerance. Distinct counts use the DataSketches HLL sketch.
 """
 
 from __future__ import annotations
@@ -58,11 +58,15 @@ def quantiles(df: DataFrame, groups: list[str], specs: list[tuple[str, list[floa
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, count_name: str, distinct_name: str,
-                              rsd: float = 0.01) -> DataFrame:
-    """Rows and an estimate of distinct ``value`` per group (HyperLogLog++).
+                              lg_k: int = 14) -> DataFrame:
+    """Rows and an estimate of distinct ``value`` per group.
 
-    ``rsd`` is the relative standard error; 0.01 keeps a 5% bound five
-    standard errors away.
+    Uses the Apache DataSketches HLL sketch (``hll_sketch_agg``) with 2^lg_k
+    buckets: relative standard error about 1.04 / 2^(lg_k/2), 0.8% at the
+    default, so a 5% bound is six standard errors away. A sketch starts as a
+    short list of hashed values and only grows to its full size for groups
+    with many distinct values, so the partial sketches shuffled per group and
+    task stay small for the typical station.
     """
     return df.groupBy(group).agg(F.count(F.lit(1)).alias(count_name),
-                                 F.approx_count_distinct(value, rsd).alias(distinct_name))
+                                 F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).alias(distinct_name))

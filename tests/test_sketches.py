@@ -74,3 +74,12 @@ def test_quantiles_large_groups_tight_tolerance(spark, n, ties):
     row = sketches.quantiles(df, [], [("v", levels, ["a", "b", "c", "d"])], 0.005).first()
     for level, v in zip(levels, row):
         check(values, level, v, 0.005)
+
+
+def test_distinct_estimate_at_high_cardinality(spark):
+    # one group with many distinct values (dense sketch), one with a few (list mode)
+    df = spark.range(0, 400000).select(
+        F.when(F.col("id") < 399990, F.lit(1)).otherwise(F.lit(2)).alias("g"), (F.col("id") % 200000).alias("v"))
+    got = {r.g: r for r in sketches.approx_distinct_per_group(df, "g", "v", "rows", "approx").collect()}
+    assert got[1].rows == 399990 and abs(got[1].approx - 200000) <= 0.05 * 200000
+    assert got[2].rows == 10 and abs(got[2].approx - 10) <= 1
