@@ -3,7 +3,8 @@
 Monthly files sit in one folder per year (``<root>/2024/202401-tripdata.csv``).
 Their headers drift over the years: columns get reordered or added. A single
 multi-file CSV scan would align columns by position, so files are grouped by
-header, each group is read in one distributed scan, and the groups are
+their header line (read directly from the file system, without a Spark job
+per file), each group is read in one distributed scan, and the groups are
 stacked by column name; a column a file lacks becomes NULL.
 """
 
@@ -33,8 +34,17 @@ def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[s
     return sorted(n for n in names if n.endswith(suffix))
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    return tuple(spark.read.option("header", True).option("inferSchema", False).csv(path).columns)
+def _header(spark: SparkSession, path: str) -> str:
+    """The first line of a file, read through the Hadoop file system (no Spark
+    job): files are grouped by their exact header text."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,14 +70,14 @@ def read_csv_files(spark: SparkSession, files: list[str]) -> DataFrame:
 
     Adds ``source_path``, the full path of the file each row came from.
     """
-    groups: dict[tuple[str, ...], list[str]] = {}
+    groups: dict[str, list[str]] = {}
     for f in files:
         groups.setdefault(_header(spark, f), []).append(f)
     frames = []
-    for header, members in groups.items():
+    for members in groups.values():
         df = (spark.read.option("header", True).option("inferSchema", False)
               .option("escape", '"').option("multiLine", False).csv(members))
-        df = _null_tokens(df, header).withColumn("source_path", F.col("_metadata.file_path"))
+        df = _null_tokens(df, df.columns).withColumn("source_path", F.col("_metadata.file_path"))
         frames.append(df)
     return union_by_name(frames)
 
