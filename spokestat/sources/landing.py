@@ -19,8 +19,10 @@ from pyspark.sql.types import StructType
 from spokestat.sources import schemas
 from spokestat.sources.typed import conform
 
-# Text a spreadsheet export uses for a missing value; read as NULL.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
+# Field texts read as missing: the default missing-value strings of pandas'
+# CSV reader, which the original ingestion of these files relied on.
+MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+                  "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
@@ -59,7 +61,7 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*[
-        F.when(F.trim(F.col(c)).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
+        F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
         if c in set(columns) else F.col(c)
         for c in df.columns
     ])
