@@ -70,3 +70,13 @@ def test_load_legacy_quarantines_missing_starts(spark, sf001, scratch):
     quarantined = spark.read.parquet(ingest.quarantine_path(scratch))
     assert kept.count() + quarantined.count() == trips.count()
     assert quarantined.where(F.col("starttime").isNotNull()).count() == 0
+
+
+def test_whole_numbers_written_as_floats_are_accepted(spark):
+    df = spark.createDataFrame([("12.0", "1985.0"), ("7", None)], "trip_id string, birthyear string")
+    cols = {f.name: f for f in schemas.LEGACY_TRIPS.fields}
+    from pyspark.sql.types import StructType
+    out = conform(df, StructType([cols["trip_id"], cols["birthyear"]])).collect()
+    assert [(r.trip_id, r.birthyear) for r in out] == [(12, 1985.0), (7, None)]
+    with pytest.raises(Exception):
+        conform(spark.createDataFrame([("12.5",)], "trip_id string"), StructType([cols["trip_id"]])).collect()
