@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spokestat import jobs
 from spokestat.operators import sketches
+from tests.conftest import data_root
 
 
 def exact_interpolated(values, q):
@@ -33,7 +34,11 @@ def test_quantiles_small_and_large_groups(spark, n):
             check(vals, level, v, 0.01)
 
 
-def test_report_sketches_against_exact(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_sketches_against_exact(spark, folder):
+    sf001 = os.path.join(data_root(), folder)
+    if not os.path.isdir(sf001):
+        pytest.skip("no such table folder")
     stats = jobs.bike_usage_stats(spark, sf001).toPandas()
     th = jobs.approx_usage_thresholds(spark, sf001).first()
     for level, v in [(0.25, th.trips_p25), (0.5, th.trips_p50), (0.75, th.trips_p75)]:
