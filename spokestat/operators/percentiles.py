@@ -22,17 +22,39 @@ from spokestat.operators.demand import literal_rows
 from spokestat.session import materialize
 
 
+# Largest group whose values one task may hold: below it Spark's own exact
+# ``percentile`` (one task per group, a buffer of at most this many values)
+# is cheaper than the distributed selection.
+ONE_TASK_LIMIT = 1_000_000
+
+
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list[float],
-                      names: list[str]) -> DataFrame:
+                      names: list[str], one_task_limit: int = ONE_TASK_LIMIT) -> DataFrame:
     """Percentiles of ``value`` (NULLs ignored) per group; one row per group
     with at least one value, or exactly one row when ``groups`` is empty.
 
-    Meant for a modest number of groups (the row ids fetched at the end, two
-    per group and level, are broadcast); any group may be arbitrarily large.
+    One small job first finds the largest group. If every group has fewer
+    than ``one_task_limit`` values, each is finished in one task by Spark's
+    ``percentile``; otherwise the distributed selection below runs, for which
+    any group may be arbitrarily large. Meant for a modest number of groups
+    (the row ids fetched at the end, two per group and level, are broadcast).
     """
     keys = list(groups) or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
     data = base.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    largest = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest < one_task_limit:
+        q = data.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in levels]).alias("_q"))
+        result = q.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+    else:
+        result = _distributed(data, keys, levels, names)
+    if groups:
+        return result
+    return literal_rows(df, "_all", [0]).join(result, "_all", "left").drop("_all")
+
+
+def _distributed(data: DataFrame, keys: list[str], levels: list[float], names: list[str]) -> DataFrame:
+    """Exact percentiles by range sort and rank offsets (see the module notes)."""
 
     # Range-sort, then tag each row; writing the tagged rows once fixes the
     # tags for the passes below and cuts the lineage to the input.
@@ -71,8 +93,5 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list
         F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_v1"),
         F.max("_frac").alias("_frac"))
     value_at = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")
-    result = per_level.groupBy(*keys).agg(
+    return per_level.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, value_at)).alias(name) for i, name in enumerate(names)])
-    if groups:
-        return result
-    return literal_rows(df, "_all", [0]).join(result, "_all", "left").drop("_all")
