@@ -53,8 +53,14 @@ def with_ride_length(rides: DataFrame) -> DataFrame:
 
 
 def plausible_length(micros: Column, lo: int = MIN_RIDE_SECONDS, hi: int = MAX_RIDE_SECONDS) -> Column:
-    """Length within [lo, hi] seconds, compared exactly in microseconds."""
-    return micros.between(lo * 1_000_000, hi * 1_000_000)
+    """Length within [lo, hi] seconds, compared exactly in microseconds.
+
+    Written as ``|length - midpoint| <= half-width`` so the length (and the
+    two time parses under it, once the filter is pushed into the scan) is
+    evaluated once per row instead of twice as ``between`` would.
+    """
+    lo_us, hi_us = lo * 1_000_000, hi * 1_000_000
+    return F.abs(micros * 2 - F.lit(lo_us + hi_us)) <= F.lit(hi_us - lo_us)
 
 
 def filter_ride_length(rides: DataFrame, lo: int = MIN_RIDE_SECONDS, hi: int = MAX_RIDE_SECONDS) -> DataFrame:

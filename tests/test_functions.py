@@ -101,3 +101,16 @@ def test_unparseable_ride_time_fails(spark):
     df = spark.createDataFrame([("2024-01-01 10:00:00",), ("not a time",)], "t string")
     with pytest.raises(Exception):
         df.select(cleaning.parse_ride_time("t")).collect()
+
+
+def test_ride_length_edges(spark):
+    start = "2024-05-01 10:00:00"
+    ends = {-60.0: "2024-05-01 09:59:00", 179.999: "2024-05-01 10:02:59.999", 180.0: "2024-05-01 10:03:00",
+            86400.0: "2024-05-02 10:00:00", 86400.001: "2024-05-02 10:00:00.001"}
+    rows = [(f"R{i}", "classic_bike", start, end, None, None, None, None, 41.9, -87.6, None, None, "member",
+             "2024/202405-tripdata.csv") for i, end in enumerate(ends.values())]
+    cols = ("ride_id string, rideable_type string, started_at string, ended_at string, start_station_name string, "
+            "start_station_id string, end_station_name string, end_station_id string, start_lat double, "
+            "start_lng double, end_lat double, end_lng double, member_casual string, source_file string")
+    kept = cleaning.clean_rides(spark.createDataFrame(rows, cols)).collect()
+    assert sorted(r.ride_length_seconds for r in kept) == [180.0, 86400.0]
