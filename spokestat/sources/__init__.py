@@ -1,0 +1,3 @@
+"""Reading and writing: column layouts (``schemas``), strict casts (``typed``),
+Parquet table readers (``tables``), raw CSV landing readers (``landing``) and
+table writers (``sinks``)."""
