@@ -10,6 +10,8 @@ every table is rolled up from it, so the whole report reads the trips twice
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,7 +97,11 @@ def seasonality_report(trips: DataFrame, out_dir: str, as_of_year: int = demand.
     funnel); the demand tables come from the written cube.
     """
     readable = demand.readable_trips(trips, as_of_year)
-    sinks.write_csv(readable, f"{out_dir}/readable_trips")
-    cube = materialize(demand_cube(trips), "demand_cube")
-    sinks.write_tables(summaries_from_cube(cube), out_dir)
+    # The export and the demand tables are independent: write the export as
+    # its own Spark job while the cube and its tables are built.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        export = pool.submit(sinks.write_csv, readable, f"{out_dir}/readable_trips")
+        cube = materialize(demand_cube(trips), "demand_cube")
+        sinks.write_tables(summaries_from_cube(cube), out_dir)
+        export.result()
     return readable
