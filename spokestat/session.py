@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +75,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(df: DataFrame, name: str, compression: str = "snappy") -> Iterator[DataFrame]:
+    """``df`` as a table in the shared work folder for the length of a ``with`` block.
+
+    For intermediate results that several jobs read before a final table is
+    written. The folder is new and is deleted when the block ends, so nothing
+    lazy may still refer to it then.
+    """
+    spark = df.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/spokestat/temporary/{name}-{uuid.uuid4().hex}")
+    try:
+        df.write.option("compression", compression).parquet(path.toString())
+        yield spark.read.schema(df.schema).parquet(path.toString())
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_fingerprint(path: str) -> str:
     """Short stable name of an input location, so each input gets its own
     output and progress folders under the work folder."""
