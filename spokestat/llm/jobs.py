@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokestat.llm.fingerprints import fingerprint_edits
 from spokestat.llm.mixing import mix_sources
+from spokestat.llm.near_duplicates import group_near_duplicates
 from spokestat.llm.page_text import extract_main_text
 from spokestat.llm.quality import score_quality
 from spokestat.llm.token_counts import count_tokens
@@ -79,3 +80,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
     scored = score_quality(table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles."""
+    return group_near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, percent=85)
