@@ -18,6 +18,8 @@ from spokestat.llm.mixing import mix_sources
 from spokestat.llm.near_duplicates import group_near_duplicates
 from spokestat.llm.page_text import extract_main_text
 from spokestat.llm.quality import score_quality
+from spokestat.llm.repeated_passages import remove_repeats
+from spokestat.llm.subwords import encode_pieces
 from spokestat.llm.token_counts import count_tokens
 from spokestat.llm.token_files import read_token_files, write_token_files
 from spokestat.llm.vector_search import top_inner_products, whole_vectors
@@ -85,3 +87,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return group_near_duplicates(table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def subword_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return encode_pieces(table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that occurred before."""
+    left = remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

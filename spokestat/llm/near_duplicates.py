@@ -30,7 +30,7 @@ SLOTS, BAND = 96, 4
 #: Slots whose low 4 bits make a sketch of ``SKETCH`` / 16 longs, to rule out pairs before their sets are compared.
 SKETCH = 64
 #: Members of a band's group that are compared with the others at once, after the first.
-LEADERS = 64
+LEADERS = 16
 #: Shingles whose permutations are held at once.
 WALKERS = 200_000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
@@ -173,7 +173,7 @@ def group_near_duplicates(
     Documents with equal sets are one class, and only its least id is compared.
     Within a band's group, members are compared with a few of them at a time, not
     each with each: once most are in one component, only those outside it are
-    still compared with the rest, until none is left. So a huge group costs time
+    still compared with the rest, the likeliest partners first, until none is left. So a huge group costs time
     in proportion to its size, and every candidate pair whose documents aren't
     yet known to be connected is looked at.
     """
@@ -202,7 +202,7 @@ def group_near_duplicates(
     likely = percent / 100 + (1 - percent / 100) / 16
     least = int(SKETCH * likely - 5 * (SKETCH * likely * (1 - likely)) ** 0.5)
     links = components = None
-    leaders = 1
+    leaders, quick = 1, False
     while not active.isEmpty():
         known = active.withColumn("component", F.col("id"))
         if components is not None:
@@ -215,15 +215,20 @@ def group_near_duplicates(
         slot = F.pmod(F.xxhash64("id"), F.lit(leaders))
         chosen = open_bands.where(leads).groupBy("band", slot.alias("slot")).agg(F.min_by(F.struct("id", "sketch", "component"), "id").alias("lead"))
         chosen = materialize(chosen.select("band", F.col("lead.id").alias("a"), F.col("lead.sketch").alias("a_sketch"), F.col("lead.component").alias("a_component")), "leaders")
-        met = open_bands.join(chosen, "band").where((F.col("component") != F.col("a_component")) & (_agreeing("sketch", "a_sketch") >= least))
-        pairs = met.select("a", F.col("id").alias("b")).distinct()
+        alike = _agreeing("sketch", "a_sketch")
+        met = open_bands.join(chosen, "band").where((F.col("component") != F.col("a_component")) & (alike >= least))
+        if quick:  # one link connects two components, so the likeliest is tried before the others
+            pairs = met.groupBy("a", "component").agg(F.max_by("id", F.struct(alike, "id")).alias("b")).select("a", "b")
+        else:
+            pairs = met.select("a", F.col("id").alias("b")).distinct()
         found = materialize(_confirmed(pairs, sets, percent), "links")
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             components = connected_components(links)
-        left = open_bands.join(chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
-        active = materialize(left.select("id", "sketch", "band"), "candidates")
-        leaders = LEADERS
+        if not quick:  # these have met all others
+            left = open_bands.join(chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
+            active = materialize(left.select("id", "sketch", "band"), "candidates")
+        leaders, quick = LEADERS, not quick
 
     if components is None:
         grouped = members.withColumn("component", F.lit(None).cast("long"))
