@@ -89,6 +89,12 @@ def _intervals(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
+def _unpacked(runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of packed runs: start, place of the anchor after it, and number of windows."""
+    run = runs.field("run").to_numpy()
+    return run >> 14, run >> 7 & 127, run & 127
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the passages that occurred before.
 
@@ -109,26 +115,30 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 part = batch.slice(at, 1000)
                 runs = [anchored_runs(t) for t in part.column(1).to_pylist()]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs])))
-                columns = [np.concatenate([r[i] for r in runs]) for i in range(4)]
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["id", "anchor", "place", "start", "n"])
+                anchor, place, start, n = (np.concatenate([r[i] for r in runs]) for i in range(4))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor), pa.array(start << 14 | (place - start) << 7 | n)], ["id", "anchor", "run"])
 
-    runs = rows.where(F.col("id").isNotNull()).mapInArrow(find, "id long, anchor long, place long, start long, n long")
+    # A run's start, its anchor's place after that and its number of windows travel as one number; the last two are below 128.
+    runs = rows.where(F.col("id").isNotNull()).mapInArrow(find, "id long, anchor long, run long")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > 1).select("anchor")
-    doubtful = runs.join(repeated, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("anchor", "place", "start", "n")).alias("runs"))
+    doubtful = runs.join(repeated, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
     texts = rows.join(doubtful, "id", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                key, whole, own = batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), batch.column(2)[i].values.flatten()
-                anchor, place, start, n = (x.to_numpy() for x in own)
+                if not batch.column(2)[i].is_valid:
+                    continue
+                key, whole, own = batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), batch.column(2)[i].values
+                start, before, n = _unpacked(own)
                 pieces = [whole[a : a + k + WINDOW - 1] for a, k in zip(start, n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(pieces), pa.int64()), own[0], pa.array(place - start), pa.array(start), pa.array(pieces, pa.binary())],
+                    [pa.array([key] * len(pieces), pa.int64()), own.field("anchor"), pa.array(before), pa.array(start), pa.array(pieces, pa.binary())],
                     ["id", "anchor", "before", "start", "text"],
                 )
 
-    stretches = texts.where(F.col("runs").isNotNull()).select("id", "text", "runs").mapInArrow(cut, "id long, anchor long, before long, start long, text binary")
+    # Without a filter here this join is the same as the one below, and its shuffles are used twice.
+    stretches = texts.select("id", "text", "runs").mapInArrow(cut, "id long, anchor long, before long, start long, text binary")
     merged = stretches.groupBy("anchor", "before", "text").agg(F.min(F.struct("id", "start")).alias("first"))
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = merged.select("anchor", "before", "text", "first.id", "first.start", F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
@@ -154,11 +164,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     done.append((len(whole), 0, 0, whole))
                     continue
                 again = np.zeros(len(whole) + 1, np.int32)
-                for runs, sign in ((own.values, 1), (new.values if new.is_valid else None, -1)):
-                    if runs is not None:
-                        start, n = runs.field("start").to_numpy(), runs.field("n").to_numpy()
-                        np.add.at(again, start, sign)
-                        np.add.at(again, start + n, -sign)
+                start, _, n = _unpacked(own.values)
+                np.add.at(again, start, 1)
+                np.add.at(again, start + n, -1)
+                if new.is_valid:
+                    start, n = new.values.field("start").to_numpy(), new.values.field("n").to_numpy()
+                    np.add.at(again, start, -1)
+                    np.add.at(again, start + n, 1)
                 windows = np.cumsum(again)[:-1] > 0
                 edge = np.zeros(len(whole) + 1, np.int32)
                 for a, b in _intervals(windows):
