@@ -9,6 +9,8 @@ session's shared work folder (see :func:`spokestat.session.work_root`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokestat.functions import calendar as cal
@@ -291,8 +293,8 @@ def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Stable output folder of a writing job for one input folder; a rerun replaces it."""
-    return f"{work_root(spark)}/spokestat/{job}/{path_fingerprint(data_dir)}"
+    """New output folder of one run of a writing job, so results of earlier runs stay readable."""
+    return f"{work_root(spark)}/spokestat/{job}/{path_fingerprint(data_dir)}/{uuid.uuid4().hex}"
 
 
 def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +433,11 @@ def _landing(data_dir: str) -> str:
 
 
 def _stream_dirs(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    base = f"{work_root(spark)}/spokestat/streams/{streams.STATE_LAYOUT}/{name}/{path_fingerprint(source)}"
+    # Progress belongs to the files as they are now: a table rewritten in place is a new source.
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(source)
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    state = sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found or [])
+    base = f"{work_root(spark)}/spokestat/streams/{streams.STATE_LAYOUT}/{name}/{path_fingerprint(f'{source} {state}')}"
     return f"{base}/table", f"{base}/checkpoint"
 
 

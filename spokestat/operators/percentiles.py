@@ -1,13 +1,12 @@
 """Exact, linearly interpolated percentiles without gathering a group in one task.
 
 Spark's ``percentile`` keeps every distinct value of a group in the single
-task that finishes the group. Here the values are instead range-sorted on
-(group, value), so a large group is spread over many partitions, and each
-row is tagged with its partition and its position inside the partition. The
-counts per (group, partition) form a small table whose running sums give
-every partition's rank offset within its group; from them the two rows that
-bracket each requested rank are fetched by id, and only those few rows meet
-in the final aggregation.
+task that finishes the group. Here equal values are counted first, so that a
+common value is one row, and the counted values are range-sorted on (group,
+value), which spreads a large group over many partitions. Running counts within
+a partition and a small table of the counts per (group, partition) give each
+value the span of ranks it holds; the values whose spans contain the wanted
+ranks are picked by a join on group and partition.
 
 A percentile ``p`` of ``N`` sorted values is the value at 0-based position
 ``p * (N - 1)``, interpolated linearly between its two neighbours.
@@ -22,76 +21,43 @@ from spokestat.operators.demand import literal_rows
 from spokestat.session import materialize
 
 
-# Largest group whose values one task may hold: below it Spark's own exact
-# ``percentile`` (one task per group, a buffer of at most this many values)
-# is cheaper than the distributed selection.
-ONE_TASK_LIMIT = 1_000_000
-
-
-def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list[float],
-                      names: list[str], one_task_limit: int = ONE_TASK_LIMIT) -> DataFrame:
+def exact_percentiles(df: DataFrame, groups: list[str], value: str, levels: list[float], names: list[str]) -> DataFrame:
     """Percentiles of ``value`` (NULLs ignored) per group; one row per group
     with at least one value, or exactly one row when ``groups`` is empty.
-
-    One small job first finds the largest group. If every group has fewer
-    than ``one_task_limit`` values, each is finished in one task by Spark's
-    ``percentile``; otherwise the distributed selection below runs, for which
-    any group may be arbitrarily large. Meant for a modest number of groups
-    (the row ids fetched at the end, two per group and level, are broadcast).
-    """
+    Groups of any size and number take the same path."""
     keys = list(groups) or ["_all"]
     base = df if groups else df.withColumn("_all", F.lit(0))
     data = base.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest < one_task_limit:
-        q = data.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in levels]).alias("_q"))
-        result = q.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-    else:
-        result = _distributed(data, keys, levels, names)
-    if groups:
-        return result
-    return literal_rows(df, "_all", [0]).join(result, "_all", "left").drop("_all")
-
 
-def _distributed(data: DataFrame, keys: list[str], levels: list[float], names: list[str]) -> DataFrame:
-    """Exact percentiles by range sort and rank offsets (see the module notes)."""
-
-    # Range-sort, then tag each row; writing the tagged rows once fixes the
-    # tags for the passes below and cuts the lineage to the input.
-    tagged = materialize(data.orderBy(*keys, "_v")
-                         .select(*keys, "_v", F.spark_partition_id().alias("_pid"),
-                                 F.monotonically_increasing_id().alias("_id")), "ranked_values")
-
-    # Small table: rows and first id per (group, partition), with rank offsets.
-    parts = tagged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
+    # Writing the sorted values once fixes which partition holds them.
+    counted = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = materialize(counted.orderBy(*keys, "_v").withColumn("_pid", F.spark_partition_id()), "ranked_values")
+    parts = placed.groupBy(*keys, "_pid").agg(F.sum("_c").alias("_rows"))
     parts = parts.select(
-        "*",
-        (F.sum("_c").over(Window.partitionBy(*keys).orderBy("_pid")) - F.col("_c")).alias("_offset"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+        *keys, "_pid", "_rows",
+        (F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_pid")) - F.col("_rows")).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("_n"),
     )
 
-    # Target ranks: for each level, the rows at floor(p(N-1)) and the next one.
-    level_rows = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(levels)])
-    sizes = parts.select(*keys, "_n").distinct().select("*", F.inline(level_rows))
-    pos = F.col("_p") * (F.col("_n") - 1)
-    k = F.floor(pos).cast("long")
-    ranks = sizes.select(*keys, "_i", "_n", (pos - k).alias("_frac"),
-                         F.inline(F.array(F.struct(F.lit(0).alias("_which"), k.alias("_r")),
-                                          F.struct(F.lit(1).alias("_which"),
-                                                   F.least(k + 1, F.col("_n") - 1).alias("_r")))))
-    located = ranks.join(parts.drop("_n"), keys).where(
-        (F.col("_r") >= F.col("_offset")) & (F.col("_r") < F.col("_offset") + F.col("_c")))
-    wanted = located.select(*[F.col(c) for c in keys], "_i", "_frac", "_which",
-                            (F.col("_first") + F.col("_r") - F.col("_offset")).alias("_id"))
-
-    # Fetch the few wanted rows by id and interpolate. The wanted ids are two
-    # per group and level, so they are broadcast and the tagged rows are only
-    # scanned, never shuffled.
-    picked = tagged.select("_id", "_v").join(F.broadcast(wanted), "_id")
+    # For each level the ranks on both sides of its position, in the partition that holds them.
+    wanted = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p")) for i, p in enumerate(levels)])
+    asked = parts.select("*", F.inline(wanted)).withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
+    low = F.floor("_pos").cast("long")
+    sides = F.array(F.struct(F.lit(0).alias("_side"), low.alias("_r")),
+                    F.struct(F.lit(1).alias("_side"), F.least(low + 1, F.col("_n") - 1).alias("_r")))
+    local = asked.select(*keys, "_pid", "_i", (F.col("_pos") - low).alias("_frac"), "_offset", "_rows", F.inline(sides))
+    rank = F.col("_r") - F.col("_offset")
+    local = local.where((rank >= 0) & (rank < F.col("_rows"))).select(*keys, "_pid", "_i", "_frac", "_side", rank.alias("_r"))
+
+    upto = F.sum("_c").over(Window.partitionBy(*keys, "_pid").orderBy("_v"))
+    spans = placed.select(*keys, "_pid", "_v", "_c", upto.alias("_upto"))
+    picked = spans.join(local, [*keys, "_pid"]).where((F.col("_r") < F.col("_upto")) & (F.col("_r") >= F.col("_upto") - F.col("_c")))
     per_level = picked.groupBy(*keys, "_i").agg(
-        F.max(F.when(F.col("_which") == 0, F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_which") == 1, F.col("_v"))).alias("_v1"),
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_v0"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_v1"),
         F.max("_frac").alias("_frac"))
     value_at = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * F.col("_frac")
-    return per_level.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_i") == i, value_at)).alias(name) for i, name in enumerate(names)])
+    result = per_level.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, value_at)).alias(name) for i, name in enumerate(names)])
+    if groups:
+        return result
+    return literal_rows(df, "_all", [0]).join(result, "_all", "left").drop("_all")

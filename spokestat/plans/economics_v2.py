@@ -29,10 +29,11 @@ V2_COST_COMPONENTS = ["depreciation", "maintenance", "insurance", "storage"]
 
 
 def fleet_summary(econ: DataFrame, seasonal: DataFrame) -> DataFrame:
-    """Mean profit and margin, profitable share, payback and seasonality coefficient."""
+    """Mean profit and margin, profitable share, payback and seasonality coefficient
+    (NULL if a season earns nothing)."""
     avgs = insights.fleet_averages(econ)
     payback = insights.payback_months(econ).select("avg_payback_months").scalar()
-    coefficient = seasonal.select(F.max("trip_revenue") / F.min("trip_revenue")).scalar()
+    coefficient = seasonal.select(F.try_divide(F.max("trip_revenue"), F.min("trip_revenue"))).scalar()
     return avgs.select("*", payback.alias("avg_payback_months"), coefficient.alias("seasonality_coefficient"))
 
 

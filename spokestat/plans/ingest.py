@@ -41,10 +41,10 @@ def load_legacy_trips(trips: DataFrame, out_dir: str) -> DataFrame:
     spark = trips.sparkSession
     status = F.when(F.col("starttime").isNull(), F.lit("quarantine")).otherwise(F.lit("ok"))
     sinks.write_parquet(trips.withColumn("status", status), f"{out_dir}/load", partition_by=["status"])
-    path = typed_trips_path(out_dir)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schemas.LEGACY_TRIPS)
-    return spark.read.schema(schemas.LEGACY_TRIPS).parquet(path)
+    for path in (typed_trips_path(out_dir), quarantine_path(out_dir)):
+        if not _exists(spark, path):  # no trip had this status
+            spark.createDataFrame([], schemas.LEGACY_TRIPS).write.parquet(path)
+    return spark.read.schema(schemas.LEGACY_TRIPS).parquet(typed_trips_path(out_dir))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -58,12 +58,12 @@ def merge_monthly_rides(raw: DataFrame, out_dir: str) -> DataFrame:
 
     The table is CSV with a header, one folder per ``year`` value; a rerun
     replaces it. Cleaning is narrow (no shuffle) and the writer partitions by
-    year within each task, so the job streams through the files once.
+    year within each task, so the job streams through the files once. Returns the
+    cleaned rides themselves, not the CSV read back.
     """
-    spark = raw.sparkSession
     merged = cleaning.clean_rides(raw)
     sinks.write_csv(merged, out_dir, partition_by=["year"])
-    return read_merged_rides(spark, out_dir)
+    return merged.select(*cleaning.MERGED_COLUMNS)
 
 
 def read_merged_rides(spark: SparkSession, path: str) -> DataFrame:

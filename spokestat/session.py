@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -43,11 +44,12 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    on_cluster = not re.match(r"local(\[|$)", spark.sparkContext.master)
+    # PySpark's own default is a folder of each machine.
+    if on_cluster and (not root or root.removeprefix("file:").rstrip("/") == "/tmp/checkpoints"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spokestat-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

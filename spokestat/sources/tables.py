@@ -34,7 +34,8 @@ def fleet_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_rides(spark: SparkSession, root: str) -> DataFrame:
     """Raw monthly ride lines with their landing path ``source_file``."""
-    df = spark.read.parquet(table_path(root, "monthly_rides"))
+    # Files can lack columns; all files' columns are aligned by name.
+    df = spark.read.option("mergeSchema", True).parquet(table_path(root, "monthly_rides"))
     fields = schemas.MONTHLY_RIDES.fields + [schemas.SOURCE_FILE]
     return conform(df, StructType(fields))
 
