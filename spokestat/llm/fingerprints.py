@@ -133,7 +133,7 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = rows.withColumn("bucket", bucket).select(
         "id", "text", F.explode(F.when(first, F.array(F.struct(F.col("bucket").alias("bucket"), F.lit(False).alias("guest")), F.struct(before.alias("bucket"), F.lit(True).alias("guest"))))
         .otherwise(F.array(F.struct(F.col("bucket").alias("bucket"), F.lit(False).alias("guest"))))).alias("at"),
-    )
+    )
     dealt = placed.select("at.bucket", "at.guest", "id", "text").repartitionById(len(cuts), F.col("bucket"))
     ordered = dealt.sortWithinPartitions("bucket", "guest", "id", "text")
 

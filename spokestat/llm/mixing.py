@@ -129,7 +129,7 @@ def mix_sources(
         "id", "source_no", "size", "source_size", "target", "base", key.alias("doc_key"),
         F.when(F.col("size") > 0, F.col("part")).otherwise(0).alias("chance"),
         F.pmod(F.xxhash64(key, "size"), F.lit(shards)).cast("int").alias("shard"),
-    )
+    )
     schema = undecided.schema
     done = []
     while True:
