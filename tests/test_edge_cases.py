@@ -13,7 +13,7 @@ RIDE = dict(
     ride_id="A1", rideable_type="classic_bike", started_at="2024-05-01 10:00:00", ended_at="2024-05-01 10:20:00",
     start_station_name="", start_station_id="S1", end_station_name='Pier "9",\nNorth', end_station_id="S2",
     start_lat=1.0, start_lng=2.0, end_lat=1.0, end_lng=2.0, member_casual="member", source_file="2024/202405-tripdata.csv",
-)
+)
 
 
 def _rides(spark, *rows):
