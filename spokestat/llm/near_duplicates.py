@@ -202,7 +202,7 @@ def group_near_duplicates(
     likely = percent / 100 + (1 - percent / 100) / 16
     least = int(SKETCH * likely - 5 * (SKETCH * likely * (1 - likely)) ** 0.5)
     links = components = None
-    leaders, quick = 1, False
+    leaders, quick, turn = 1, False, 0
     while not active.isEmpty():
         known = active.withColumn("component", F.col("id"))
         if components is not None:
@@ -210,15 +210,16 @@ def group_near_duplicates(
         sizes = known.groupBy("band", "component").agg(F.count("*").alias("n"))
         largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("largest"), F.count("*").alias("parts"))
         open_bands = known.join(largest.where(F.col("parts") > 1), "band")
-        # At first all components are single documents and the least id leads; later, those outside the largest one do.
-        leads = F.col("component") == F.col("largest") if components is None else F.col("component") != F.col("largest")
-        slot = F.pmod(F.xxhash64("id"), F.lit(leaders))
+        # At first all components are single documents and the least id leads. Then, in turns, the others look for
+        # the likeliest of a few members of the largest component, and a few of the others meet everyone.
+        leads = F.col("component") == F.col("largest") if components is None or quick else F.col("component") != F.col("largest")
+        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders))
         chosen = open_bands.where(leads).groupBy("band", slot.alias("slot")).agg(F.min_by(F.struct("id", "sketch", "component"), "id").alias("lead"))
         chosen = materialize(chosen.select("band", F.col("lead.id").alias("a"), F.col("lead.sketch").alias("a_sketch"), F.col("lead.component").alias("a_component")), "leaders")
         alike = _agreeing("sketch", "a_sketch")
         met = open_bands.join(chosen, "band").where((F.col("component") != F.col("a_component")) & (alike >= least))
-        if quick:  # one link connects two components, so the likeliest is tried before the others
-            pairs = met.groupBy("a", "component").agg(F.max_by("id", F.struct(alike, "id")).alias("b")).select("a", "b")
+        if quick:
+            pairs = met.groupBy(F.col("id").alias("b")).agg(F.max_by("a", F.struct(alike, "a")).alias("a")).select("a", "b")
         else:
             pairs = met.select("a", F.col("id").alias("b")).distinct()
         found = materialize(_confirmed(pairs, sets, percent), "links")
@@ -228,7 +229,7 @@ def group_near_duplicates(
         if not quick:  # these have met all others
             left = open_bands.join(chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
             active = materialize(left.select("id", "sketch", "band"), "candidates")
-        leaders, quick = LEADERS, not quick
+        leaders, quick, turn = LEADERS, not quick, turn + 1
 
     if components is None:
         grouped = members.withColumn("component", F.lit(None).cast("long"))
