@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spokestat.llm.jobs import WORD, table, vocabulary_file
 from spokestat.llm.mixing import mix_sources
@@ -36,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.select(COLUMNS).join(repeats.select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _whole_characters(kept: pd.Series) -> pd.Series:
     """Text of bytes from which passages were cut, without the parts of characters left at a cut."""
     return kept.map(lambda b: b.decode("utf-8", "ignore"))
