@@ -11,20 +11,29 @@ from pyspark.sql import functions as F
 from spokestat.session import materialize
 
 
+def join_groups(parent: dict[int, int], a: int, b: int) -> bool:
+    """Union-find: put the groups of two nodes under the least of them; False if they were one group already."""
+
+    def root(node: int) -> int:
+        while (up := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[up]
+        return node
+
+    a, b = root(a), root(b)
+    parent[max(a, b)] = min(a, b)
+    return a != b
+
+
 def _forest(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Union-find over each batch of links: every node but the least of its group links to that one."""
     for links in batches:
         parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (up := parent.setdefault(node, node)) != node:
-                parent[node] = node = parent[up]
-            return node
-
         for a, b in zip(links["high"], links["low"]):
-            a, b = root(a), root(b)
-            parent[max(a, b)] = min(a, b)
-        pairs = [(node, root(node)) for node in list(parent)]
+            join_groups(parent, a, b)
+        pairs = []
+        for node in sorted(parent):  # a parent is less than its node, so it points to its root by now
+            parent[node] = parent[parent[node]]
+            pairs.append((node, parent[node]))
         yield pd.DataFrame([(n, r) for n, r in pairs if n != r], columns=["high", "low"], dtype="int64")
 
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokestat.llm.components import connected_components
+from spokestat.llm.components import connected_components, join_groups
 from spokestat.llm.worker_cache import Memo
 from spokestat.session import materialize
 
@@ -29,8 +29,8 @@ from spokestat.session import materialize
 SLOTS, BAND = 96, 4
 #: Slots whose low 4 bits make a sketch of ``SKETCH`` / 16 longs, to rule out pairs before their sets are compared.
 SKETCH = 64
-#: Members of a band's group that are compared with the others at once, after the first.
-LEADERS = 16
+#: Shingles of the documents that are packed into one block, to be compared with another block.
+BLOCK = 1 << 16
 #: Shingles whose permutations are held at once.
 WALKERS = 200_000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
@@ -158,6 +158,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def _linked(one: pa.Scalar, two: pa.Scalar, percent: int) -> Iterator[tuple[int, int]]:
+    """Links between two blocks' documents that join components not joined by the links before them."""
+    ids, groups = (two.values.field(name).to_numpy() for name in ("id", "component"))
+    sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in two.values.field("hashes")]
+    sizes = np.array([len(s) for s in sets])
+    known, places = np.unique(np.concatenate(sets), return_inverse=True)
+    parent: dict[int, int] = {}
+    for key, group, hashes in zip(*(one.values.field(name) for name in ("id", "component", "hashes"))):
+        key, group, own = key.as_py(), group.as_py(), np.frombuffer(hashes.as_buffer(), np.uint64)
+        shared = np.add.reduceat(np.isin(known, own, assume_unique=True)[places].astype(np.int64), np.cumsum(sizes) - sizes)
+        near = np.flatnonzero((groups != group) & (100 * shared >= percent * (len(own) + sizes - shared)))
+        for other, first in zip(*np.unique(groups[near], return_index=True)):
+            if join_groups(parent, group, int(other)):
+                yield key, int(ids[near[first]])
+
+
+def _links_across(known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of a band that belong to different components.
+
+    ``known`` has the columns band, id, component and n_shingles. A band's documents
+    join the region of its most frequent component. Of each region, the documents
+    outside that component are compared with all, a block of them with another, so
+    a large region is many small tasks and only links leave them.
+    """
+    sizes = known.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("region"), F.count("*").alias("parts"))
+    regions = known.join(largest.where(F.col("parts") > 1), "band").select("region", "id", "component", "n_shingles").distinct()
+    regions = regions.withColumn("outside", F.col("component") != F.col("region"))
+    blocks = regions.groupBy("region", "outside").agg(F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks"))
+    placed = regions.join(blocks, ["region", "outside"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    members = F.collect_list(F.struct("id", "component", "hashes"))
+    packed = materialize(placed.join(sets, "id").groupBy("region", "outside", "block").agg(members.alias("members")), "blocks")
+
+    outer = packed.where("outside").select("region", F.col("block").alias("own"), F.col("members").alias("one"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    met = outer.join(blocks, "region").select("region", "outside", "own", "one", other).where(~F.col("outside") | (F.col("own") <= F.col("block")))
+    joined = met.join(packed, ["region", "outside", "block"]).select("one", F.col("members").alias("two"))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [link for one, two in zip(batch.column(0), batch.column(1)) for link in _linked(one, two, percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([link[i] for link in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return joined.mapInArrow(compare, "a long, b long")
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -170,12 +216,11 @@ def group_near_duplicates(
     per input row. Null, empty and blank texts have no shingles and no links.
     Rows without an id take no part: their component is null and they are kept.
 
-    Documents with equal sets are one class, and only its least id is compared.
-    Within a band's group, members are compared with a few of them at a time, not
-    each with each: once most are in one component, only those outside it are
-    still compared with the rest, the likeliest partners first, until none is left. So a huge group costs time
-    in proportion to its size, and every candidate pair whose documents aren't
-    yet known to be connected is looked at.
+    Documents with equal sets are one class, and only its least id is compared. In
+    each band's group the least id first meets all others, which joins most copies.
+    Then those still outside the group's main component are compared with the rest,
+    in blocks (see :func:`_links_across`), so every candidate pair whose documents
+    aren't yet known to be connected is looked at.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
@@ -185,7 +230,7 @@ def group_near_duplicates(
     members = signed.select("id", "n_shingles", "sums").join(classes, ["sums", "n_shingles"], "left").drop("sums")
 
     single = filled.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    banded = single.select("id", "sketch", F.explode("bands").alias("band"))
+    banded = single.select("id", "n_shingles", "sketch", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("band")
     active = materialize(banded.join(shared, "band", "left_semi"), "candidates")
     wanted = active.select("id").distinct()
@@ -201,40 +246,20 @@ def group_near_duplicates(
     # Agreement of a sketch slot by a real match or by chance, less five standard deviations.
     likely = percent / 100 + (1 - percent / 100) / 16
     least = int(SKETCH * likely - 5 * (SKETCH * likely * (1 - likely)) ** 0.5)
-    links = components = None
-    leaders, quick, turn = 1, False, 0
-    while not active.isEmpty():
-        known = active.withColumn("component", F.col("id"))
-        if components is not None:
-            known = active.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = known.groupBy("band", "component").agg(F.count("*").alias("n"))
-        largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", -F.col("component"))).alias("largest"), F.count("*").alias("parts"))
-        open_bands = known.join(largest.where(F.col("parts") > 1), "band")
-        # At first all components are single documents and the least id leads. Then, in turns, the others look for
-        # the likeliest of a few members of the largest component, and a few of the others meet everyone.
-        leads = F.col("component") == F.col("largest") if components is None or quick else F.col("component") != F.col("largest")
-        slot = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(leaders))
-        chosen = open_bands.where(leads).groupBy("band", slot.alias("slot")).agg(F.min_by(F.struct("id", "sketch", "component"), "id").alias("lead"))
-        chosen = materialize(chosen.select("band", F.col("lead.id").alias("a"), F.col("lead.sketch").alias("a_sketch"), F.col("lead.component").alias("a_component")), "leaders")
-        alike = _agreeing("sketch", "a_sketch")
-        met = open_bands.join(chosen, "band").where((F.col("component") != F.col("a_component")) & (alike >= least))
-        if quick:
-            pairs = met.groupBy(F.col("id").alias("b")).agg(F.max_by("a", F.struct(alike, "a")).alias("a")).select("a", "b")
-        else:
-            pairs = met.select("a", F.col("id").alias("b")).distinct()
-        found = materialize(_confirmed(pairs, sets, percent), "links")
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = connected_components(links)
-        if not quick:  # these have met all others
-            left = open_bands.join(chosen.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
-            active = materialize(left.select("id", "sketch", "band"), "candidates")
-        leaders, quick, turn = LEADERS, not quick, turn + 1
-
-    if components is None:
-        grouped = members.withColumn("component", F.lit(None).cast("long"))
-    else:
-        grouped = members.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
+    leads = active.groupBy("band").agg(F.min_by(F.struct("id", "sketch"), "id").alias("lead"), F.count("*").alias("n"))
+    met = active.join(leads.select("band", "n", F.col("lead.id").alias("a"), F.col("lead.sketch").alias("a_sketch")), "band").where(F.col("id") != F.col("a"))
+    pairs = met.where(_agreeing("sketch", "a_sketch") >= least).select("a", F.col("id").alias("b")).distinct()
+    links = materialize(_confirmed(pairs, sets, percent), "links")
+    components = connected_components(links)
+
+    # The least id has met all others, so a band of two is done.
+    known = met.where(F.col("n") > 2).select("band", "id", "n_shingles").join(components, "id", "left")
+    known = materialize(known.withColumn("component", F.coalesce("component", "id")), "candidates")
+    more = materialize(_links_across(known, sets, percent), "links")
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more))
+
+    grouped = members.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id", "id")
     return grouped.select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")
