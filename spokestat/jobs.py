@@ -17,7 +17,7 @@ from spokestat.functions import calendar as cal
 from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches
 from spokestat.plans import economics_v2, ingest, seasonality, unit_economics
 from spokestat.session import path_fingerprint, work_root
-from spokestat.sources import tables
+from spokestat.sources import landing, tables
 from spokestat.streaming import rides as streams
 
 
@@ -120,6 +120,11 @@ def station_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.station_net_flow(tables.legacy_trips(spark, data_dir))
 
 
+def station_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean net inflow of bikes per legacy station and hour of day."""
+    return demand.station_hourly_net_flow(tables.legacy_trips(spark, data_dir))
+
+
 def bike_monthly_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, ridden seconds and days used per bike and month."""
     return demand.bike_monthly_utilisation(tables.legacy_trips(spark, data_dir))
@@ -175,14 +180,24 @@ def bike_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.bike_idle_gaps(tables.fleet_trips(spark, data_dir))
 
 
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes left, taken away and brought in between trips, per legacy station."""
+    return fleet.bike_relocations(tables.fleet_trips(spark, data_dir))
+
+
+def fare_tier_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and fares per 30-minute duration block, era and rider type."""
+    return fleet.fare_tier_histogram(tables.legacy_trips(spark, data_dir))
+
+
 def bike_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-bike trips, first and last start, active days and fares."""
-    return economics.bike_activity(_rollup(spark, data_dir))
+    return economics.bike_activity(fleet.bike_rollup(tables.fleet_trips(spark, data_dir)))
 
 
 def subscription_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription fees allocated to each bike."""
-    return economics.subscription_revenue_table(_rollup(spark, data_dir))
+    return economics.subscription_revenue_table(fleet.bike_rollup(tables.fleet_trips(spark, data_dir)))
 
 
 def bike_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,6 +317,12 @@ def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.merge_monthly_rides(tables.monthly_rides(spark, data_dir), _out(spark, "merged_rides", data_dir))
 
 
+def import_ride_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Build the merged ride table from the monthly CSV files in ``root``'s year folders."""
+    raw = landing.read_monthly_files(spark, root, landing.year_folders(spark, root))
+    return ingest.merge_monthly_rides(raw, _out(spark, "merged_rides", root))
+
+
 def fill_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ride lines with missing station names set to the off-station label."""
     return cleaning.fill_missing_stations(tables.monthly_rides(spark, data_dir))
@@ -384,20 +405,20 @@ def approx_usage_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip quartiles and station-spread 75th percentile within 1% rank error."""
     stats = fleet.bike_usage_stats(_rollup(spark, data_dir))
     return sketches.quantiles(stats, [], [("total_trips", [0.25, 0.5, 0.75], ["trips_p25", "trips_p50", "trips_p75"]),
-                                          ("unique_stations", [0.75], ["stations_p75"])], 0.01)
+                                          ("unique_stations", [0.75], ["stations_p75"])])
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit quartiles per load tier within 1% rank error."""
     return sketches.quantiles(_economics(spark, data_dir), ["category"],
-                              [("profit", [0.25, 0.5, 0.75], ["q1", "median", "q3"])], 0.01, count_name="bikes")
+                              [("profit", [0.25, 0.5, 0.75], ["q1", "median", "q3"])], count_name="bikes")
 
 
 def approx_ride_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile ride length per month within 0.5% rank error."""
     rides = _merged(spark, data_dir).withColumn("year_month", cal.year_month("started_at"))
     return sketches.quantiles(rides, ["year_month"], [("ride_length_seconds", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])],
-                              0.005, count_name="rides")
+                              count_name="rides")
 
 
 # --- end-to-end reports -----------------------------------------------------
@@ -407,6 +428,11 @@ def load_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_legacy_trips(tables.read_legacy_trips(spark, data_dir), _out(spark, "legacy_trips", data_dir))
 
 
+def import_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the legacy trips from their CSV extract ``path``; trips without a start time are quarantined."""
+    return ingest.load_legacy_trips(landing.read_legacy_csv(spark, path), _out(spark, "legacy_trips", path))
+
+
 def seasonality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readable trip export plus demand tables, written; returns the export."""
     return seasonality.seasonality_report(tables.legacy_trips(spark, data_dir), _out(spark, "seasonality", data_dir))

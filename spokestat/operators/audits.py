@@ -55,14 +55,15 @@ def duplicate_ride_audit(raw: DataFrame, key: str = "ride_id", origin: str = "so
 
     Agreement is tested exactly as ``min(row) == max(row)`` over the key's rows:
     two mergeable aggregates, with no hashing and no collection of the rows.
+    Keys are counted first, so only rows of repeated keys are compared.
     """
+    repeated = raw.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     others = [c for c in raw.columns if c not in (key, origin)]
     row = F.struct(*[F.col(c) for c in others])
-    return (raw.groupBy(key)
+    return (raw.join(repeated, key, "left_semi").groupBy(key)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct(origin).alias("files"),
                  F.min(row).alias("lo"), F.max(row).alias("hi"))
-            .where(F.col("copies") >= 2)
             .select(key, "copies", "files", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")))
 
 

@@ -414,3 +414,24 @@ def bike_monthly_utilisation(trips: DataFrame) -> DataFrame:
             .groupBy("bikeid", "year_month")
             .agg(F.count(F.lit(1)).alias("trips"), F.sum("tripduration").alias("ride_seconds"),
                  F.count_distinct("day").alias("days_used")))
+
+
+def station_hourly_net_flow(trips: DataFrame) -> DataFrame:
+    """Per station and hour of day (all 24): departures, arrivals and mean net inflow per active day.
+
+    A trip without a stop time arrives at its start time. Moves are first counted
+    per station, date and hour, so the busiest station is a few thousand rows.
+    """
+    zero, one = F.lit(0), F.lit(1)
+    moves = F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("starttime").alias("at"), one.alias("out"), zero.alias("in")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.coalesce("stoptime", "starttime").alias("at"), zero.alias("out"), one.alias("in")))
+    hours = trips.select(F.inline(moves)).groupBy("station_id", cal.trip_date("at").alias("date"), F.hour("at").alias("hour")).agg(
+        F.sum("out").alias("out"), F.sum("in").alias("in"))
+    counts = [F.coalesce(F.sum(F.when(F.col("hour") == h, F.col(c))), F.lit(0)) for h in range(24) for c in ("out", "in")]
+    rows = F.array(*[F.struct(F.lit(h).alias("hour"), counts[2 * h].alias("departures"), counts[2 * h + 1].alias("arrivals"))
+                     for h in range(24)])
+    stations = hours.groupBy("station_id").agg(F.count_distinct("date").alias("active_days"), rows.alias("rows"))
+    return stations.select("station_id", "active_days", F.inline("rows")).select(
+        "station_id", "hour", "active_days", "departures", "arrivals",
+        ((F.col("arrivals") - F.col("departures")) / F.col("active_days")).alias("mean_net_inflow"))

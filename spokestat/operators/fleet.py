@@ -177,25 +177,66 @@ def bike_idle_gaps(trips: DataFrame, long_idle_days: int = LONG_IDLE_DAYS) -> Da
     """Per bike: trips, the longest time between consecutive trip starts (days)
     and how many such gaps exceed ``long_idle_days``.
 
-    A per-bike window would put each bike's trips in one task. Instead the
-    starts are range-sorted on (bike, start) and tagged with their partition,
-    so a busy bike is cut into chunks in several partitions. Gaps inside a
-    chunk come from a window over (bike, partition); the gap across each chunk
-    boundary comes from a small table of first and last start per chunk.
+    Trips are cut by bike and calendar month: gaps within a month come from a
+    window over it, gaps between months from each month's first and last start.
+    So a busy bike's trips are spread over many tasks.
     """
-    data = trips.where(F.col("bikeid").isNotNull()).select("bikeid", "starttime")
-    tagged = materialize(data.orderBy("bikeid", "starttime").select(
-        "bikeid", "starttime", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_id")),
-        "bike_starts")
-    inside = Window.partitionBy("bikeid", "_pid").orderBy("_id")
-    interior = tagged.select("bikeid", F.lit(1).alias("n"),
-                             micros_between(F.lag("starttime").over(inside), F.col("starttime")).alias("gap"))
-    chunks = tagged.groupBy("bikeid", "_pid").agg(F.min("starttime").alias("first"), F.max("starttime").alias("last"))
-    across = Window.partitionBy("bikeid").orderBy("_pid")
-    boundary = chunks.select("bikeid", F.lit(0).alias("n"),
-                             micros_between(F.lag("last").over(across), F.col("first")).alias("gap"))
+    data = trips.where(F.col("bikeid").isNotNull()).select("bikeid", "starttime", month_number("starttime").alias("month"))
+    inside = Window.partitionBy("bikeid", "month").orderBy("starttime")
     long_gap = F.lit(long_idle_days * 86_400 * 1_000_000)
-    return (interior.unionByName(boundary).groupBy("bikeid")
-            .agg(F.sum("n").cast("long").alias("trips"),
-                 (F.max("gap") / F.lit(86_400_000_000.0)).alias("longest_gap_days"),
-                 F.count_if(F.col("gap") > long_gap).alias("long_gaps")))
+    months = (data.withColumn("gap", micros_between(F.lag("starttime").over(inside), F.col("starttime")))
+              .groupBy("bikeid", "month")
+              .agg(F.count(F.lit(1)).alias("n"), F.max("gap").alias("longest"), F.count_if(F.col("gap") > long_gap).alias("long"),
+                   F.min("starttime").alias("first"), F.max("starttime").alias("last")))
+    across = Window.partitionBy("bikeid").orderBy("month")
+    return (months.withColumn("gap", micros_between(F.lag("last").over(across), F.col("first")))
+            .groupBy("bikeid")
+            .agg(F.sum("n").alias("trips"),
+                 (F.greatest(F.max("longest"), F.max("gap")) / F.lit(86_400_000_000.0)).alias("longest_gap_days"),
+                 (F.sum("long") + F.count_if(F.col("gap") > long_gap)).alias("long_gaps")))
+
+
+def month_number(ts: str) -> Column:
+    """Calendar months since year 0, to cut a bike's history into pieces."""
+    return F.year(ts) * 12 + F.month(ts)
+
+
+def bike_relocations(trips: DataFrame) -> DataFrame:
+    """Per station: how often a bike stayed there until its next trip, was taken
+    away before it, or was brought in for it.
+
+    Rows with equal ``trip_id`` are one trip. As in :func:`bike_idle_gaps`, a bike's
+    trips are cut by month, and months are joined at their first and last trip.
+    """
+    once = trips.where(F.col("bikeid").isNotNull()).select(
+        "trip_id", "bikeid", "starttime", "from_station_id", "to_station_id").dropDuplicates(["trip_id"])
+    data = once.withColumn("month", month_number("starttime"))
+    order = F.struct("starttime", "trip_id")
+    inside = Window.partitionBy("bikeid", "month").orderBy("starttime", "trip_id")
+    within = data.select(F.lag("to_station_id").over(inside).alias("left_at"), F.col("from_station_id").alias("found_at"))
+    months = data.groupBy("bikeid", "month").agg(F.min_by("from_station_id", order).alias("found_at"),
+                                                 F.max_by("to_station_id", order).alias("last_to"))
+    across = Window.partitionBy("bikeid").orderBy("month")
+    between = months.select(F.lag("last_to").over(across).alias("left_at"), "found_at")
+    moves = within.unionByName(between).where(F.col("left_at").isNotNull()).groupBy("left_at", "found_at").agg(
+        F.count(F.lit(1)).alias("n"))
+    zero, stayed = F.lit(0).cast("long"), F.col("left_at") == F.col("found_at")
+    events = F.array(
+        F.struct(F.col("left_at").alias("station_id"), F.when(stayed, F.col("n")).otherwise(zero).alias("stayed"),
+                 F.when(stayed, zero).otherwise(F.col("n")).alias("removed"), zero.alias("delivered")),
+        F.struct(F.col("found_at").alias("station_id"), zero.alias("stayed"), zero.alias("removed"),
+                 F.when(stayed, zero).otherwise(F.col("n")).alias("delivered")))
+    return moves.select(F.inline(events)).groupBy("station_id").agg(
+        *[F.sum(c).alias(c) for c in ("stayed", "removed", "delivered")])
+
+
+#: Seconds of a tariff's duration step.
+TARIFF_STEP = 1800
+
+
+def fare_tier_histogram(trips: DataFrame) -> DataFrame:
+    """Trips and fare revenue per fee era, rider type and 30-minute duration block (upper end included)."""
+    era = F.when(F.year("starttime").between(*EARLY_FEE_YEARS), F.lit("2013-2015")).otherwise(F.lit("2016-2019"))
+    block = F.greatest(F.ceil(F.col("tripduration") / TARIFF_STEP), F.lit(1)).cast("long")
+    return priced_trips(trips).groupBy(era.alias("era"), "usertype", block.alias("block")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("trip_revenue").alias("trip_revenue"))

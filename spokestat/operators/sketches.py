@@ -1,60 +1,54 @@
 """Approximate statistics for very large fleets and ride volumes.
 
-Quantiles use Spark's mergeable Greenwald-Khanna summary
-(``percentile_approx``): each map task keeps a bounded summary per group and
-only summaries are shuffled. A summary answers with a stored value, not an
-interpolation between two rows, so on a small group it cannot meet a rank
-tolerance finer than one row. Groups smaller than a threshold derived from
-the tolerance are therefore answered exactly (they are small by
-construction), and larger groups by the summary, whose rank error is set to a tenth
-of the tolerance. Distinct counts use the DataSketches HLL sketch.
+Quantiles use mergeable KLL sketches: each map task keeps a bounded sketch per
+group and only sketches are shuffled, so one scan serves groups of every size.
+Distinct counts use the DataSketches HLL sketch.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Size parameter of the quantile sketches (rank error about 0.03%), and the ranks at which they are read.
+SKETCH_SIZE, RANKS = 8000, 4000
+
+
 def quantiles(df: DataFrame, groups: list[str], specs: list[tuple[str, list[float], list[str]]],
-              rank_error: float, count_name: str | None = None) -> DataFrame:
-    """Quantiles per group within ``rank_error`` (a fraction of the rank).
+              count_name: str | None = None) -> DataFrame:
+    """Quantiles per group, with a rank error well below 0.5%.
 
-    ``specs`` lists ``(value column, levels, output names)``. Each result ``v``
-    for level ``p`` lies between the exact interpolated quantiles at
-    ``p - rank_error`` and ``p + rank_error``. With no ``groups`` the whole
-    input is one group.
+    ``specs`` lists ``(value column, levels, output names)``. A sketch is read at
+    evenly spaced ranks; the two stored values next to a level's place among the
+    group's rows are interpolated, which is exact while a group is small.
+    NULLs don't count; a group without values has NULL quantiles. With no
+    ``groups`` the whole input is one group.
     """
-    # A group this large has at least ten rows on either side of the target
-    # inside the tolerance window; below it, answer exactly.
-    exact_below = math.ceil(10 / rank_error) + 1
-    # Summary accuracy: rank error 1/accuracy, a tenth of the tolerance (so
-    # at the smallest summarised group it is about one row of a ten-row window).
-    accuracy = math.ceil(10 / rank_error)
-    keys = groups or ["_all"]
-    if not groups:
-        df = df.withColumn("_all", F.lit(0))
-    # Pass 1: one row per group with its size; adaptive execution broadcasts
-    # it when small. Pass 2: one aggregation in which the exact percentile is
-    # fed only by rows of small groups (so its buffer stays bounded) and the
-    # summary only by rows of large groups.
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    small = F.col("_n") < exact_below
+    ranks = F.split(F.lit(",".join(str((i + 0.5) / RANKS) for i in range(RANKS))), ",").cast("array<double>")
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (value, levels, _) in enumerate(specs):
+    for i, (value, _, _) in enumerate(specs):
         v = F.col(value).cast("double")
-        exact = F.percentile(F.when(small, v), levels)
-        approx = F.percentile_approx(F.when(~small, v), levels, accuracy)
-        aggs.append(F.coalesce(exact, approx).alias(f"_q{i}"))
-    both = df.join(sizes, keys).groupBy(*keys).agg(*aggs)
+        aggs += [F.kll_sketch_agg_double(v, F.lit(SKETCH_SIZE)).alias(f"_s{i}"), F.count(v).alias(f"_n{i}")]
+    read = df.groupBy(*groups).agg(*aggs)
+    for i in range(len(specs)):
+        values = F.when(F.col(f"_n{i}") > 0, F.kll_sketch_get_quantile_double(f"_s{i}", ranks))
+        read = read.withColumn(f"_v{i}", values)
+
+    def at(i: int, row: Column) -> Column:
+        """The value of a row, counted from 0 in ascending order."""
+        place = F.floor((row + 0.5) / F.col(f"_n{i}") * RANKS).cast("int")
+        return F.get(f"_v{i}", F.least(place, F.lit(RANKS - 1)))
+
     cols = [F.col(g) for g in groups]
     if count_name:
         cols.append(F.col("_rows").alias(count_name))
-    for i, (_, _, names) in enumerate(specs):
-        cols += [F.col(f"_q{i}")[j].cast("double").alias(name) for j, name in enumerate(names)]
-    return both.select(*cols)
+    for i, (_, levels, names) in enumerate(specs):
+        for level, name in zip(levels, names):
+            place = F.lit(float(level)) * (F.col(f"_n{i}") - 1)
+            low, high = at(i, F.floor(place)), at(i, F.ceil(place))
+            cols.append((low + (high - low) * (place - F.floor(place))).alias(name))
+    return read.select(*cols)
 
 
 def approx_distinct_per_group(df: DataFrame, group: str, value: str, count_name: str, distinct_name: str,

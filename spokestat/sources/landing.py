@@ -10,9 +10,10 @@ stacked by column name; a column a file lacks becomes NULL.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,7 +60,8 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def _null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+def null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``df`` with NULL for each text that means a missing value."""
     return df.select(*[
         F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
         if c in set(columns) else F.col(c)
@@ -78,12 +80,24 @@ def read_csv_files(spark: SparkSession, files: list[str]) -> DataFrame:
     frames = []
     for members in groups.values():
         df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", False).csv(members))
-        df = _null_tokens(df, df.columns).withColumn("source_path", F.col("_metadata.file_path"))
+              .option("escape", '"').option("multiLine", True).csv(members))
+        df = null_tokens(df, df.columns).withColumn("source_path", F.col("_metadata.file_path"))
         frames.append(df)
     return union_by_name(frames)
 
 
+def landing_path(path: str) -> Column:
+    """The year folder and name at the end of a ride file's path."""
+    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+
+
+def year_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the year folders under ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f.getPath().getName() for f in found if f.isDirectory() and re.fullmatch(r"\d{4}", f.getPath().getName()))
+
+
 def read_monthly_files(spark: SparkSession, root: str, years: Iterable[str]) -> DataFrame:
     """Every monthly ride file in the given year folders, as monthly ride lines.
 
@@ -94,7 +108,7 @@ def read_monthly_files(spark: SparkSession, root: str, years: Iterable[str]) ->
     if not files:
         raise FileNotFoundError(f"no monthly ride files under {root} for {list(years)}")
     raw = read_csv_files(spark, files)
-    raw = raw.withColumn("source_file", F.regexp_extract("source_path", r"([^/]+/[^/]+)$", 1)).drop("source_path")
+    raw = raw.withColumn("source_file", landing_path("source_path")).drop("source_path")
     for f in schemas.MONTHLY_RIDES.fields:
         if f.name not in raw.columns:
             raw = raw.withColumn(f.name, F.lit(None).cast("string"))
@@ -103,8 +117,9 @@ def read_monthly_files(spark: SparkSession, root: str, years: Iterable[str]) ->
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
     """The legacy extract as a CSV with a header, cast to its twelve typed columns."""
-    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path))
-    raw = _null_tokens(raw, raw.columns)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("escape", '"').option("multiLine", True).csv(path))
+    raw = null_tokens(raw, raw.columns)
     for c in ("starttime", "stoptime"):
         if c in raw.columns:
             raw = raw.withColumn(c, F.regexp_replace(F.col(c), "T", " "))

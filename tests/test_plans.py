@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 
 REPORTS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
                  and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
-                 and not n.startswith("stream_") and n not in {"path_fingerprint", "work_root"})
+                 and not n.startswith(("stream_", "import_")) and n not in {"path_fingerprint", "work_root"})
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 

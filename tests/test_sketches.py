@@ -26,7 +26,7 @@ def test_quantiles_small_and_large_groups(spark, n):
     rng = np.random.default_rng(n)
     data = [(int(g), float(x)) for g, x in zip(rng.integers(0, 2, n), rng.lognormal(6, 1, n))]
     df = spark.createDataFrame(data, "g int, v double")
-    got = sketches.quantiles(df, ["g"], [("v", [0.25, 0.5, 0.99], ["a", "b", "c"])], 0.01, count_name="n").collect()
+    got = sketches.quantiles(df, ["g"], [("v", [0.25, 0.5, 0.99], ["a", "b", "c"])], count_name="n").collect()
     for r in got:
         vals = [x for g, x in data if g == r.g]
         assert r.n == len(vals)
@@ -76,7 +76,7 @@ def test_quantiles_large_groups_tight_tolerance(spark, n, ties):
     values = rng.integers(0, 40, n).astype(float) if ties else rng.pareto(1.5, n) * 100
     df = spark.createDataFrame([(float(v),) for v in values], "v double").repartition(7)
     levels = [0.01, 0.5, 0.9, 0.99]
-    row = sketches.quantiles(df, [], [("v", levels, ["a", "b", "c", "d"])], 0.005).first()
+    row = sketches.quantiles(df, [], [("v", levels, ["a", "b", "c", "d"])]).first()
     for level, v in zip(levels, row):
         check(values, level, v, 0.005)
 

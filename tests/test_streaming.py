@@ -80,9 +80,11 @@ def test_csv_landing_stream(spark, sf001, scratch):
     # ride files land as CSV with a header, one folder per year
     raw = tables.monthly_rides(spark, sf001)
     landing = os.path.join(scratch, "csv_landing")
-    raw.write.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(landing)
+    for year in ("2023", "2024", "2025"):
+        rides = raw.where(F.col("source_file").startswith(year)).drop("source_file")
+        rides.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+            .option("ignoreTrailingWhiteSpace", False).option("nullValue", "NA").csv(os.path.join(landing, year))
     table, ck = os.path.join(scratch, "merged"), os.path.join(scratch, "merged_ck")
-    streams.stream_merged_rides(streams.ride_stream(spark, landing, fmt="csv"), table, ck)
+    streams.stream_merged_rides(streams.ride_stream(spark, os.path.join(landing, "*", "*.csv"), fmt="csv"), table, ck)
     batch = cleaning.clean_rides(raw)
     assert_same_rows(streams.read_merged_table(spark, table).toPandas(), batch.toPandas(), "csv landing")
