@@ -233,8 +233,9 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model.value)
-        for batch in batches:
-            yield _encoded(pieces, batch.column(0), batch.column(1).to_pylist(), map(pieces.encode, batch.column(1).to_pylist()))
+        for batch in _parts(batches):
+            texts = batch.column(1).to_pylist()
+            yield _encoded(pieces, batch.column(0), texts, map(pieces.encode, texts))
 
     short = rows.where(F.char_length("text") <= CHUNK).mapInArrow(encode, f"id {kind}, ids array<int>, restored boolean")
 
@@ -270,7 +271,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model.value)
-        for batch in batches:
+        for batch in _parts(batches):
             packed = (np.array(ids, np.int32).tobytes() for ids in batch.column(2).to_pylist())
             yield _encoded(pieces, batch.column(0), batch.column(1).to_pylist(), packed)
 
@@ -278,6 +279,13 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     return short.unionByName(whole).withColumnRenamed("id", id_col)
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """At most 200 rows at a time, as the ids of a text take several times its memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            yield batch.slice(at, 200)
+
+
 def _encoded(pieces: Pieces, keys: pa.Array, texts: list[str], packed: Iterable[bytes]) -> pa.RecordBatch:
     packed = list(packed)
     ends = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
