@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.llm.suffixes import PrefixHashes, Suffixes
@@ -104,62 +104,75 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     long), ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and
     ``kept`` (the remaining bytes), one row per input row. A null text counts as
     empty, texts under 100 bytes stay whole, and so do rows without an id. Rows
-    that repeat an id count as one document. Other columns are ignored.
+    that share an id are documents of their own, in the order of a hash of their
+    texts; of equal ones the first counts as the earlier. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("mark", F.xxhash64("text"))
+    # Id and mark name a text; only its first copy needs a look, as the others have nothing new.
+    # All steps below read the texts from this one shuffle.
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "mark").orderBy("mark")))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                runs = [anchored_runs(t) for t in part.column(1).to_pylist()]
-                ids = part.column(0).take(pa.array(np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs])))
+                first = zip(*(part.column(i).to_pylist() for i in (0, 2, 3)))
+                runs = [anchored_runs(t if key is not None and copy == 1 else b"") for key, t, copy in first]
+                owner = pa.array(np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs]))
+                ids, marks = (part.column(i).take(owner) for i in (0, 1))
                 anchor, place, start, n = (np.concatenate([r[i] for r in runs]) for i in range(4))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(anchor), pa.array(start << 14 | (place - start) << 7 | n)], ["id", "anchor", "run"])
+                yield pa.RecordBatch.from_arrays([ids, marks, pa.array(anchor), pa.array(start << 14 | (place - start) << 7 | n)], ["id", "mark", "anchor", "run"])
 
     # A run's start, its anchor's place after that and its number of windows travel as one number; the last two are below 128.
-    runs = rows.where(F.col("id").isNotNull()).mapInArrow(find, "id long, anchor long, run long")
+    runs = rows.select("id", "mark", "text", "copy").mapInArrow(find, "id long, mark long, anchor long, run long")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > 1).select("anchor")
-    doubtful = runs.join(repeated, "anchor", "left_semi").groupBy("id").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
-    texts = rows.join(doubtful, "id", "left")
+    doubtful = runs.join(repeated, "anchor", "left_semi").groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    texts = rows.join(doubtful, ["id", "mark"], "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                if not batch.column(2)[i].is_valid:
+                if not batch.column(4)[i].is_valid or batch.column(3)[i].as_py() > 1:
                     continue
-                key, whole, own = batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), batch.column(2)[i].values
+                key, mark, whole, own = *(batch.column(k)[i].as_py() for k in range(3)), batch.column(4)[i].values
                 start, before, n = _unpacked(own)
                 pieces = [whole[a : a + k + WINDOW - 1] for a, k in zip(start, n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([key] * len(pieces), pa.int64()), own.field("anchor"), pa.array(before), pa.array(start), pa.array(pieces, pa.binary())],
-                    ["id", "anchor", "before", "start", "text"],
+                    [
+                        *(pa.array([k] * len(pieces), pa.int64()) for k in (key, mark)),
+                        own.field("anchor"), pa.array(before), pa.array(start), pa.array(pieces, pa.binary()),
+                    ],
+                    ["id", "mark", "anchor", "before", "start", "text"],
                 )
 
     # Without a filter here this join is the same as the one below, and its shuffles are used twice.
-    stretches = texts.select("id", "text", "runs").mapInArrow(cut, "id long, anchor long, before long, start long, text binary")
-    merged = stretches.groupBy("anchor", "before", "text").agg(F.min(F.struct("id", "start")).alias("first"))
+    stretches = texts.select("id", "mark", "text", "copy", "runs").mapInArrow(cut, "id long, mark long, anchor long, before long, start long, text binary")
+    merged = stretches.groupBy("anchor", "before", "text").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = merged.select("anchor", "before", "text", "first.id", "first.start", F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
+    dealt = merged.select("anchor", "before", "text", "first.*", F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
 
     def sort(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values(["id", "start"], ignore_index=True)
+        own = own.sort_values(["id", "mark", "start"], ignore_index=True)
         flags = first_windows(own["anchor"].to_numpy(), own["text"].to_list(), own["before"].to_numpy(), np.arange(len(own)))
         found = [_intervals(f) for f in flags]
         counts = [len(f) for f in found]
         spans = np.concatenate(found)
         start = np.repeat(own["start"].to_numpy(), counts) + spans[:, 0]
-        return pd.DataFrame({"id": np.repeat(own["id"].to_numpy(), counts), "start": start, "n": spans[:, 1] - spans[:, 0]})
+        key, mark = (np.repeat(own[name].to_numpy(), counts) for name in ("id", "mark"))
+        return pd.DataFrame({"id": key, "mark": mark, "start": start, "n": spans[:, 1] - spans[:, 0]})
 
-    firsts = dealt.groupBy("part").applyInPandas(sort, "id long, start long, n long")
-    firsts = firsts.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("firsts"))
+    firsts = dealt.groupBy("part").applyInPandas(sort, "id long, mark long, start long, n long")
+    firsts = firsts.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "n")).alias("firsts"))
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = []
             for i in range(batch.num_rows):
-                whole, own, new = batch.column(1)[i].as_py(), batch.column(2)[i], batch.column(3)[i]
+                whole, copy, own, new = batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), batch.column(3)[i], batch.column(4)[i]
+                if copy > 1 and len(whole) >= WINDOW and batch.column(0)[i].is_valid:
+                    done.append((len(whole), len(whole), 1, b""))
+                    continue
                 if not own.is_valid:
                     done.append((len(whole), 0, 0, whole))
                     continue
@@ -182,5 +195,5 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = [pa.array(x, t) for x, t in zip(zip(*done), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    both = texts.join(firsts, "id", "left").select("id", "text", "runs", "firsts")
+    both = texts.join(firsts, ["id", "mark"], "left").select("id", "text", "copy", "runs", "firsts")
     return both.mapInArrow(strip, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)

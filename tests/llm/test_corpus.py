@@ -99,6 +99,17 @@ def test_repeated_passages_equal_brute_force(docs, texts):
         assert got[i].n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_rows_that_share_an_id_keep_one_copy_of_a_passage(spark):
+    draw = np.random.default_rng(8)
+    one, two, shared = ("".join(draw.choice(list("abcdefgh "), n)) for n in (300, 150, 120))
+    rows = [(4, one), (4, one), (4, one), (5, two + shared), (5, shared), (5, "short"), (5, "short"), (None, one), (None, one), (9, one)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    kept = {i: sorted(bytes(r.kept).decode() for r in got if r.doc_id == i) for i in (4, 5, 9, None)}
+    assert kept[4] == ["", "", one] and kept[9] == [""] and kept[None] == [one, one]
+    assert kept[5] in (sorted(["", two + shared, "short", "short"]), sorted([two, shared, "short", "short"]))
+    assert all(r.n_bytes - r.n_removed == len(r.kept) and r.n_spans == (r.n_removed > 0) for r in got)
+
+
 def test_suffixes_sort_like_their_bytes():
     data = np.random.default_rng(2).integers(0, 2, 400).astype(np.uint8)
     starts, groups = np.arange(400), np.arange(400) % 3
