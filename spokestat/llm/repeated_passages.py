@@ -6,7 +6,8 @@ equal anchors, so only windows whose anchor occurs twice need a look. Windows in
 a row with the same anchor travel as one stretch of text, equal stretches are
 merged on the way, and those that share an anchor are sorted by what follows it
 and by what precedes it. Common extensions to both sides then tell which windows
-are equal, and which of them comes first.
+are equal, and which of them comes first. Stretches around an anchor that occurs
+very often are too many for one task; their windows are grouped one by one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from spokestat.llm.suffixes import PrefixHashes, Suffixes
 WINDOW, ANCHOR = 100, 32
 #: Windows of a text that are looked at together; their number must fit 22 bits.
 SLICE = 1 << 21
+#: Runs with the same anchor that one task sorts at most; with more, their windows are grouped by their bytes.
+MANY = 5000
+#: Marks a packed run whose anchor has more than that.
+OFTEN = 1 << 62
 
 
 def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +96,7 @@ def _intervals(flags: np.ndarray) -> np.ndarray:
 
 def _unpacked(runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of packed runs: start, place of the anchor after it, and number of windows."""
-    run = runs.field("run").to_numpy()
+    run = runs.field("run").to_numpy() & ~OFTEN
     return run >> 14, run >> 7 & 127, run & 127
 
 
@@ -126,8 +131,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # A run's start, its anchor's place after that and its number of windows travel as one number; the last two are below 128.
     runs = rows.select("id", "mark", "text", "copy").mapInArrow(find, "id long, mark long, anchor long, run long")
-    repeated = runs.groupBy("anchor").agg(F.count("*").alias("times")).where(F.col("times") > 1).select("anchor")
-    doubtful = runs.join(repeated, "anchor", "left_semi").groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    repeated = runs.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where(F.col("times") > 1)
+    run = F.when(F.col("times") > MANY, F.col("run").bitwiseOR(F.lit(OFTEN))).otherwise(F.col("run")).alias("run")
+    doubtful = repeated.groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", run)).alias("runs"))
     texts = rows.join(doubtful, ["id", "mark"], "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,15 +148,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [
                         *(pa.array([k] * len(pieces), pa.int64()) for k in (key, mark)),
                         own.field("anchor"), pa.array(before), pa.array(start), pa.array(pieces, pa.binary()),
+                        pa.array(own.field("run").to_numpy() >= OFTEN),
                     ],
-                    ["id", "mark", "anchor", "before", "start", "text"],
+                    ["id", "mark", "anchor", "before", "start", "text", "often"],
                 )
 
     # Without a filter here this join is the same as the one below, and its shuffles are used twice.
-    stretches = texts.select("id", "mark", "text", "copy", "runs").mapInArrow(cut, "id long, mark long, anchor long, before long, start long, text binary")
-    merged = stretches.groupBy("anchor", "before", "text").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
+    stretches = texts.select("id", "mark", "text", "copy", "runs").mapInArrow(cut, "id long, mark long, anchor long, before long, start long, text binary, often boolean")
+    # As a result of the aggregation, ``often`` is tested after the shuffle, so both uses below share it.
+    first = F.min(F.struct("id", "mark", "start", "often")).alias("first")
+    merged = stretches.groupBy("anchor", "before", "text").agg(first)
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = merged.select("anchor", "before", "text", "first.*", F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
+    dealt = merged.where(~F.col("first.often")).select("anchor", "before", "text", "first.*", F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
 
     def sort(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values(["id", "mark", "start"], ignore_index=True)
@@ -163,6 +172,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.DataFrame({"id": key, "mark": mark, "start": start, "n": spans[:, 1] - spans[:, 0]})
 
     firsts = dealt.groupBy("part").applyInPandas(sort, "id long, mark long, start long, n long")
+
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("text") - WINDOW)).alias("at")
+    windows = merged.where("first.often").select("text", "first", at)
+    windows = windows.select(F.substring("text", F.col("at") + 1, F.lit(WINDOW)).alias("window"), "first.id", "first.mark", (F.col("first.start") + F.col("at")).alias("start"))
+    earliest = windows.groupBy("window").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
+    firsts = firsts.unionByName(earliest.select("first.*", F.lit(1).cast("long").alias("n")))
     firsts = firsts.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "n")).alias("firsts"))
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokestat.llm import mixing, subwords, vector_search
+from spokestat.llm import mixing, repeated_passages, subwords, vector_search
 from spokestat.llm.fingerprints import fingerprint_edits
 from spokestat.llm.huffman import Codebook, code_lengths
 from spokestat.llm.mixing import mix_sources, source_targets
@@ -87,7 +87,9 @@ def test_huffman_codes_are_limited_and_reversible(size):
     assert book.decode(*book.encode(ids), size).tolist() == ids.tolist()
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("many", [5000, 2])
+def test_repeated_passages_equal_brute_force(docs, texts, many, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MANY", many)
     got, seen = _by_id(remove_repeats(docs)), set()
     for i in sorted(texts):
         text = texts[i].encode()
@@ -110,6 +112,25 @@ def test_rows_that_share_an_id_keep_one_copy_of_a_passage(spark):
     assert all(r.n_bytes - r.n_removed == len(r.kept) and r.n_spans == (r.n_removed > 0) for r in got)
 
 
+def test_no_task_sorts_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "MANY", 20)
+    sizes, sort = spark.sparkContext.accumulator(0), repeated_passages.first_windows
+
+    def counted(anchors, *rest):
+        sizes.add(int((np.unique(anchors, return_counts=True)[1] > 20).sum()))
+        return sort(anchors, *rest)
+
+    monkeypatch.setattr(repeated_passages, "first_windows", counted)
+    draw = np.random.default_rng(9)
+    notice, *own = ("".join(draw.choice(list("abcdefgh "), 150)) for _ in range(121))
+    rows = [(i, own[2 * i] + notice + own[2 * i + 1]) for i in range(60)]
+    got = _by_id(remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows:
+        left = bytes(got[i].kept).decode()
+        assert left == text if i == 0 else len(left) <= 300 and left[:140] == text[:140] and left[-140:] == text[-140:]
+    assert sizes.value == 0
+
+
 def test_suffixes_sort_like_their_bytes():
     data = np.random.default_rng(2).integers(0, 2, 400).astype(np.uint8)
     starts, groups = np.arange(400), np.arange(400) % 3
