@@ -44,6 +44,10 @@ NEUTRAL = INLINE | frozenset("html body div section center p ul ol li dl dt dd t
 LEAST_SHARE = 0.6
 #: Element and class words are counted in so many cells, a bound on what reaches the driver.
 CELLS = 1 << 16
+#: Names with a prior have cells of their own after those, so no other name changes or inherits their weight.
+OWN_CELLS = {name: CELLS + i for i, name in enumerate(sorted(OTHER | ARTICLE))}
+#: The cell of every word.
+ANY = CELLS + len(OWN_CELLS)
 #: What a tag costs, and a word outside articles at most, in the units of a word's log odds.
 #: The bound lets a region reach across an advert within an article.
 TAG_COST, WORD_COST = 0.25, 1.0
@@ -59,11 +63,15 @@ _WORD = re.compile(r"[^\W_]+")
 _CLOSES_SAME = frozenset("p li tr td th option dt dd".split())
 
 
+def _cell(name: str) -> int:
+    return OWN_CELLS[name] if name in OWN_CELLS else zlib.crc32(name.encode()) % CELLS
+
+
 def _cells(tag: str, rest: str) -> tuple[int, ...]:
     names = set() if tag in NEUTRAL else {tag}
     for found in _NAMES.findall(rest):
         names.update(_WORD.findall(" ".join(found).lower()))
-    return tuple(sorted(zlib.crc32(n.encode()) % CELLS for n in names))
+    return tuple(sorted({_cell(n) for n in names}))
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, tuple[int, ...]]]:
@@ -104,7 +112,7 @@ def _log_odds(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
     seen = np.stack([inside + 10 * min(share, 0.95), outside + 10 * (1 - min(share, 0.95))], axis=1)
     for names, column in ((ARTICLE, 0), (OTHER, 1)):
         for name in names:
-            seen[zlib.crc32(name.encode()) % CELLS, column] += PRIOR
+            seen[OWN_CELLS[name], column] += PRIOR
     return np.maximum(np.log(seen[:, 0] / seen[:, 1]), -WORD_COST)
 
 
@@ -114,15 +122,15 @@ def fit_weights(pages: DataFrame, html_col: str = "html") -> np.ndarray:
     Pages with an ``article`` element are the labelled ones; all of them count.
     Without any, only the prior speaks. The driver receives one row per cell at most.
     """
-    article = zlib.crc32(b"article") % CELLS
+    article = OWN_CELLS["article"]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, ...], int] = {}
-        total = np.zeros((CELLS + 1, 2), np.int64)
+        total = np.zeros((ANY + 1, 2), np.int64)
 
         def add() -> None:
             for around, n in seen.items():
-                total[[*around, CELLS], 0 if article in around else 1] += n
+                total[[*around, ANY], 0 if article in around else 1] += n
             seen.clear()
 
         for batch in batches:
@@ -139,7 +147,7 @@ def fit_weights(pages: DataFrame, html_col: str = "html") -> np.ndarray:
     labelled = pages.where(F.lower(html_col).contains("<article")).select(html_col)
     counted = labelled.mapInArrow(count, "cell long, inside long, outside long")
     sums = counted.groupBy("cell").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).toPandas()
-    seen = np.zeros((2, CELLS + 1))
+    seen = np.zeros((2, ANY + 1))
     seen[:, sums["cell"].to_numpy(int)] = sums[["inside", "outside"]].to_numpy(float).T
     return _log_odds(*seen)
 
@@ -152,7 +160,7 @@ def main_text(page: str, weights: np.ndarray) -> str:
     parts: list[tuple[str, str, float]] = []
     for kind, text, around in _tokens(page):
         if (weight := scores.get(around)) is None:
-            weight = scores[around] = float(weights[[*around, CELLS]].min())
+            weight = scores[around] = float(weights[[*around, ANY]].min())
         parts.append((kind, text, weight))
         run += weight * len(text.split()) if kind == "text" else -TAG_COST
         if run <= 0:

@@ -216,6 +216,13 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_rare_class_words_do_not_count_as_other_names(spark):
+    # Made-up pages; these numbers have the same short hash as "promo" and "footer".
+    rows = [(n, f"<body class='postid-{n}'><article><p>A quiet harbour with a lantern.</p></article>") for n in (2628, 2967, 1)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
+    assert {r.text for r in got} == {"A quiet harbour with a lantern."}
+
+
 @pytest.mark.parametrize("shard", [100_000, 20])
 def test_mixed_sources_come_near_their_targets(spark, shard, monkeypatch):
     monkeypatch.setattr(mixing, "SHARD_ROWS", shard)
