@@ -40,8 +40,9 @@ ARTICLE = frozenset("article main".split())
 PRIOR = 1000
 #: Elements that only lay out or mark text; just their class and id words tell anything.
 NEUTRAL = INLINE | frozenset("html body div section center p ul ol li dl dt dd table tbody thead tfoot tr td th pre blockquote".split())
-#: Share of words in articles that is assumed for names never seen, at least.
-LEAST_SHARE = 0.6
+#: Share of words in articles that is assumed, at least: for names never seen, and for all words where pages
+#: hold more of other things. A word that nothing speaks against then outweighs the tags around a short heading.
+LEAST_SHARE = 0.8
 #: Element and class words are counted in so many cells, a bound on what reaches the driver.
 CELLS = 1 << 16
 #: Names with a prior have cells of their own after those, so no other name changes or inherits their weight.
@@ -105,8 +106,11 @@ def _tokens(page: str) -> Iterator[tuple[str, str, tuple[int, ...]]]:
 def _log_odds(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
     """By cell, the log odds that a word belongs to an article; for the last cell, those of any word.
 
-    Cells seen little lean towards the odds of any word.
+    Cells seen little lean towards the odds of any word. Where less than ``LEAST_SHARE`` of all words are in
+    articles, those count more, so an element around a whole page never speaks against its article.
     """
+    if inside[-1]:
+        inside = inside * max(1.0, LEAST_SHARE / (1 - LEAST_SHARE) * outside[-1] / inside[-1])
     words = inside[-1] + outside[-1]
     share = max(LEAST_SHARE, inside[-1] / words) if words else LEAST_SHARE
     seen = np.stack([inside + 10 * min(share, 0.95), outside + 10 * (1 - min(share, 0.95))], axis=1)

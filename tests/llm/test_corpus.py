@@ -216,6 +216,16 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+@pytest.mark.parametrize("others", [22, 400])
+def test_main_text_is_found_among_more_words_of_other_things(spark, others):
+    page = (
+        "<body class='home'><div class='wrapper'><nav>{0}</nav><article><h1>Harbour</h1><p>Quiet stone by the river, a lantern"
+        " and a meadow in the evening.</p><p>End</p></article><div class='links'>{0}</div><footer>{0}</footer></div>"
+    ).format("menu " * (others // 3))
+    got = extract_main_text(spark.createDataFrame([(i, page) for i in range(300)], "page_id long, html string")).collect()
+    assert {r.text for r in got} == {"Harbour\nQuiet stone by the river, a lantern and a meadow in the evening.\nEnd"}
+
+
 def test_rare_class_words_do_not_count_as_other_names(spark):
     # Made-up pages; these numbers have the same short hash as "promo" and "footer".
     rows = [(n, f"<body class='postid-{n}'><article><p>A quiet harbour with a lantern.</p></article>") for n in (2628, 2967, 1)]
