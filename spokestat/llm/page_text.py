@@ -47,6 +47,13 @@ LEAST_SHARE = 0.8
 CELLS = 1 << 16
 #: Names with a prior have cells of their own after those, so no other name changes or inherits their weight.
 OWN_CELLS = {name: CELLS + i for i, name in enumerate(sorted(OTHER | ARTICLE))}
+ARTICLE_CELL = OWN_CELLS["article"]
+#: Elements that are no part of the article they lie in. Other names, like header or widget, can also hold its title or text.
+FOREIGN = frozenset(
+    OWN_CELLS[name]
+    for name in "nav ad ads advert adverts advertisement advertising sponsor sponsored promo promotion form signup subscribe newsletter"
+    " comment comments disqus replies respond related recommended sharing cookie cookies consent gdpr".split()
+)
 #: The cell of every word.
 ANY = CELLS + len(OWN_CELLS)
 #: What a tag costs, and a word outside articles at most, in the units of a word's log odds.
@@ -72,7 +79,18 @@ def _cells(tag: str, rest: str) -> tuple[int, ...]:
     names = set() if tag in NEUTRAL else {tag}
     for found in _NAMES.findall(rest):
         names.update(_WORD.findall(" ".join(found).lower()))
-    return tuple(sorted({_cell(n) for n in names}))
+    # The article's cell comes last, so that cells after it are those of elements within.
+    return tuple(sorted({_cell(n) for n in names}, key=lambda c: (c == ARTICLE_CELL, c)))
+
+
+def _within(around: tuple[int, ...]) -> tuple[int, ...]:
+    """Cells of the elements within the outermost article, or of all without one."""
+    return around[around.index(ARTICLE_CELL) + 1 :] if ARTICLE_CELL in around else around
+
+
+def _foreign(around: tuple[int, ...]) -> bool:
+    """Whether words there lie in an article, but in an advert, a form, comments or the like within it."""
+    return ARTICLE_CELL in around and not FOREIGN.isdisjoint(_within(around))
 
 
 def _tokens(page: str) -> Iterator[tuple[str, str, tuple[int, ...]]]:
@@ -93,7 +111,8 @@ def _tokens(page: str) -> Iterator[tuple[str, str, tuple[int, ...]]]:
             if tag not in VOID and not found["rest"].endswith("/"):
                 stack.append((tag, around))
                 new = _cells(tag, found["rest"])
-                around = around + tuple(c for c in new if c not in around)
+                known = _within(around) if new else ()
+                around = around + tuple(c for c in new if c not in known)
         else:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
@@ -123,10 +142,10 @@ def _log_odds(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
 def fit_weights(pages: DataFrame, html_col: str = "html") -> np.ndarray:
     """Log odds, by cell, that a word within such an element belongs to an article.
 
-    Pages with an ``article`` element are the labelled ones; all of them count.
+    Pages with an ``article`` element are the labelled ones; all of them count. Adverts, forms, comments and the
+    like within an article count as outside, however many pages have them.
     Without any, only the prior speaks. The driver receives one row per cell at most.
     """
-    article = OWN_CELLS["article"]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, ...], int] = {}
@@ -134,7 +153,7 @@ def fit_weights(pages: DataFrame, html_col: str = "html") -> np.ndarray:
 
         def add() -> None:
             for around, n in seen.items():
-                total[[*around, ANY], 0 if article in around else 1] += n
+                total[[*around, ANY], 0 if ARTICLE_CELL in around and not _foreign(around) else 1] += n
             seen.clear()
 
         for batch in batches:
@@ -164,7 +183,8 @@ def main_text(page: str, weights: np.ndarray) -> str:
     parts: list[tuple[str, str, float]] = []
     for kind, text, around in _tokens(page):
         if (weight := scores.get(around)) is None:
-            weight = scores[around] = float(weights[[*around, ANY]].min())
+            # What lies in an article without being part of it is left out, but never ends the region.
+            weight = scores[around] = 0.0 if _foreign(around) else float(weights[[*around, ANY]].min())
         parts.append((kind, text, weight))
         run += weight * len(text.split()) if kind == "text" else -TAG_COST
         if run <= 0:

@@ -226,6 +226,15 @@ def test_main_text_is_found_among_more_words_of_other_things(spark, others):
     assert {r.text for r in got} == {"Harbour\nQuiet stone by the river, a lantern and a meadow in the evening.\nEnd"}
 
 
+def test_adverts_within_articles_are_left_out_of_many_pages_too(spark):
+    page = (
+        "<body class='comments'><article class='post'><header><h1>Harbour</h1></header><p>Quiet stone by the river.</p><div class='ad'>"
+        + "buy " * 12 + "</div><p>A lantern in the evening.</p><div class='comments'>" + "nice " * 12 + "</div></article>"
+    )
+    got = extract_main_text(spark.createDataFrame([(i, page) for i in range(600)], "page_id long, html string")).collect()
+    assert {r.text for r in got} == {"Harbour\nQuiet stone by the river.\nA lantern in the evening."}
+
+
 def test_rare_class_words_do_not_count_as_other_names(spark):
     # Made-up pages; these numbers have the same short hash as "promo" and "footer".
     rows = [(n, f"<body class='postid-{n}'><article><p>A quiet harbour with a lantern.</p></article>") for n in (2628, 2967, 1)]
