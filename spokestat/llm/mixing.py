@@ -99,13 +99,15 @@ def mix_sources(
     most: float = 2.0,
     id_col: str = "doc_id",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often each document appears in a mix in which sources have target sizes.
 
     ``size`` is a column with whole sizes, 0 at least (null: 0). Returns the id,
     ``size``, ``source_size``, ``target`` (see :func:`source_targets`),
     ``copies`` and ``taken`` (copies times size), one row per input row. Null
-    sources form a source of their own. Documents of size 0 are never taken.
+    sources form a source of their own. ``row_col``, a long, is returned too if given.
+    Documents of size 0 are never taken.
     The result depends only on the rows, not on how they are spread over files.
 
     Shards of documents settle in parallel; the few undecided ones, at most one
@@ -113,7 +115,8 @@ def mix_sources(
     one number per source.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    row = [F.col(row_col).alias("row")] if row_col else []
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"), *row)
     stats = rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()  # one row per source
     sizes = {r["source"]: r["size"] for r in stats}
     targets = source_targets(sizes, weights, share, most)
@@ -129,6 +132,7 @@ def mix_sources(
         "id", "source_no", "size", "source_size", "target", "base", key.alias("doc_key"),
         F.when(F.col("size") > 0, F.col("part")).otherwise(0).alias("chance"),
         F.pmod(F.xxhash64(key, "size"), F.lit(shards)).cast("int").alias("shard"),
+        *(["row"] if row_col else []),
     )
     schema = undecided.schema
     done = []
@@ -148,5 +152,6 @@ def mix_sources(
         every = every.unionByName(more)
     copies = F.when(F.col("size") > 0, F.col("base") + (F.col("chance") / ONE).cast("long")).otherwise(0)
     return every.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+        *([F.col("row").alias(row_col)] if row_col else []),
     )

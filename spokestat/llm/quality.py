@@ -7,7 +7,7 @@ nearest ones vote with their labels, weighted by similarity.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import eq
 
@@ -91,14 +91,15 @@ class Voters:
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = MOST_LABELLED, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most: int = MOST_LABELLED, id_col: str = "doc_id", text_col: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Quality of every document: ``score`` (0 to 1, higher: label 1 likelier) and ``predicted`` (1 from ``threshold`` on).
 
     ``labels`` has ``id_col`` and ``label`` (0 or 1; others and nulls are left
     out). ``most`` bounds how many labelled documents are used, taken in the
     order of a hash of their ids; every document is scored whole. Returns the id
-    and the two columns, one row per input row. Null and empty texts, and all
+    and the two columns, then the columns ``keep`` as they are, one row per input row. Null and empty texts, and all
     texts when nothing is labelled, get the labels' mean (0.5 without any).
     """
     spark = docs.sparkSession
@@ -123,7 +124,10 @@ def score_quality(
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
                 scores = voters.value.score(features(part.column(1).to_pylist()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores.astype(np.float64))], ["id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores.astype(np.float64)), part.column(2)], ["id", "score", "others"])
 
-    scored = rows.mapInArrow(score, f"id {kind}, score double")
-    return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    others = F.struct(F.lit(0).alias("none"), *keep).alias("others")
+    given = docs.select(F.col(id_col).alias("id"), text.alias("text"), others)
+    scored = given.mapInArrow(score, f"id {kind}, score double, others {given.schema['others'].dataType.simpleString()}")
+    kept = (F.col("others")[name].alias(name) for name in keep)
+    return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), *kept)

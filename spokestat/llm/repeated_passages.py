@@ -12,7 +12,7 @@ very often are too many for one task; their windows are grouped one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -100,7 +100,7 @@ def _unpacked(runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return run >> 14, run >> 7 & 127, run & 127
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Every document without the passages that occurred before.
 
     Each byte goes that lies in a 100-byte string which also starts earlier: in a
@@ -110,13 +110,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept`` (the remaining bytes), one row per input row. A null text counts as
     empty, texts under 100 bytes stay whole, and so do rows without an id. Rows
     that share an id are documents of their own, in the order of a hash of their
-    texts; of equal ones the first counts as the earlier. Other columns are ignored.
+    texts; of equal ones the first counts as the earlier. The columns ``keep`` are returned
+    as they are, other ones are ignored.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("mark", F.xxhash64("text"))
+    others = F.struct(F.lit(0).alias("none"), *keep).alias("others")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), others).withColumn("mark", F.xxhash64("text"))
     # Id and mark name a text; only its first copy needs a look, as the others have nothing new.
     # All steps below read the texts from this one shuffle.
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "mark").orderBy("mark")))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "mark").orderBy("others")))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +210,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept = np.frombuffer(whole, np.uint8)[~gone].tobytes()
                 done.append((len(whole), int(gone.sum()), len(_intervals(gone)), kept))
             columns = [pa.array(x, t) for x, t in zip(zip(*done), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(5)], ["id", "n_bytes", "n_removed", "n_spans", "kept", "others"])
 
-    both = texts.join(firsts, ["id", "mark"], "left").select("id", "text", "copy", "runs", "firsts")
-    return both.mapInArrow(strip, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+    both = texts.join(firsts, ["id", "mark"], "left").select("id", "text", "copy", "runs", "firsts", "others")
+    result = both.mapInArrow(strip, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, others {rows.schema['others'].dataType.simpleString()}")
+    return result.select(F.col("id").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept", *(F.col("others")[name].alias(name) for name in keep))

@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from spokestat.llm import mixing, repeated_passages, subwords, vector_search
 from spokestat.llm.fingerprints import fingerprint_edits
 from spokestat.llm.huffman import Codebook, code_lengths
@@ -262,6 +263,26 @@ def test_mixed_sources_come_near_their_targets(spark, shard, monkeypatch):
     assert got == _by_id(mix_sources(docs.repartition(7), "words"))
 
 
+def test_pipeline_stages_keep_rows_whose_id_is_null_or_repeats(spark, scratch):
+    draw = np.random.default_rng(4)
+    texts = [" ".join("".join(draw.choice(list("abcdefgh"), 5)) for _ in range(60)) for _ in range(12)]
+    ids = [None, None, 5, 5, 5, 6, 7, 7, 8, 9, 10, 11]
+    rows = [(i, t, f"l{n}", f"s{n % 2}", len(t)) for n, (i, t) in enumerate(zip(ids, texts))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(9, 1), (10, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in ("quality", "near duplicates", "repeated passages"):
+        assert Counter(map(tuple, stages[name](spark, docs, scratch).collect())) == Counter(rows)
+    copies = Counter(map(tuple, stages["source mix"](spark, docs, scratch).collect()))
+    assert copies.keys() <= set(rows) and max(copies.values()) <= 2 and 16 <= copies.total() <= 20
+    assert stages["subword ids"](spark, docs, scratch).count() == len(rows)
+
+    # Another text of id 5 repeats the one of id 3; that takes nothing from its namesakes.
+    more = docs.unionByName(docs.where("lang = 'l2'").withColumn("doc_id", F.lit(3).cast("long")))
+    left = stages["near duplicates"](spark, more, scratch).collect()
+    assert Counter(r.text for r in left) == Counter(texts) and 3 in {r.doc_id for r in left}
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, words int")
     write_token_files(docs, _file("word_bpe_49k.json"), f"{scratch}/none", end_id=1)
