@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokestat.functions import calendar as cal
-from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches
-from spokestat.plans import economics_v2, ingest, seasonality, unit_economics
+from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches, stations
+from spokestat.plans import economics_v2, history, ingest, seasonality, unit_economics
 from spokestat.session import path_fingerprint, work_root
 from spokestat.sources import landing, tables
 from spokestat.streaming import rides as streams
@@ -205,6 +206,17 @@ def bike_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _economics(spark, data_dir)
 
 
+def yearly_bike_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit and loss of each bike in each year, under the tier it earned the year before."""
+    trips = tables.fleet_trips(spark, data_dir).withColumn("year", F.year("starttime"))
+    return economics.yearly_bike_economics(fleet.materialized_rollup(trips, by=["year"]))
+
+
+def bike_service_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each tier's bikes still in service after so many active days."""
+    return economics.bike_service_life(_rollup(spark, data_dir))
+
+
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tier profit, margin, ROI and load."""
     return insights.category_summary(_economics(spark, data_dir))
@@ -312,6 +324,11 @@ def _out(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/spokestat/{job}/{path_fingerprint(data_dir)}/{uuid.uuid4().hex}"
 
 
+def _place(spark: SparkSession, job: str, source: str) -> str:
+    """The one place of a table that each run over the same source replaces."""
+    return f"{work_root(spark)}/spokestat/tables/{job}/{path_fingerprint(source)}"
+
+
 def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, year-tag and write the merged ride table; return it as written."""
     return ingest.merge_monthly_rides(tables.monthly_rides(spark, data_dir), _out(spark, "merged_rides", data_dir))
@@ -373,6 +390,21 @@ def year_over_year_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return modern.year_over_year_demand(_merged(spark, data_dir))
 
 
+def peak_vehicles_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most vehicles of each type on the road at once, per day."""
+    return modern.peak_vehicles_in_use(_merged(spark, data_dir))
+
+
+def locate_undocked_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest station to each ride that began away from one."""
+    return stations.locate_undocked_rides(_merged(spark, data_dir))
+
+
+def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures expected at each station in each month of the coming year."""
+    return stations.station_demand_forecast(_merged(spark, data_dir))
+
+
 def ride_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped and kept by the cleaning, per monthly file."""
     return audits.ride_cleaning_audit(tables.monthly_rides(spark, data_dir))
@@ -423,6 +455,12 @@ def approx_ride_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- end-to-end reports -----------------------------------------------------
 
+def unified_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of both eras in one written table without repeats."""
+    return history.unified_trip_history(tables.legacy_trips(spark, data_dir), _merged(spark, data_dir),
+                                        _place(spark, "trip_history", data_dir))
+
+
 def load_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated legacy trips with a start time, as written; others quarantined."""
     return ingest.load_legacy_trips(tables.read_legacy_trips(spark, data_dir), _out(spark, "legacy_trips", data_dir))

@@ -8,14 +8,15 @@ every ratio is guarded so a zero divisor gives 0 instead of an error.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.functions import labels
-from spokestat.functions.calendar import whole_days_between
-from spokestat.functions.numeric import ratio_or_zero, round2
+from spokestat.functions.calendar import MICROS_PER_DAY, micros_between, whole_days_between
+from spokestat.functions.numeric import ratio_or_zero
 from spokestat.operators import fleet
 
 # Mean purchase price of one bike: midpoint of the cheapest and dearest model.
@@ -138,12 +139,14 @@ def bike_costs(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFr
                           + c("storage_cost") + c("marketing_cost"))
 
 
-def economics_from_classes(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFrame:
+def economics_from_classes(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERMS, keep: Sequence[str] = ()) -> DataFrame:
     """Profit and loss of each bike from its rollup row and its class.
 
-    ``bikes`` carries the rollup columns plus ``category`` and ``flavor``.
+    ``bikes`` carries the rollup columns plus ``category`` and ``flavor``; the columns
+    ``keep`` come first in the result.
     """
     revenue = bikes.select(
+        *keep,
         F.col("bikeid").alias("bike_id"), "category", "flavor",
         F.col("n").alias("total_trips"), active_days().alias("active_days"),
         (F.col("fare_cents") / F.lit(100.0)).alias("trip_revenue"),
@@ -156,16 +159,42 @@ def economics_from_classes(bikes: DataFrame, terms: CategoryTerms = DEFAULT_TERM
         "roi_percent": ratio_or_zero(c("profit"), c("bike_price")) * F.lit(100.0),
         "trips_per_day": ratio_or_zero(c("total_trips").cast("double"), c("active_days")),
         "revenue_per_trip": ratio_or_zero(c("total_revenue"), c("total_trips")),
-    }).select(*ECONOMICS_COLUMNS)
+    }).select(*keep, *ECONOMICS_COLUMNS)
 
 
 def bike_economics(rollup: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFrame:
     """The per-bike economics table: classify every bike, then price its year."""
-    th = fleet.threshold_struct(fleet.bike_usage_stats(rollup))
-    classified = rollup.select(
-        "*",
-        fleet.category_of(F.col("n"), th).alias("category"),
-        fleet.flavor_of(round2(F.col("mean_duration")), F.col("unique_stations"),
-                        round2(F.col("subscriber_trips") / F.col("n")), th).alias("flavor"),
-    )
-    return economics_from_classes(classified, terms)
+    return economics_from_classes(fleet.with_class(rollup), terms)
+
+
+def yearly_bike_economics(rollup: DataFrame, terms: CategoryTerms = DEFAULT_TERMS) -> DataFrame:
+    """Profit and loss of each bike in each year, under the tier it earned the year before.
+
+    ``rollup`` has a row per ``year`` and bike. A bike without trips in the year before
+    has no known tier and gets the default terms.
+    """
+    bikes = fleet.attach_bike_class(rollup, fleet.classes_of_next_year(rollup), by=["year"])
+    return economics_from_classes(bikes, terms, keep=["year"])
+
+
+#: A bike that has not started a trip for so long before the fleet's latest start is out of service.
+RETIRED_AFTER_DAYS = 90
+
+
+def bike_service_life(rollup: DataFrame, retired_after_days: int = RETIRED_AFTER_DAYS) -> DataFrame:
+    """Share of each load tier's bikes that stay in service for so many active days (Kaplan-Meier).
+
+    Bikes still in service have lived at least their active days, so they count among
+    those at risk up to then, but not as retired. The windows run over one row per
+    tier and number of days, which no fleet size increases beyond the days recorded.
+    """
+    latest = rollup.agg(F.max("last_start")).scalar()
+    retired = micros_between(F.col("last_start"), latest) > F.lit(retired_after_days * MICROS_PER_DAY)
+    lives = (fleet.with_class(rollup).select("category", active_days().alias("active_days"), retired.alias("is_retired"))
+             .groupBy("category", "active_days")
+             .agg(F.count(F.lit(1)).alias("bikes"), F.count_if("is_retired").alias("retired")))
+    tier = Window.partitionBy("category")
+    at_risk = F.sum("bikes").over(tier.orderBy(F.desc("active_days")))
+    survival = F.product(1 - F.col("retired") / F.col("at_risk")).over(tier.orderBy("active_days"))
+    return lives.withColumn("at_risk", at_risk).select(
+        "category", "active_days", "at_risk", "retired", (F.col("bikes") - F.col("retired")).alias("in_service"), survival.alias("survival"))

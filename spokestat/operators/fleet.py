@@ -14,6 +14,8 @@ inlines as a constant, so classification needs no join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,8 +45,8 @@ def _era_flags(st: Column, usertype: Column) -> tuple[Column, Column]:
     return sub & year.between(*EARLY_FEE_YEARS), sub & year.between(*LATE_FEE_YEARS)
 
 
-def bike_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:
-    """One row per bike with every per-bike input of the fleet reports.
+def bike_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS, by: Sequence[str] = ()) -> DataFrame:
+    """One row per bike (and value of the columns ``by``) with every per-bike input of the fleet reports.
 
     Distinct fee years (three possible) and distinct fee months (48 possible)
     are gathered as bit masks with ``bit_or``, an ordinary mergeable
@@ -57,7 +59,7 @@ def bike_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS
     early_bit = F.when(early, F.call_function("shiftleft", one, year - EARLY_FEE_YEARS[0]))
     late_bit = F.when(late, F.call_function("shiftleft", one, (year - LATE_FEE_YEARS[0]) * 12 + month - 1))
     cents = fares.revenue_cents(fares.trip_revenue("starttime", "usertype", "tripduration", book))
-    return trips.groupBy("bikeid").agg(
+    return trips.groupBy(*by, "bikeid").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("tripduration").alias("mean_duration"),
         F.sum("tripduration").alias("sum_duration"),
@@ -73,7 +75,7 @@ def bike_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS
     )
 
 
-def materialized_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:
+def materialized_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS, by: Sequence[str] = ()) -> DataFrame:
     """The bike rollup, written once as a table in the shared checkpoint folder.
 
     Every fleet report reads the rollup at least twice (the thresholds, then
@@ -81,7 +83,7 @@ def materialized_rollup(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT
     trips are scanned and aggregated exactly once, and a lost executor
     re-reads the table instead of re-aggregating the trips.
     """
-    return materialize(bike_rollup(trips, book), "bike_rollup")
+    return materialize(bike_rollup(trips, book, by), "bike_rollup")
 
 
 def usage_columns() -> list[Column]:
@@ -102,16 +104,17 @@ def bike_usage_stats(rollup: DataFrame) -> DataFrame:
     return rollup.select(*usage_columns())
 
 
-def usage_thresholds(stats: DataFrame) -> DataFrame:
+def usage_thresholds(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quartiles of trips per bike and the 75th
-    percentile of distinct origin stations.
+    percentile of distinct origin stations, over all bikes or per value of ``by``.
 
     ``percentile`` keeps a count per distinct value, and both measures take
     few distinct values however large the fleet, so the single final task
     stays small.
     """
     q = F.percentile(F.col("total_trips").cast("double"), [0.25, 0.5, 0.75])
-    return stats.agg(q.alias("q"), F.percentile(F.col("unique_stations").cast("double"), 0.75).alias("s75")).select(
+    return stats.groupBy(*by).agg(q.alias("q"), F.percentile(F.col("unique_stations").cast("double"), 0.75).alias("s75")).select(
+        *by,
         F.col("q")[0].alias("trips_p25"), F.col("q")[1].alias("trips_p50"), F.col("q")[2].alias("trips_p75"),
         F.col("s75").alias("stations_p75"),
     )
@@ -159,11 +162,37 @@ def segment_counts(classes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bikes")))
 
 
-def attach_bike_class(bikes: DataFrame, classes: DataFrame, key: str = "bikeid") -> DataFrame:
-    """Left lookup of each bike's tier and flavor; a bike without a class is
-    labelled unknown for both."""
-    c = classes.select(F.col("bikeid").alias(key), "category", "flavor")
-    return bikes.join(c, key, "left").withColumns({
+def with_class(rollup: DataFrame) -> DataFrame:
+    """The bike rollup with each bike's load tier and usage flavor."""
+    th = threshold_struct(bike_usage_stats(rollup))
+    return rollup.select(
+        "*",
+        category_of(F.col("n"), th).alias("category"),
+        flavor_of(round2(F.col("mean_duration")), F.col("unique_stations"),
+                  round2(F.col("subscriber_trips") / F.col("n")), th).alias("flavor"),
+    )
+
+
+def classes_of_next_year(rollup: DataFrame) -> DataFrame:
+    """The tier and flavor that each bike takes from one ``year`` into the next.
+
+    ``rollup`` has a row per year and bike. Thresholds span the bikes of one year; they
+    are one row per year, joined to that year's bikes.
+    """
+    stats = rollup.select("year", *usage_columns())
+    thresholds = usage_thresholds(stats, by=["year"])
+    th = F.struct(*[c for c in thresholds.columns if c != "year"])
+    return stats.join(F.broadcast(thresholds), "year").select(
+        (F.col("year") + 1).alias("year"), "bikeid",
+        category_of(F.col("total_trips"), th).alias("category"),
+        flavor_of(F.col("avg_duration"), F.col("unique_stations"), F.col("subscriber_ratio"), th).alias("flavor"))
+
+
+def attach_bike_class(bikes: DataFrame, classes: DataFrame, key: str = "bikeid", by: Sequence[str] = ()) -> DataFrame:
+    """Left lookup of each bike's tier and flavor, also by the columns ``by``; a bike
+    without a class is labelled unknown for both."""
+    c = classes.select(*by, F.col("bikeid").alias(key), "category", "flavor")
+    return bikes.join(c, [*by, key], "left").withColumns({
         "category": F.coalesce(F.col("category"), F.lit(labels.UNKNOWN_CLASS)),
         "flavor": F.coalesce(F.col("flavor"), F.lit(labels.UNKNOWN_CLASS)),
     })

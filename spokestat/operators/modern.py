@@ -115,3 +115,30 @@ def electric_share_by_station(rides: DataFrame) -> DataFrame:
     electric = F.count_if(F.col("rideable_type").isin(*ELECTRIC_TYPES))
     return (rides.where(F.col("start_station_id").isNotNull()).groupBy("start_station_id")
             .agg(n.alias("rides"), electric.alias("electric_rides"), percent(electric, n).alias("electric_pct")))
+
+
+def peak_vehicles_in_use(rides: DataFrame) -> DataFrame:
+    """Per date and vehicle type: the most rides under way at one instant, and the first such instant.
+
+    A ride is under way from its start to just before its end; equal rides count once.
+    Starts and ends are summed in time order within each hour. The rides open when an
+    hour begins come from the totals of the hours before it, so a busy day is spread
+    over many tasks.
+    """
+    once = (rides.select("ride_id", "rideable_type", "started_at", "ended_at")
+            .where(F.col("started_at") < F.col("ended_at")).dropDuplicates())
+    first, last = F.to_date("started_at"), F.to_date("ended_at")
+    # A midnight that a ride crosses is an instant of its own, so that the new date sees the ride.
+    midnights = F.when(last > first, F.sequence(F.date_add(first, 1), last)).otherwise(F.array().cast("array<date>"))
+    changes = F.concat(
+        F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias("change")), F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias("change"))),
+        F.transform(midnights, lambda d: F.struct(d.cast("timestamp_ntz").alias("at"), F.lit(0).alias("change"))))
+    moves = once.select("rideable_type", F.inline(changes)).withColumn("hour", cal.hour_start("at"))
+    within = Window.partitionBy("rideable_type", "hour").orderBy("at")  # equal instants are summed together
+    hours = (moves.withColumn("open", F.sum("change").over(within))
+             .groupBy("rideable_type", "hour")
+             .agg(F.max("open").alias("most"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("at"), F.sum("change").alias("change")))
+    before = Window.partitionBy("rideable_type").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = hours.withColumn("most", F.col("most") + F.coalesce(F.sum("change").over(before), F.lit(0)))
+    return (peaks.where(F.col("most") > 0).groupBy(F.to_date("hour").alias("ride_date"), "rideable_type")
+            .agg(F.max("most").alias("peak_rides"), F.min_by("at", F.struct(-F.col("most"), "at")).alias("peak_at")))
