@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokestat.functions import calendar as cal
 from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches, stations
-from spokestat.plans import economics_v2, history, ingest, seasonality, unit_economics
+from spokestat.plans import economics_v2, history, ingest, seasonality, sync, unit_economics
 from spokestat.session import path_fingerprint, work_root
 from spokestat.sources import landing, tables
 from spokestat.streaming import rides as streams
@@ -331,13 +331,18 @@ def _place(spark: SparkSession, job: str, source: str) -> str:
 
 def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, year-tag and write the merged ride table; return it as written."""
-    return ingest.merge_monthly_rides(tables.monthly_rides(spark, data_dir), _out(spark, "merged_rides", data_dir))
+    return ingest.merge_monthly_rides(tables.monthly_rides(spark, data_dir), _place(spark, "merged_rides", data_dir))
 
 
 def import_ride_folders(spark: SparkSession, root: str) -> DataFrame:
     """Build the merged ride table from the monthly CSV files in ``root``'s year folders."""
     raw = landing.read_monthly_files(spark, root, landing.year_folders(spark, root))
-    return ingest.merge_monthly_rides(raw, _out(spark, "merged_rides", root))
+    return ingest.merge_monthly_rides(raw, _place(spark, "merged_rides", root))
+
+
+def sync_ride_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the merged ride table up to date with the CSV files in ``root``'s year folders, and return it."""
+    return sync.sync_ride_folders(spark, root, _place(spark, "synced_rides", root))
 
 
 def fill_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:

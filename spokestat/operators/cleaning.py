@@ -7,6 +7,8 @@ the number of input files and never moves rows between executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,13 +90,14 @@ def tag_source_year(rides: DataFrame, source_col: str = "source_file") -> DataFr
     return rides.withColumn("year", folder_year(F.col(source_col)))
 
 
-def clean_rides(rides: DataFrame, fill_stations: bool = False) -> DataFrame:
+def clean_rides(rides: DataFrame, fill_stations: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Clean monthly ride lines into merged rides.
 
     Drop rides without both times, parse the times, measure the ride, keep
     plausible lengths (180 s to one day, inclusive) and tag the folder year.
     Repeated lines stay, and station names stay as stored unless
-    ``fill_stations`` asks for the off-station label.
+    ``fill_stations`` asks for the off-station label. Columns named in ``keep``
+    pass through.
     """
     out = drop_incomplete_rides(rides)
     out = parse_ride_times(out)
@@ -103,7 +106,7 @@ def clean_rides(rides: DataFrame, fill_stations: bool = False) -> DataFrame:
     out = tag_source_year(out)
     if fill_stations:
         out = fill_missing_stations(out)
-    return out.select(*MERGED_COLUMNS)
+    return out.select(*MERGED_COLUMNS, *keep)
 
 
 def subscriber_trips_by_era(trips: DataFrame) -> DataFrame:

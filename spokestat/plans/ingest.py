@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from spokestat.operators import cleaning
-from spokestat.sources import schemas, sinks
+from spokestat.sources import schemas, sinks, versions
 
 # Columns and types of the merged ride table as written.
 MERGED_RIDES = StructType(
@@ -53,22 +53,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_monthly_rides(raw: DataFrame, out_dir: str) -> DataFrame:
+def merge_monthly_rides(raw: DataFrame, place: str) -> DataFrame:
     """Clean every ride line, tag its folder year and write one merged table.
 
-    The table is CSV with a header, one folder per ``year`` value; a rerun
-    replaces it. Cleaning is narrow (no shuffle) and the writer partitions by
-    year within each task, so the job streams through the files once. Returns the
-    cleaned rides themselves, not the CSV read back.
+    The table is CSV with a header, one folder per ``year`` value. It stays at ``place``,
+    where a rerun replaces it at once (see :mod:`spokestat.sources.versions`).
+    Cleaning is narrow (no shuffle) and the writer partitions by year within each
+    task, so the job streams through the files once. Returns the cleaned rides
+    themselves, not the CSV read back.
     """
     merged = cleaning.clean_rides(raw)
-    sinks.write_csv(merged, out_dir, partition_by=["year"])
+    versions.replace_version(raw.sparkSession, place, lambda path: sinks.write_csv(
+        merged, path, partition_by=["year"], time_format=cleaning.RIDE_TIME_FORMAT))
     return merged.select(*cleaning.MERGED_COLUMNS)
 
 
-def read_merged_rides(spark: SparkSession, path: str) -> DataFrame:
-    """The merged ride table written by :func:`merge_monthly_rides`."""
-    return (spark.read.schema(MERGED_RIDES).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
-            .select(*cleaning.MERGED_COLUMNS))
+#: Stands for an empty text while a table is read, because CSV readers take both empty and missing fields as missing.
+_EMPTY = "\0empty"
+
+
+def read_merged_rides(spark: SparkSession, place: str) -> DataFrame:
+    """The merged ride table that :func:`merge_monthly_rides` wrote last, with every text as it was."""
+    path = versions.current_version(spark, place)
+    if path is None:
+        return spark.createDataFrame([], MERGED_RIDES)
+    rides = (spark.read.schema(MERGED_RIDES).option("header", True).option("multiLine", True).option("escape", '"')
+             .option("lineSep", "\n").option("emptyValue", _EMPTY).option("timestampNTZFormat", cleaning.RIDE_TIME_FORMAT).csv(path))
+    texts = [f.name for f in MERGED_RIDES.fields if f.dataType == StringType()]
+    return rides.withColumns({c: F.when(F.col(c) != _EMPTY, F.col(c)).when(F.col(c) == _EMPTY, "") for c in texts}).select(*cleaning.MERGED_COLUMNS)

@@ -1,24 +1,25 @@
 """Readers of raw CSV files as they land: monthly ride files and the legacy extract.
 
 Monthly files sit in one folder per year (``<root>/2024/202401-tripdata.csv``).
-Their headers drift over the years: columns get reordered or added. A single
-multi-file CSV scan would align columns by position, so files are grouped by
-their header line (read directly from the file system, without a Spark job
-per file), each group is read in one distributed scan, and the groups are
-stacked by column name; a column a file lacks becomes NULL.
+Their headers drift over the years: columns get reordered or added, and row ends
+differ. All files are read in one distributed scan whose tasks take each file's
+header from the file itself and put its columns in order, so nothing about a file
+has to be known beforehand. The same holds for files that a stream takes.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spokestat.sources import schemas
-from spokestat.sources.typed import conform
+from spokestat.sources.typed import SchemaError, conform
 
 # Field texts read as missing: the default missing-value strings of pandas'
 # CSV reader, which the original ingestion of these files relied on.
@@ -26,40 +27,6 @@ MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> list[str]:
-    """Files directly inside ``folder`` (any Hadoop file system), sorted by name."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().toString() for st in fs.listStatus(path) if st.isFile()]
-    return sorted(n for n in names if n.endswith(suffix))
-
-
-def _header(spark: SparkSession, path: str) -> str:
-    """The first line of a file, read through the Hadoop file system (no Spark
-    job): files are grouped by their exact header text."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    stream = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
-def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; duplicates kept; absent columns become NULL."""
-    out = None
-    for df in frames:
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    if out is None:
-        raise ValueError("no input frames")
-    return out
-
-
 def null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """``df`` with NULL for each text that means a missing value."""
     return df.select(*[
@@ -69,58 +36,116 @@ def null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     ])
 
 
-def read_csv_files(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Read CSV files with headers as text columns, aligned by column name.
+#: Columns that a file may have at most.
+MOST_COLUMNS = 40
+_RAW = StructType([StructField(f"field_{i}", StringType()) for i in range(MOST_COLUMNS + 1)])
+
+
+def _without_row_end(fields: list[pa.Array]) -> list[pa.Array]:
+    """The fields without the carriage return that row ends of two characters leave on each row's last one."""
+    out, last = [], pa.scalar(True)
+    for field in reversed(fields):
+        if field.null_count < len(field):
+            cut = pc.and_(last, pc.fill_null(pc.ends_with(field, "\r"), False))
+            last = pc.and_(last, pc.is_null(field))
+            field = pc.if_else(cut, pc.utf8_slice_codeunits(field, 0, -1), field)
+        out.append(field)
+    return out[::-1]
+
+
+def _columns_by_name(columns: Sequence[str], required: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's work on raw rows: take the header of each file and give its columns by name.
 
-    Adds ``source_path``, the full path of the file each row came from.
+    The rows of a file follow one another within one task, with the header first.
     """
-    groups: dict[str, list[str]] = {}
-    for f in files:
-        groups.setdefault(_header(spark, f), []).append(f)
-    frames = []
-    for members in groups.values():
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("escape", '"').option("multiLine", True).csv(members))
-        df = null_tokens(df, df.columns).withColumn("source_path", F.col("_metadata.file_path"))
-        frames.append(df)
-    return union_by_name(frames)
+
+    def header(fields: list[pa.Array], path: str) -> tuple[dict[str, int], bool]:
+        names = [f[0].as_py() for f in fields]
+        if names[-1] is not None:
+            raise SchemaError(f"over {MOST_COLUMNS} columns: {path}")
+        while names and names[-1] is None:
+            names.pop()
+        long_ends = bool(names) and names[-1].endswith("\r")
+        places: dict[str, int] = {}
+        for i, name in enumerate(names):
+            places.setdefault((name or "").removesuffix("\r").removeprefix("\ufeff"), i)
+        if required and (missing := [c for c in columns if c not in places]):
+            raise SchemaError(f"missing required columns: {', '.join(missing)} in {path}")
+        return places, long_ends
+
+    def by_name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, places, long_ends = None, {}, False
+        for batch in batches:
+            runs, start = pc.run_end_encode(batch.column(batch.num_columns - 1)), 0
+            for end, own in zip(runs.run_ends.to_pylist(), runs.values.to_pylist()):
+                fields = [c.slice(start, end - start) for c in batch.columns[:-1]]
+                if own != path:
+                    path, (places, long_ends) = own, header(fields, own)
+                    fields = [f.slice(1) for f in fields]
+                start = end
+                if long_ends:  # a blank line is then a lone carriage return
+                    filled = pc.fill_null(pc.not_equal(fields[0], "\r"), True)
+                    fields = _without_row_end([f.filter(filled) for f in fields])
+                rows = len(fields[0])
+                found = [fields[places[c]] if c in places else pa.nulls(rows, pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays([*found, pa.array([path] * rows, pa.string())], [*columns, "source_path"])
+
+    return by_name
+
+
+def read_csv_by_name(reader, paths: str | list[str], columns: Sequence[str], required: bool = False) -> DataFrame:
+    """Text ``columns`` of CSV files with headers, and each row's ``source_path``.
+
+    ``reader`` is ``spark.read`` or ``spark.readStream``. The columns of each file are
+    found by its own header, whatever their order; one that a file lacks is NULL, or
+    stops the job if ``required``. Texts that mean a missing value become NULL, blank
+    lines are left out, and all other text keeps its quotes, blanks and line breaks. One
+    exception: where rows end in a carriage return and a line feed, a quoted last field
+    loses a carriage return of its own at its end.
+    """
+    # With a line feed as row end, carriage returns within texts stay as they are.
+    raw = (reader.schema(_RAW).option("lineSep", "\n").option("escape", '"').option("multiLine", True).csv(paths)
+           .select("*", F.col("_metadata.file_path").alias("source_path")))
+    out = StructType([StructField(c, StringType()) for c in [*columns, "source_path"]])
+    return null_tokens(raw.mapInArrow(_columns_by_name(list(columns), required), out), columns)
 
 
 def landing_path(path: str) -> Column:
-    """The year folder and name at the end of a ride file's path."""
-    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+    """The year folder (``2024`` or ``year=2024``) and name at the end of a ride file's path, as ``2024/<name>``."""
+    return F.regexp_extract(path, r"([^/=]+/[^/]+)$", 1)
 
 
 def year_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the year folders under ``root``."""
+    """Names of the year folders under ``root``, as they land or as the merged table has them (``year=2024``)."""
     path = spark._jvm.org.apache.hadoop.fs.Path(root)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
-    return sorted(f.getPath().getName() for f in found if f.isDirectory() and re.fullmatch(r"\d{4}", f.getPath().getName()))
+    return sorted(f.getPath().getName() for f in found if f.isDirectory() and re.fullmatch(r"(year=)?\d{4}", f.getPath().getName()))
 
 
-def read_monthly_files(spark: SparkSession, root: str, years: Iterable[str]) -> DataFrame:
+def read_monthly_files(spark: SparkSession, root: str, years: Iterable[str], extra: Sequence[str] = ()) -> DataFrame:
     """Every monthly ride file in the given year folders, as monthly ride lines.
 
     ``source_file`` is the landing path relative to ``root``: ``YYYY/<file>``.
-    Columns beyond the known ones pass through as text.
+    Further columns of the files are read as text if ``extra`` names them.
+    """
+    folders = [f"{root.rstrip('/')}/{y}" for y in years]
+    if not folders:
+        raise FileNotFoundError(f"no year folders with monthly ride files under {root}")
+    return ride_lines(spark.read.option("pathGlobFilter", "*.csv"), folders, extra)
+
+
+def ride_lines(reader, paths: str | list[str], extra: Sequence[str] = (), keep_path: bool = False) -> DataFrame:
+    """Monthly ride lines from CSV files, read at once (``spark.read``) or as they land (``spark.readStream``).
+
+    ``keep_path`` adds each line's full ``source_path``.
     """
-    files = [f for y in years for f in list_files(spark, f"{root.rstrip('/')}/{y}")]
-    if not files:
-        raise FileNotFoundError(f"no monthly ride files under {root} for {list(years)}")
-    raw = read_csv_files(spark, files)
-    raw = raw.withColumn("source_file", landing_path("source_path")).drop("source_path")
-    for f in schemas.MONTHLY_RIDES.fields:
-        if f.name not in raw.columns:
-            raw = raw.withColumn(f.name, F.lit(None).cast("string"))
-    return conform(raw, StructType(schemas.MONTHLY_RIDES.fields + [schemas.SOURCE_FILE]), keep_extra=True)
+    fields = schemas.MONTHLY_RIDES.fields
+    raw = read_csv_by_name(reader, paths, [*[f.name for f in fields], *extra])
+    raw = raw.withColumn("source_file", landing_path("source_path")).drop(*[] if keep_path else ["source_path"])
+    return conform(raw, StructType(fields + [schemas.SOURCE_FILE]), keep_extra=True)
 
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
     """The legacy extract as a CSV with a header, cast to its twelve typed columns."""
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("escape", '"').option("multiLine", True).csv(path))
-    raw = null_tokens(raw, raw.columns)
-    for c in ("starttime", "stoptime"):
-        if c in raw.columns:
-            raw = raw.withColumn(c, F.regexp_replace(F.col(c), "T", " "))
-    return conform(raw, schemas.LEGACY_TRIPS)
+    raw = read_csv_by_name(spark.read, path, schemas.LEGACY_TRIPS.fieldNames(), required=True)
+    return conform(raw.withColumns({c: F.regexp_replace(c, "T", " ") for c in ("starttime", "stoptime")}), schemas.LEGACY_TRIPS)

@@ -8,17 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
+              time_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]") -> str:
     """Write ``df`` as UTF-8 CSV part files with a header; by default a rerun
     replaces the table at ``path`` (``mode="errorifexists"`` refuses instead).
 
     Values are written as they are: leading and trailing blanks of text are
-    kept (Spark trims them by default). Timestamps keep their microseconds
-    and carry no zone.
+    kept (Spark trims them by default), and quotes are doubled, as other CSV
+    readers expect. Timestamps carry no zone; by default they
+    keep their microseconds.
     """
     w = (df.write.mode(mode).option("header", True).option("encoding", "UTF-8")
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]"))
+         .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", time_format))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

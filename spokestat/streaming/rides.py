@@ -25,13 +25,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokestat.functions import calendar as cal
 from spokestat.operators import cleaning
 from spokestat.plans.ingest import MERGED_RIDES
 from spokestat.sources import landing, schemas
-from spokestat.sources.typed import conform
 
 RAW_RIDES = StructType(schemas.MONTHLY_RIDES.fields + [schemas.SOURCE_FILE])
 
@@ -45,22 +44,13 @@ def ride_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Ride lines from a landing location (a folder or a glob of files).
 
-    CSV landings have a header and one folder per year, from which a ride's year
-    is taken. Texts that mean a missing value become NULL. A file whose columns
-    stand in another order stops the stream instead of being misread; import such
-    files with :func:`spokestat.jobs.import_ride_folders`.
+    CSV landings have one folder per year, from which a ride's year is taken. Each
+    file's columns are found by its own header, in any order.
     """
-    csv = fmt == "csv"
-    reader = spark.readStream.schema(RAW_RIDES).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not csv:
-        return reader.format(fmt).load(source)
-    texts = StructType([StructField(f.name, StringType()) for f in schemas.MONTHLY_RIDES.fields])
-    raw = (reader.schema(texts).option("header", True).option("enforceSchema", False).option("escape", '"')
-           .option("multiLine", True).csv(source))
-    raw = landing.null_tokens(raw, raw.columns).withColumn("source_file", landing.landing_path("_metadata.file_path"))
-    return conform(raw, RAW_RIDES)
+    return landing.ride_lines(reader, source) if fmt == "csv" else reader.schema(RAW_RIDES).format(fmt).load(source)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -3,8 +3,12 @@
 import csv
 import os
 
+import pytest
+from pyspark.sql.types import StructType
+
 from spokestat import jobs
-from spokestat.sources import schemas
+from spokestat.plans import ingest, sync
+from spokestat.sources import landing, schemas, versions
 
 # A ride made up for the test.
 RIDE = {"ride_id": "A1", "rideable_type": "classic_bike", "started_at": "2023-01-05 08:00:00", "ended_at": "2023-01-05 08:10:00",
@@ -37,3 +41,72 @@ def test_legacy_csv(spark, scratch):
     _write(path, [trip, trip | {"trip_id": "13", "starttime": "NULL"}], columns[::-1])
     (row,) = jobs.import_legacy_csv(spark, path).collect()
     assert (row.trip_id, row.starttime.microsecond, row.from_station_name, row.usertype) == (12, 250_000, "é \\ ,", None)
+
+
+def test_row_ends_and_quotes_survive_import_and_merge(spark, scratch):
+    names = ['say "x", y', " line\r\nbreak\n", "plain", "\\"]
+    rows = [RIDE | {"ride_id": f"R{i}", "start_station_name": n, "end_station_name": n} for i, n in enumerate(names)]
+    for year, ends in (("2023", "\r\n"), ("2024", "\n")):
+        path = os.path.join(scratch, "in", year, f"{year}01-tripdata.csv")
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", newline="", encoding="utf-8-sig") as out:
+            columns = [c for c in RIDE if c != "end_station_name"] + ["end_station_name"]
+            writer = csv.DictWriter(out, columns, lineterminator=ends)
+            writer.writeheader()
+            writer.writerows(rows)
+            out.write(ends)
+    first = jobs.import_ride_folders(spark, os.path.join(scratch, "in"))
+    assert sorted((r.start_station_name, r.end_station_name, r.year) for r in first.collect()) == sorted((n, n, y) for n in names for y in ("2023", "2024"))
+    place = os.path.join(scratch, "merged")
+    lines = landing.read_monthly_files(spark, os.path.join(scratch, "in"), ["2023", "2024"])
+    for _ in range(2):  # the second run replaces the table
+        ingest.merge_monthly_rides(lines, place)
+        assert sorted(ingest.read_merged_rides(spark, place).collect()) == sorted(first.collect())
+    again = jobs.import_ride_folders(spark, versions.current_version(spark, place))
+    assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_empty_names_survive_the_merged_table(spark, scratch):
+    ride = RIDE | {"start_station_name": "", "end_station_name": None, "start_lat": 41.5, "start_lng": -87.5, "end_lat": None, "end_lng": None}
+    raw = spark.createDataFrame([ride | {"source_file": "2023/a.csv"}], tables_schema())
+    ingest.merge_monthly_rides(raw, scratch + "/merged")
+    (row,) = ingest.read_merged_rides(spark, scratch + "/merged").collect()
+    assert (row.start_station_name, row.end_station_name) == ("", None)
+
+
+def tables_schema():
+    return StructType([*schemas.MONTHLY_RIDES.fields, schemas.SOURCE_FILE])
+
+
+def test_readers_keep_the_version_they_started_with(spark, scratch):
+    numbers = spark.range(3)
+    versions.replace_version(spark, scratch, numbers.write.parquet)
+    old = spark.read.parquet(versions.current_version(spark, scratch))
+    with pytest.raises(RuntimeError):
+        versions.replace_version(spark, scratch, _fail)
+    assert spark.read.parquet(versions.current_version(spark, scratch)).count() == 3
+    versions.replace_version(spark, scratch, numbers.where("id = 1").write.parquet)
+    assert (old.count(), spark.read.parquet(versions.current_version(spark, scratch)).count()) == (3, 1)
+
+
+def _fail(path):
+    raise RuntimeError("stopped")
+
+
+def test_synced_table_follows_its_files(spark, scratch):
+    root, place = os.path.join(scratch, "in"), os.path.join(scratch, "table")
+
+    def ids():
+        return sorted((r.ride_id, r.year) for r in sync.sync_ride_folders(spark, root, place).collect())
+
+    january, february = (os.path.join(root, "2024", f"20240{m}-tripdata.csv") for m in (1, 2))
+    _write(january, [RIDE, RIDE | {"ride_id": "A2"}], list(RIDE))
+    assert ids() == ids() == [("A1", "2024"), ("A2", "2024")]
+    assert len(os.listdir(os.path.join(place, "versions"))) == 1  # nothing changed, so nothing was written
+    before = sync.read_synced_rides(spark, place)
+    _write(january, [RIDE | {"ride_id": "A3"}], list(RIDE)[::-1])
+    _write(february, [RIDE, RIDE], list(RIDE))
+    assert ids() == [("A1", "2024"), ("A1", "2024"), ("A3", "2024")]
+    assert before.count() == 2
+    os.remove(february)
+    assert ids() == [("A3", "2024")]

@@ -28,7 +28,7 @@ def test_monthly_files_align_by_name(spark, scratch):
            "member_casual,ride_id,started_at,ended_at,rideable_type,start_lat,start_lng,end_lat,end_lng,"
            "start_station_name,end_station_name,note\n"
            "casual,B2,2024-01-05 10:00:00.250,2024-01-05 10:30:00,electric_bike,41.8,-87.7,NA,NA,NA,\" Dock, Two\",x\n")
-    raw = landing.read_monthly_files(spark, scratch, ["2023", "2024"])
+    raw = landing.read_monthly_files(spark, scratch, ["2023", "2024"], extra=["note"])
     rows = {(r.ride_id, r.source_file): r for r in raw.collect()}
     assert raw.count() == 3  # the repeated line is kept
     b = rows[("B2", "2024/202401-tripdata.csv")]
