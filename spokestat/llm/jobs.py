@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestat.llm.fingerprints import fingerprint_edits
+from spokestat.llm.line_cleaning import clean_lines
 from spokestat.llm.mixing import mix_sources
 from spokestat.llm.near_duplicates import group_near_duplicates
 from spokestat.llm.page_text import extract_main_text
@@ -98,3 +99,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes or more that occurred before."""
     left = remove_repeats(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for every document, and whether it is fit to keep once lines that are no text are gone."""
+    return clean_lines(table(spark, data_dir, "documents")).drop("clean_text")
