@@ -20,6 +20,7 @@ from spokestat.llm.near_duplicates import group_near_duplicates
 from spokestat.llm.page_text import extract_main_text
 from spokestat.llm.quality import score_quality
 from spokestat.llm.repeated_passages import remove_repeats
+from spokestat.llm.runs import find_runs
 from spokestat.llm.subwords import encode_pieces
 from spokestat.llm.token_counts import count_tokens
 from spokestat.llm.token_files import read_token_files, write_token_files
@@ -104,3 +105,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts for every document, and whether it is fit to keep once lines that are no text are gone."""
     return clean_lines(table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """For every document its number of periodic runs, the one with the most periods, and check sums of all runs and of the text without repeats."""
+    runs = F.col("runs")
+    lines = F.transform(runs, lambda run: F.concat(run["start"].cast("string"), F.lit(","), run["length"].cast("string"), F.lit(","), run["period"].cast("string"), F.lit("\n")))
+    # Compared by products, so that equal numbers of periods stay equal; the earlier run stays then.
+    most = F.aggregate(runs, F.get(runs, F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    found = find_runs(docs).withColumn("most", most)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
