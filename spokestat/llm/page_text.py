@@ -12,6 +12,7 @@ import html
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 #: Element, class or id words that name other things than the article, and words that name the article.
-#: They count as if seen on PRIOR words of labelled pages, which settles what those pages don't show.
+#: They count as if seen on PRIOR of every SEEN words of labelled pages, which settles what those pages don't show.
 OTHER = frozenset(
     "nav menu menubar navbar navigation breadcrumb breadcrumbs header masthead banner footer aside sidebar sidenav widget"
     " notice notices alert cookie cookies consent gdpr popup modal overlay ad ads advert adverts advertisement advertising"
@@ -37,7 +38,7 @@ OTHER = frozenset(
     " discussion replies reply respond related recommended share sharing social copyright legal pagination head".split()
 )
 ARTICLE = frozenset("article main".split())
-PRIOR = 1000
+PRIOR, SEEN = 1000, 100_000
 #: Elements that only lay out or mark text; just their class and id words tell anything.
 NEUTRAL = INLINE | frozenset("html body div section center p ul ol li dl dt dd table tbody thead tfoot tr td th pre blockquote".split())
 #: Share of words in articles that is assumed, at least: for names never seen, and for all words where pages
@@ -48,21 +49,22 @@ CELLS = 1 << 16
 #: Names with a prior have cells of their own after those, so no other name changes or inherits their weight.
 OWN_CELLS = {name: CELLS + i for i, name in enumerate(sorted(OTHER | ARTICLE))}
 ARTICLE_CELL = OWN_CELLS["article"]
-#: Elements that are no part of the article they lie in. Other names, like header or widget, can also hold its title or text.
-FOREIGN = frozenset(
-    OWN_CELLS[name]
-    for name in "nav ad ads advert adverts advertisement advertising sponsor sponsored promo promotion form signup subscribe newsletter"
-    " comment comments disqus replies respond related recommended sharing cookie cookies consent gdpr".split()
-)
+#: These name an article's own headline if they lie within it, and say nothing there.
+HEADLINE = frozenset(OWN_CELLS[name] for name in ("header", "head"))
+#: All others are no part of the article that they lie in.
+FOREIGN = frozenset(OWN_CELLS[name] for name in OTHER) - HEADLINE
+#: Names count for the elements within up to this number, which no sensible page reaches.
+MOST_AROUND = 300
 #: The cell of every word.
 ANY = CELLS + len(OWN_CELLS)
 #: What a tag costs, and a word outside articles at most, in the units of a word's log odds.
 #: The bound lets a region reach across an advert within an article.
 TAG_COST, WORD_COST = 0.25, 1.0
 
+# A tag ends before the next "<" outside quotes at the latest, so broken ones are read once.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW) + r")\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+)>|<[!?/][^<>]*>|(?P<text>[^<]+|<)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -97,6 +99,7 @@ def _tokens(page: str) -> Iterator[tuple[str, str, tuple[int, ...]]]:
     """Texts and tags of a page in order: what it is ("text", "block", "inline"),
     the text, and the cells of all elements around it."""
     stack: list[tuple[str, tuple[int, ...]]] = []
+    open_tags: Counter[str] = Counter()
     around: tuple[int, ...] = ()
     for found in _TOKEN.finditer(page):
         if (text := found["text"]) is not None:
@@ -108,26 +111,29 @@ def _tokens(page: str) -> Iterator[tuple[str, str, tuple[int, ...]]]:
         if not found["end"]:
             if tag in _CLOSES_SAME and stack and stack[-1][0] == tag:
                 around = stack.pop()[1]
+                open_tags[tag] -= 1
             if tag not in VOID and not found["rest"].endswith("/"):
                 stack.append((tag, around))
-                new = _cells(tag, found["rest"])
-                known = _within(around) if new else ()
-                around = around + tuple(c for c in new if c not in known)
-        else:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    around = stack[depth][1]
-                    del stack[depth:]
-                    break
+                open_tags[tag] += 1
+                if len(around) < MOST_AROUND and (new := _cells(tag, found["rest"])):
+                    known = {*_within(around), *(HEADLINE if ARTICLE_CELL in around else ())}
+                    around = around + tuple(c for c in new if c not in known)
+        elif open_tags[tag]:  # all that it closes is taken off the stack once
+            closed = ""
+            while closed != tag:
+                closed, around = stack.pop()
+                open_tags[closed] -= 1
         yield "inline" if tag in INLINE else "block", " " if tag == "br" else "", around
 
 
 def _log_odds(inside: np.ndarray, outside: np.ndarray) -> np.ndarray:
     """By cell, the log odds that a word belongs to an article; for the last cell, those of any word.
 
-    Cells seen little lean towards the odds of any word. Where less than ``LEAST_SHARE`` of all words are in
+    Counts are taken as shares, so the size of a table doesn't matter. Cells seen little lean towards the odds of any word. Where less than ``LEAST_SHARE`` of all words are in
     articles, those count more, so an element around a whole page never speaks against its article.
     """
+    if total := inside[-1] + outside[-1]:
+        inside, outside = inside * (SEEN / total), outside * (SEEN / total)
     if inside[-1]:
         inside = inside * max(1.0, LEAST_SHARE / (1 - LEAST_SHARE) * outside[-1] / inside[-1])
     words = inside[-1] + outside[-1]
