@@ -109,7 +109,8 @@ def top_inner_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
     on ``id``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``;
     ties go to the smaller id, a query never finds its own id, and with fewer
     candidates there are fewer rows. Vectors of another length than the query's
-    don't take part for it. No queries, no rows.
+    don't take part for it. Rows that repeat an id count once, with the least of their
+    vectors (of each length). No queries, no rows.
 
     Each block of queries is broadcast, so blocks, not their number, bound the
     memory; a task holds one shard.
@@ -135,18 +136,27 @@ def top_inner_products(vectors: DataFrame, is_query, k: int) -> DataFrame:
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 
 
+def _one_each(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows in order of id; of several with one id, that with the least vector."""
+    again = rows["id"].duplicated(keep=False)
+    if again.any():
+        least = rows[again].assign(order=rows["vector"][again].map(tuple)).sort_values(["id", "order"]).drop(columns="order")
+        rows = pd.concat([rows[~again], least.drop_duplicates("id")])
+    return rows.sort_values("id")
+
+
 def _search_shards(dealt: DataFrame, queries: pd.DataFrame, least: dict[int, int], k: int) -> DataFrame:
     """Each shard's best ``k`` for each query, leaving out what can't beat ``least``."""
     by_length = {
         length: (own["id"].to_numpy(), np.stack(own["vector"].to_numpy()), np.array([least.get(i, -np.inf) for i in own["id"]], float))
-        for length, own in queries.groupby("length")
+        for length, own in ((length, _one_each(own)) for length, own in queries.groupby("length"))
     }
     shared = dealt.sparkSession.sparkContext.broadcast(by_length)
 
     def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         if key[1] not in shared.value:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        rows = rows.sort_values("id")
+        rows = _one_each(rows)
         return Search(rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()), *shared.value[key[1]], k).run()
 
     return dealt.groupBy("shard", "length").applyInPandas(search, "query_id long, vec_id long, score long")
