@@ -13,7 +13,6 @@ are confirmed on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.llm.components import connected_components, join_groups
-from spokestat.llm.worker_cache import Memo
+from spokestat.llm.worker_cache import Memo, held_alone
 from spokestat.session import materialize
 
 #: Slots of a signature and of a band. Pairs of similarity 0.8 share no band once in 300,000.
@@ -33,6 +32,8 @@ SKETCH = 64
 BLOCK = 1 << 16
 #: Shingles whose permutations are held at once.
 WALKERS = 200_000
+#: Documents that are signed at once.
+SIGNED = 1000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -42,10 +43,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _word_hashes() -> Memo:
     """Hashes of words, kept for a worker's next tasks."""
-    return Memo(xxhash.xxh3_64_intdigest)
+    return Memo(xxhash.xxh3_64_intdigest, limit=250_000)
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -107,7 +108,7 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
     """Of each document: its set's size and two check sums, band keys and sketch."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, SIGNED) for whole in batches for at in range(0, whole.num_rows, SIGNED)):
             sets = [shingles(text, size) for text in batch.column(1).to_pylist()]
             slots = _mixed(super_minhash(sets))
             bands = np.zeros((len(sets), SLOTS // BAND), np.uint64) + np.arange(SLOTS // BAND, dtype=np.uint64)

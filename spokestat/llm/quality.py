@@ -13,9 +13,12 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokestat.llm.worker_cache import forget
+
 #: Labelled documents that vote, at most; the model's size and the broadcast follow from it.
 MOST_LABELLED = 6000
 #: Byte pairs are counted in so many cells; one more has the share of words that repeat the one before.
@@ -111,6 +114,7 @@ def score_quality(
     kind = rows.schema["id"].dataType.simpleString()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             counted = [row.tobytes() for row in features(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counted, pa.binary())], ["label", "features"])
@@ -120,14 +124,17 @@ def score_quality(
     voters = spark.sparkContext.broadcast(Voters.fit(counted, chosen["label"].to_numpy()))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(at, BLOCK)
-                scores = voters.value.score(features(part.column(1).to_pylist()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores.astype(np.float64)), part.column(2)], ["id", "score", "others"])
+                texts = [t or b"" for t in pc.struct_field(part.column(1), "text").cast(pa.binary()).to_pylist()]
+                scores = voters.value.score(features(texts))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores.astype(np.float64)), part.column(1)], ["id", "score", "others"])
 
-    others = F.struct(F.lit(0).alias("none"), *keep).alias("others")
-    given = docs.select(F.col(id_col).alias("id"), text.alias("text"), others)
+    # The text goes to Python once, whether it is kept or not.
+    others = F.struct(F.col(text_col).alias("text"), *[name for name in keep if name != text_col]).alias("others")
+    given = docs.select(F.col(id_col).alias("id"), others)
     scored = given.mapInArrow(score, f"id {kind}, score double, others {given.schema['others'].dataType.simpleString()}")
-    kept = (F.col("others")[name].alias(name) for name in keep)
+    kept = (F.col("others")["text" if name == text_col else name].alias(name) for name in keep)
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), *kept)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.llm.suffixes import PrefixHashes, Suffixes
+from spokestat.llm.worker_cache import forget
 
 #: Bytes of a repeated passage, and of the anchor within it.
 WINDOW, ANCHOR = 100, 32
@@ -121,6 +122,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "mark").orderBy("others")))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

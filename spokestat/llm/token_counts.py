@@ -9,7 +9,6 @@ initial symbols minus the number of merges.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokestat.llm.vocabulary import Vocabulary
-from spokestat.llm.worker_cache import Memo
+from spokestat.llm.worker_cache import Memo, held_alone
 
 
 class MergeCounter:
@@ -75,7 +74,7 @@ class MergeCounter:
         return count
 
 
-@lru_cache(maxsize=2)
+@held_alone
 def _counter(spec: str) -> MergeCounter:
     """One counter per vocabulary and worker process, shared by its tasks."""
     return MergeCounter(spec)

@@ -1,8 +1,35 @@
-"""Bounded memo tables that live as long as a Python worker process."""
+"""What a Python worker process keeps for its next tasks: bounded memo tables, and one operator's model at a time."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
+from functools import wraps
+
+import pyarrow as pa
+
+_held: dict = {}
+
+
+def forget() -> None:
+    """Free what earlier tasks left in this worker, which Spark passes on from one operator to the next."""
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps freed memory otherwise
+        trim(0)
+
+
+def held_alone(make: Callable) -> Callable:
+    """Keep the last result of ``make`` for a worker's next tasks, until another operator needs the memory."""
+
+    @wraps(make)
+    def get(*given):
+        if (make, given) not in _held:
+            forget()
+            _held[make, given] = make(*given)
+        return _held[make, given]
+
+    return get
 
 
 class Memo(dict):
