@@ -14,7 +14,6 @@ at all cuts, and then each chunk traces its own part of the path.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from spokestat.llm.worker_cache import Memo
+from spokestat.llm.worker_cache import Memo, held_alone
 
 SPACE = "▁"
 #: Characters of a chunk.
@@ -54,10 +53,15 @@ class Pieces:
         for value, i in self.byte.items():
             self._bytes[i] = bytes([value])
         self.longest = max(map(len, self.number))
+        # By its last three characters, the sizes that a piece can have, largest first.
+        ends: dict[str, set[int]] = {}
+        for piece in self.number:
+            ends.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self._sizes = {end: sorted(found, reverse=True) for end, found in ends.items()}
         self._score = [p.score for p in spec.pieces]
         self._alone = Memo(lambda a: self._merged(self.text[a]) == [self.text[a]])
         self._fit = Memo(lambda ab: self._merged(self.text[ab[0]] + self.text[ab[1]]) == [self.text[ab[0]], self.text[ab[1]]])
-        self.words = Memo(self._encode_word, limit=600_000)
+        self.words = Memo(self._encode_word, limit=400_000)
 
     def _merged(self, text: str) -> list[str]:
         """What a short text is encoded as: the best pair merges, the leftmost of equals, until none can."""
@@ -121,9 +125,21 @@ class Pieces:
             end, piece = start, next(p for p, mask in ends[start].items() if mask & bit and (new_word or self.fits(p, piece)))
 
     def _encode_word(self, word: str) -> bytes:
-        ends = self.reach(word, 0, len(word), {(0, -1): 1})
-        (piece,) = ends[-1]
-        return self.pack(self.trace(word, ends, 0, len(word), piece, 1))
+        """Ids of a word. One path of fitting pieces leads to each position, so its last piece is all there is to keep."""
+        number, fits, alone, sizes, last = self.number, self._fit, self._alone, self._sizes, [-1]
+        for end in range(1, len(word) + 1):
+            for size in sizes.get(word[max(0, end - 3) : end], (2, 1)):
+                if size <= end and (piece := number.get(word[end - size : end])) is not None:
+                    if fits[before, piece] if (before := last[end - size]) >= 0 else alone[piece]:
+                        break
+            else:
+                piece = -2 - ord(word[end - 1])
+            last.append(piece)
+        path, end = [], len(word)
+        while end:
+            path.append(last[end])
+            end -= 1 if last[end] < 0 else len(self.text[last[end]])
+        return self.pack(path[::-1])
 
     def pack(self, path: list[int]) -> bytes:
         """Ids of a path; characters that the model lacks become their bytes."""
@@ -164,7 +180,7 @@ def _words(spaced: str) -> list[str]:
     return [spaced[a:b] for a, b in zip([0, *starts[1:]] if starts else [0], [*starts[1:], len(spaced)])]
 
 
-@lru_cache(maxsize=2)
+@held_alone
 def _pieces(model: bytes) -> Pieces:
     """One model per worker process, shared by its tasks."""
     return Pieces(model)
