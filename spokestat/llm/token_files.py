@@ -8,8 +8,8 @@ of tokens before the first one, the coded payload and its block checkpoints.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokestat.llm.huffman import SLICE, Codebook, code_lengths
 from spokestat.llm.vocabulary import Vocabulary
-from spokestat.llm.worker_cache import Memo
+from spokestat.llm.worker_cache import Memo, held_alone
 from spokestat.session import temporary_table
 
 
@@ -31,12 +31,13 @@ class Encoder:
         self._vocabulary = Vocabulary(spec)
         size = self._vocabulary.library.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
+        self._code = self.dtype.char  # of the array module too, which is faster for a few numbers
         self._model = self._vocabulary.library.model
         self._words = Memo(lambda word: self._packed([t.id for t in self._model.tokenize(word)]))
         self._chunks = Memo(self._encode_chunk)
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self._code, ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, packed as ``dtype``, without special tokens."""
@@ -49,7 +50,7 @@ class Encoder:
         return b"".join([self._packed([p]) if isinstance(p, int) else self._words[p] for p in pieces])
 
 
-@lru_cache(maxsize=2)
+@held_alone
 def _encoder(spec: str) -> Encoder:
     """One encoder per vocabulary and worker process, shared by its tasks."""
     return Encoder(spec)
