@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -24,11 +23,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spokestat.llm.vocabulary import Vocabulary
-from spokestat.llm.worker_cache import Memo
+from spokestat.llm.worker_cache import Memo, held_alone
 from spokestat.session import materialize
 
 #: Bytes of text whose tokens are held at once, unless one text has more.
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 #: Words whose tokens are remembered for each vocabulary.
 WORDS = 400_000
 
@@ -71,7 +70,7 @@ def _pieces(model: bytes) -> Side:
     return Side(library.encode, tokens)
 
 
-@lru_cache(maxsize=1)
+@held_alone
 def _sides(spec: str, model: bytes) -> tuple[Side, Side, pa.Array]:
     """Both vocabularies and how their ids are spelt in a text of groups: first those within a group's half, then its last one."""
     sides = _byte_level(spec), _pieces(model)
