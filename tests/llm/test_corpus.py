@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from spokestat.llm import mixing, repeated_passages, subwords, vector_search
+from spokestat.llm import mixing, page_text, repeated_passages, subwords, vector_search
 from spokestat.llm.fingerprints import fingerprint_edits
 from spokestat.llm.huffman import Codebook, code_lengths
 from spokestat.llm.mixing import mix_sources, source_targets
 from spokestat.llm.near_duplicates import group_near_duplicates
-from spokestat.llm.page_text import extract_main_text
+from spokestat.llm.page_text import extract_main_text, main_text
 from spokestat.llm.quality import score_quality
 from spokestat.llm.repeated_passages import WINDOW, remove_repeats
 from spokestat.llm.subwords import encode_pieces
@@ -27,6 +28,7 @@ from spokestat.llm.suffixes import Suffixes
 from spokestat.llm.token_counts import count_tokens
 from spokestat.llm.token_files import read_token_files, write_token_files
 from spokestat.llm.vector_search import top_inner_products, whole_vectors
+from spokestat.llm.worker_cache import held_alone
 
 WORDS = "the of river stone Straße déjà 漢字 it's don't 12,5 <|endoftext|> meadow lantern quiet harbour window".split()
 
@@ -206,6 +208,19 @@ def test_vector_search_equals_brute_force(spark, rows, monkeypatch):
     assert sorted(map(tuple, top_inner_products(vectors, F.col("id") % 50 == 0, 5).collect())) == expected
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [9.0, 9.0]), (1, [9.0, 9.0]), (2, [5.0, 5.0]), (3, [4.0, 1.0]), (3, [8.0, 8.0])]
+    got = top_inner_products(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") == 0, 3).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, 27), (0, 2, 2, 15), (0, 3, 3, 6)]
+
+
+def test_workers_hold_one_model_at_a_time():
+    made = []
+    first, second = (held_alone(lambda x, name=name: made.append((name, x)) or [name]) for name in "ab")
+    assert first(1) is first(1) and second(1) == ["b"] and first(1) == ["a"]
+    assert made == [("a", 1), ("b", 1), ("a", 1)]
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><article><h1>Stone &amp;  river</h1>"
@@ -236,6 +251,21 @@ def test_adverts_within_articles_are_left_out_of_many_pages_too(spark):
     assert {r.text for r in got} == {"Harbour\nQuiet stone by the river.\nA lantern in the evening."}
 
 
+@pytest.mark.parametrize("copies", [1, 3000])
+def test_main_text_is_the_same_in_a_table_of_any_size(spark, copies):
+    others = "".join(f"<{tag} class='{name}'>one two three four five</{tag}>" for tag, name in (("aside", "sidebar"), ("div", "notice"), ("footer", "end")))
+    page = f"<body><div class='top'>Home</div><article><header><h1>Harbour</h1></header><p>Quiet stone by the river.</p>{others}<p>A lantern.</p></article>{others}"
+    got = extract_main_text(spark.createDataFrame([(i, page) for i in range(copies)], "page_id long, html string")).collect()
+    assert {r.text for r in got} == {"Harbour\nQuiet stone by the river.\nA lantern."}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a \"", "<b>", "<script ", "<! ", "<p><i></b>"])
+def test_long_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    main_text(part * (1_000_000 // len(part)), np.zeros(page_text.ANY + 1))
+    assert time.process_time() - start < 30  # seconds; in the square of the length it would be hours
+
+
 def test_rare_class_words_do_not_count_as_other_names(spark):
     # Made-up pages; these numbers have the same short hash as "promo" and "footer".
     rows = [(n, f"<body class='postid-{n}'><article><p>A quiet harbour with a lantern.</p></article>") for n in (2628, 2967, 1)]
