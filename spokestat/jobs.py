@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestat.functions import calendar as cal
-from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, sketches, stations
+from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, rebalancing, sketches, stations
 from spokestat.plans import economics_v2, history, ingest, seasonality, sync, unit_economics
 from spokestat.session import path_fingerprint, work_root
 from spokestat.sources import landing, tables
@@ -307,6 +307,11 @@ def seasonal_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.seasonal_revenue(tables.legacy_trips(spark, data_dir))
 
 
+def revenue_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each year's change in fare revenue came from."""
+    return insights.revenue_growth_drivers(tables.legacy_trips(spark, data_dir))
+
+
 def station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures, distinct bikes and fares per origin station."""
     return insights.station_activity(tables.legacy_trips(spark, data_dir))
@@ -410,6 +415,16 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_demand_forecast(_merged(spark, data_dir))
 
 
+def station_stock_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at midnight to last the day."""
+    return rebalancing.station_stock_needs(_merged(spark, data_dir))
+
+
+def overnight_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes to move between stations each night, over the least distance."""
+    return rebalancing.overnight_rebalancing_plan(_merged(spark, data_dir))
+
+
 def ride_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, dropped and kept by the cleaning, per monthly file."""
     return audits.ride_cleaning_audit(tables.monthly_rides(spark, data_dir))
@@ -466,6 +481,11 @@ def unified_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _place(spark, "trip_history", data_dir))
 
 
+def station_demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly departures of each station over both eras."""
+    return history.station_demand_history(history.trips_of_both_eras(tables.legacy_trips(spark, data_dir), _merged(spark, data_dir)))
+
+
 def load_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated legacy trips with a start time, as written; others quarantined."""
     return ingest.load_legacy_trips(tables.read_legacy_trips(spark, data_dir), _out(spark, "legacy_trips", data_dir))

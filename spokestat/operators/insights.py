@@ -282,3 +282,31 @@ def station_activity(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TA
             .agg(F.count(F.lit(1)).alias("departures"),
                  F.count_distinct("bikeid").alias("distinct_bikes"),
                  (F.coalesce(F.sum("cents"), F.lit(0)) / F.lit(100.0)).alias("trip_revenue")))
+
+
+def revenue_growth_drivers(trips: DataFrame, book: fares.TariffBook = fares.DEFAULT_TARIFFS) -> DataFrame:
+    """Each year's change in fare revenue, split into more trips, the new tariff and a different mix.
+
+    The effect of the tariff is what the year's trips earned beyond their fares
+    under the tariff of the year before; the mix is what neither it nor the number of trips
+    explains. A year needs trips in the year before. Every trip is priced under both
+    tariffs in one pass, and fares are summed in whole cents.
+    """
+    start = F.col("starttime")
+    before = fares.base_fare(start - F.expr("INTERVAL '1' YEAR"), "usertype", "tripduration", book) * fares.season_factor(start, book)
+    years = trips.groupBy(F.year(start).alias("year")).agg(
+        F.count("*").alias("trips"), F.sum(fares.revenue_cents(fares.trip_revenue(book=book))).alias("cents"),
+        F.sum(fares.revenue_cents(before)).alias("old_cents"))
+    # Each year also stands beside the next one, so the two meet in one group.
+    none = F.lit(None).cast("long")
+    own = F.struct("year", "trips", "cents", "old_cents", none.alias("last_trips"), none.alias("last_cents"))
+    ahead = F.struct((F.col("year") + 1).alias("year"), *[none.alias(c) for c in ("trips", "cents", "old_cents")],
+                     F.col("trips").alias("last_trips"), F.col("cents").alias("last_cents"))
+    pairs = years.select(F.inline(F.array(own, ahead))).groupBy("year").agg(
+        *[F.max(c).alias(c) for c in ("trips", "cents", "old_cents", "last_trips", "last_cents")])
+    change = (F.col("cents") - F.col("last_cents")) / 100
+    volume = (F.col("trips") - F.col("last_trips")) * (F.col("last_cents") / 100 / F.col("last_trips"))
+    tariff = round2((F.col("cents") - F.col("old_cents")) / 100)
+    return pairs.where("trips IS NOT NULL AND last_trips IS NOT NULL").select(
+        "year", "trips", (F.col("cents") / 100).alias("trip_revenue"), change.alias("revenue_change"),
+        volume.alias("volume_effect"), tariff.alias("tariff_effect"), (change - volume - tariff).alias("mix_effect"))

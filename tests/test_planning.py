@@ -7,7 +7,7 @@ import random
 import pytest
 
 from spokestat.functions import labels
-from spokestat.operators import economics, fleet, modern, stations
+from spokestat.operators import economics, fleet, insights, modern, stations
 from spokestat.plans import history
 from tests.test_fleet import trips_of
 
@@ -121,3 +121,23 @@ def test_history_has_each_trip_once_and_is_replaced(spark, scratch):
     assert sorted((r.era, r.trip_key, r.rider, r.start_station_name, r.start_year) for r in found if r.rider) == [
         ("legacy", "0", "casual", "S1", 2016), ("modern", "A", "member", "Pier", 2023), ("modern", "A", "member", "Pier ", 2023)]
     assert len(found) == 4
+
+
+def test_growth_of_revenue_has_three_causes(spark):
+    rows = [(1, "2015-04-01 10:00:00", "Customer", 1800, 1)] + [(1, "2016-04-01 10:00:00", "Customer", 1800, 1)] * 2
+    rows += [(1, "2018-04-01 10:00:00", "Customer", 1800, 1), (1, "2019-07-01 10:00:00", "Customer", 1800, 1)]
+    found = {r.year: r for r in insights.revenue_growth_drivers(trips_of(spark, rows)).collect()}
+    assert set(found) == {2016, 2019}
+    assert found[2016][1:] == pytest.approx((2, 19.9, 12.9, 7, 5.9, 0))
+    assert found[2019][1:] == pytest.approx((1, 11.94, 1.99, 0, 0, 1.99))  # dearer in summer
+
+
+def test_renamed_stations_are_one_over_both_eras(spark):
+    rows = [("legacy", "7", "Oak St", 2014, "member"), ("legacy", "7", "Pier Rd", 2015, None), ("modern", "TA1", " pier rd", 2023, "casual"),
+            ("modern", "7", "Elm", 2023, "member"), ("modern", "8", "  ", 2023, "member"), ("modern", None, "Elm", 2023, "member")]
+    # A chain of names, each sharing an id with the next one.
+    rows += [("modern", f"c{i}", f"chain {(i + k) * 37 % 40:02d}", 2024, "member") for i in range(39) for k in (0, 1)]
+    trips = spark.createDataFrame(rows, "era string, start_station_id string, start_station_name string, start_year int, rider string")
+    found = sorted(tuple(r) for r in history.station_demand_history(trips).collect())
+    assert found == [("chain 00", 2024, 0, 39, 78, 78), ("elm", 2023, 0, 1, 1, 1),
+                     ("oak st", 2014, 1, 1, 1, 1), ("oak st", 2015, 1, 1, 1, 0), ("oak st", 2023, 1, 1, 1, 0)]
