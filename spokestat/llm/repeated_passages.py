@@ -3,16 +3,19 @@
 A passage counts as repeated if its ``WINDOW`` bytes start earlier too. Of every
 window the 32-byte gram with the least hash is its anchor; equal windows have
 equal anchors, so only windows whose anchor occurs twice need a look. Windows in
-a row with the same anchor travel as one stretch of text, equal stretches are
-merged on the way, and those that share an anchor are sorted by what follows it
-and by what precedes it. Common extensions to both sides then tell which windows
-are equal, and which of them comes first. Stretches around an anchor that occurs
-very often are too many for one task; their windows are grouped one by one.
+a row with the same anchor form one stretch of text. Stretches are first compared by
+a digest of 128 bits, so that only hashes and positions travel. Where an anchor has several
+different surroundings, one copy of each is fetched and they are sorted by what follows
+the anchor and by what precedes it. Common extensions to both sides then tell which windows
+are equal, and which of them comes first. Surroundings of a very common anchor are
+too many for one task; they are dealt out window by window before they are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -27,10 +30,12 @@ from spokestat.llm.worker_cache import forget
 WINDOW, ANCHOR = 100, 32
 #: Windows of a text that are looked at together; their number must fit 22 bits.
 SLICE = 1 << 21
-#: Runs with the same anchor that one task sorts at most; with more, their windows are grouped by their bytes.
+#: Different surroundings of an anchor that are sorted together at most; with more, each window is a stretch of its own.
 MANY = 5000
-#: Marks a packed run whose anchor has more than that.
-OFTEN = 1 << 62
+#: Marks a packed run whose anchor is known to be repeated, and later one whose anchor has many surroundings.
+MARKED = 1 << 62
+#: Documents whose stretches travel in one batch.
+BATCH = 200
 
 
 def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -68,7 +73,7 @@ def first_windows(anchors: np.ndarray, texts: list[bytes], before: np.ndarray, o
     data = np.frombuffer(b"".join(texts), np.uint8)
     classes = []
     for side, starts, lengths in (
-        (data, bounds + before + ANCHOR, sizes - before - ANCHOR),
+        (data, bounds + before, sizes - before),  # with the anchor, whose hashes alone prove nothing
         (np.frombuffer(b"".join(t[::-1] for t in texts), np.uint8), bounds + sizes - before, before),
     ):
         classes.append(Suffixes(side, starts, lengths, anchors).sort())
@@ -79,7 +84,7 @@ def first_windows(anchors: np.ndarray, texts: list[bytes], before: np.ndarray, o
         if not len(own):
             continue
         same = []
-        for (rank, shared), depth in zip(classes, (reach - left, left)):
+        for (rank, shared), depth in zip(classes, (WINDOW - left, left)):
             number = np.empty(len(rank), np.int64)
             number[rank] = np.cumsum(shared < depth)
             same.append(number[own])
@@ -95,12 +100,103 @@ def _intervals(flags: np.ndarray) -> np.ndarray:
     return edges.reshape(-1, 2)
 
 
-def _unpacked(runs: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpacked(run: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of packed runs: start, place of the anchor after it, and number of windows."""
-    run = runs.field("run").to_numpy() & ~OFTEN
+    run = run & ~MARKED
     return run >> 14, run >> 7 & 127, run & 127
 
 
+def _hashes(text: bytes, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the grams of ``size`` bytes, a multiple of four, at some places of a text."""
+    grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), size)[at]
+    out = np.full(len(at), size, np.uint64)
+    for word in np.ascontiguousarray(grams).view(np.uint32).T:
+        out = (out ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out.view(np.int64)
+
+
+def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each text, under keys that two of them share if their anchor occurs in several batches.
+
+    Within a batch, one run of each anchor speaks for all. The others are marked as
+    repeated and get keys of their own, so a common anchor doesn't fill one task.
+    Rows arrive sorted, so a task that runs again gives the same keys.
+    """
+    forget()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            first = zip(*(part.column(i).to_pylist() for i in (0, 2, 3)))
+            runs = [anchored_runs(t if key is not None and copy == 1 else b"") for key, t, copy in first]
+            owner = pa.array(np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs]))
+            ids, marks = (part.column(i).take(owner) for i in (0, 1))
+            anchor, place, start, n = (np.concatenate([r[i] for r in runs]) for i in range(4))
+            _, speaker, group, times = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+            others = np.ones(len(anchor), bool)
+            others[speaker] = False
+            anchor[others] ^= (np.flatnonzero(others).astype(np.uint64) + np.uint64(1)).view(np.int64) * 0x1E3779B97F4A7C15
+            # A run's start, its anchor's place after that and its number of windows travel as one number; the last two are below 128.
+            run = start << 14 | (place - start) << 7 | n | np.where(times[group] > 1, MARKED, 0)
+            yield pa.RecordBatch.from_arrays([ids, marks, pa.array(anchor), pa.array(run)], ["id", "mark", "key", "run"])
+
+
+def _cut(batches: Iterable[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
+    """The stretches of text behind packed runs, or digests of them, each with a hash of its anchor.
+
+    Marked runs are cut into their windows, which have a hash of all their bytes instead.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH):
+            part, out = batch.slice(at, BATCH), []
+            for i in range(part.num_rows):
+                if not part.column(4)[i].is_valid or part.column(3)[i].as_py() > 1:
+                    continue
+                key, mark, text = (part.column(k)[i].as_py() for k in range(3))
+                run = part.column(4)[i].values.to_numpy()
+                often = run >= MARKED
+                start, before, n = _unpacked(run)
+                anchor = _hashes(text, (start + before)[~often], ANCHOR)
+                if often.any():
+                    step = np.concatenate([np.arange(k) for k in n[often]])
+                    single, place = np.repeat(start[often], n[often]) + step, np.repeat(before[often], n[often]) - step
+                    anchor = np.concatenate([anchor, _hashes(text, single, WINDOW)])
+                    start, before = np.concatenate([start[~often], single]), np.concatenate([before[~often], place])
+                    n = np.concatenate([n[~often], np.ones(len(single), np.int64)])
+                pieces = [text[a : a + k + WINDOW - 1] for a, k in zip(start.tolist(), n.tolist())]
+                if digest:
+                    pieces = [blake2b(t, digest_size=16, salt=b"%d" % b).digest() for t, b in zip(pieces, before.tolist())]
+                out.append((np.full(len(n), key), np.full(len(n), mark), anchor, start << 14 | before << 7 | n, pieces))
+            if out:
+                columns = [pa.array(np.concatenate(c)) for c in list(zip(*out))[:4]]
+                pieces = pa.array([t for own in out for t in own[4]], pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns, pieces], ["id", "mark", "anchor", "run", "stretch"])
+
+
+def _sort(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The windows that occur in no earlier stretch, as packed runs. Rows arrive in the order of their anchors."""
+
+    def found(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values(["id", "mark", "run"], ignore_index=True)
+        start = own["run"].to_numpy() >> 14
+        flags = first_windows(own["anchor"].to_numpy(), own["stretch"].to_list(), own["before"].to_numpy(), np.arange(len(own)))
+        spans = [_intervals(f) for f in flags]
+        owner, spans = np.repeat(np.arange(len(own)), [len(s) for s in spans]), np.concatenate(spans)
+        run = (start[owner] + spans[:, 0]) << 14 | spans[:, 1] - spans[:, 0]
+        return pd.DataFrame({"id": own["id"].to_numpy()[owner], "mark": own["mark"].to_numpy()[owner], "run": run})
+
+    rest = None
+    for batch in batches:
+        own = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        anchors = own["anchor"].to_numpy()
+        done = int(np.searchsorted(anchors, anchors[-1])) if len(own) else 0
+        if done:
+            yield found(own[:done])
+        rest = own[done:]
+    if rest is not None and len(rest):
+        yield found(rest)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Every document without the passages that occurred before.
 
@@ -121,68 +217,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # All steps below read the texts from this one shuffle.
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "mark").orderBy("others")))
 
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                first = zip(*(part.column(i).to_pylist() for i in (0, 2, 3)))
-                runs = [anchored_runs(t if key is not None and copy == 1 else b"") for key, t, copy in first]
-                owner = pa.array(np.repeat(np.arange(len(runs)), [len(r[0]) for r in runs]))
-                ids, marks = (part.column(i).take(owner) for i in (0, 1))
-                anchor, place, start, n = (np.concatenate([r[i] for r in runs]) for i in range(4))
-                yield pa.RecordBatch.from_arrays([ids, marks, pa.array(anchor), pa.array(start << 14 | (place - start) << 7 | n)], ["id", "mark", "anchor", "run"])
-
-    # A run's start, its anchor's place after that and its number of windows travel as one number; the last two are below 128.
-    runs = rows.select("id", "mark", "text", "copy").mapInArrow(find, "id long, mark long, anchor long, run long")
-    repeated = runs.withColumn("times", F.count("*").over(Window.partitionBy("anchor"))).where(F.col("times") > 1)
-    run = F.when(F.col("times") > MANY, F.col("run").bitwiseOR(F.lit(OFTEN))).otherwise(F.col("run")).alias("run")
-    doubtful = repeated.groupBy("id", "mark").agg(F.collect_list(F.struct("anchor", run)).alias("runs"))
+    runs = rows.select("id", "mark", "text", "copy").mapInArrow(_find, "id long, mark long, key long, run long")
+    repeated = runs.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where((F.col("times") > 1) | (F.col("run") >= MARKED))
+    doubtful = repeated.groupBy("id", "mark").agg(F.collect_list(F.col("run").bitwiseAND(F.lit(~MARKED))).alias("runs"))
+
+    # Left joins without filters leave the texts' side as it is, so its shuffle is used each time.
     texts = rows.join(doubtful, ["id", "mark"], "left")
+    cut = "id long, mark long, anchor long, run long, stretch binary"
+    digests = texts.select("id", "mark", "text", "copy", "runs").mapInArrow(partial(_cut, digest=True), cut)
+    kinds = digests.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "mark", "run")).alias("first"))
+    kinds = kinds.select("first", F.count("*").over(Window.partitionBy("anchor")).alias("kinds")).select("first.*", "kinds")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                if not batch.column(4)[i].is_valid or batch.column(3)[i].as_py() > 1:
-                    continue
-                key, mark, whole, own = *(batch.column(k)[i].as_py() for k in range(3)), batch.column(4)[i].values
-                start, before, n = _unpacked(own)
-                pieces = [whole[a : a + k + WINDOW - 1] for a, k in zip(start, n)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(pa.array([k] * len(pieces), pa.int64()) for k in (key, mark)),
-                        own.field("anchor"), pa.array(before), pa.array(start), pa.array(pieces, pa.binary()),
-                        pa.array(own.field("run").to_numpy() >= OFTEN),
-                    ],
-                    ["id", "mark", "anchor", "before", "start", "text", "often"],
-                )
-
-    # Without a filter here this join is the same as the one below, and its shuffles are used twice.
-    stretches = texts.select("id", "mark", "text", "copy", "runs").mapInArrow(cut, "id long, mark long, anchor long, before long, start long, text binary, often boolean")
-    # As a result of the aggregation, ``often`` is tested after the shuffle, so both uses below share it.
-    first = F.min(F.struct("id", "mark", "start", "often")).alias("first")
-    merged = stretches.groupBy("anchor", "before", "text").agg(first)
-    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = merged.where(~F.col("first.often")).select("anchor", "before", "text", "first.*", F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part"))
-
-    def sort(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values(["id", "mark", "start"], ignore_index=True)
-        flags = first_windows(own["anchor"].to_numpy(), own["text"].to_list(), own["before"].to_numpy(), np.arange(len(own)))
-        found = [_intervals(f) for f in flags]
-        counts = [len(f) for f in found]
-        spans = np.concatenate(found)
-        start = np.repeat(own["start"].to_numpy(), counts) + spans[:, 0]
-        key, mark = (np.repeat(own[name].to_numpy(), counts) for name in ("id", "mark"))
-        return pd.DataFrame({"id": key, "mark": mark, "start": start, "n": spans[:, 1] - spans[:, 0]})
-
-    firsts = dealt.groupBy("part").applyInPandas(sort, "id long, mark long, start long, n long")
-
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("text") - WINDOW)).alias("at")
-    windows = merged.where("first.often").select("text", "first", at)
-    windows = windows.select(F.substring("text", F.col("at") + 1, F.lit(WINDOW)).alias("window"), "first.id", "first.mark", (F.col("first.start") + F.col("at")).alias("start"))
-    earliest = windows.groupBy("window").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
-    firsts = firsts.unionByName(earliest.select("first.*", F.lit(1).cast("long").alias("n")))
-    firsts = firsts.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "n")).alias("firsts"))
+    # With one kind of surroundings, all windows of its first copy are new; others are compared by their bytes.
+    run = F.when(F.col("kinds") > MANY, F.col("run").bitwiseOR(F.lit(MARKED))).otherwise(F.col("run"))
+    wanted = kinds.where("kinds > 1").groupBy("id", "mark").agg(F.collect_list(run).alias("runs"))
+    stretches = rows.join(wanted, ["id", "mark"], "left").select("id", "mark", "text", "copy", "runs").mapInArrow(partial(_cut, digest=False), cut)
+    before = F.shiftright("run", 7).bitwiseAND(F.lit(127)).alias("before")
+    merged = stretches.groupBy("anchor", before, "stretch").agg(F.min(F.struct("id", "mark", "run")).alias("first"))
+    dealt = merged.select("anchor", "before", "stretch", "first.*").repartition("anchor").sortWithinPartitions("anchor")
+    firsts = kinds.where("kinds = 1").select("id", "mark", "run").unionByName(dealt.mapInPandas(_sort, "id long, mark long, run long"))
+    firsts = firsts.groupBy("id", "mark").agg(F.collect_list("run").alias("firsts"))
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,11 +250,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     done.append((len(whole), 0, 0, whole))
                     continue
                 again = np.zeros(len(whole) + 1, np.int32)
-                start, _, n = _unpacked(own.values)
+                start, _, n = _unpacked(own.values.to_numpy())
                 np.add.at(again, start, 1)
                 np.add.at(again, start + n, -1)
                 if new.is_valid:
-                    start, n = new.values.field("start").to_numpy(), new.values.field("n").to_numpy()
+                    start, _, n = _unpacked(new.values.to_numpy())
                     np.add.at(again, start, -1)
                     np.add.at(again, start + n, 1)
                 windows = np.cumsum(again)[:-1] > 0
