@@ -20,7 +20,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokestat.llm.suffixes import PrefixHashes, Suffixes
@@ -63,10 +63,10 @@ def _runs(text: bytes, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return grams[at[starts]].view(np.int64), at[starts] + base, starts + base, np.diff(np.append(starts, len(at)))
 
 
-def first_windows(anchors: np.ndarray, texts: list[bytes], before: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
-    """Of each stretch, which of its windows occur in no stretch that comes earlier.
+def first_windows(anchors: np.ndarray, texts: list[bytes], before: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of the stretches occur in no stretch that comes earlier, and where each stretch begins in that list.
 
-    ``before`` is the anchor's place in a stretch; ``order`` ranks the stretches.
+    The list has one more False after each stretch. ``before`` is the anchor's place in a stretch; ``order`` ranks the stretches.
     """
     sizes = np.array([len(t) for t in texts])
     bounds = np.cumsum(sizes) - sizes
@@ -77,7 +77,9 @@ def first_windows(anchors: np.ndarray, texts: list[bytes], before: np.ndarray, o
         (np.frombuffer(b"".join(t[::-1] for t in texts), np.uint8), bounds + sizes - before, before),
     ):
         classes.append(Suffixes(side, starts, lengths, anchors).sort())
-    out = [np.zeros(n - WINDOW + 1, bool) for n in sizes]
+    room = sizes - WINDOW + 2
+    begin = np.cumsum(room) - room
+    new = np.zeros(room.sum(), bool)
     reach = WINDOW - ANCHOR
     for left in range(reach + 1):  # bytes of the window before the anchor
         own = np.flatnonzero((before >= left) & (sizes - before - ANCHOR >= reach - left))
@@ -90,9 +92,9 @@ def first_windows(anchors: np.ndarray, texts: list[bytes], before: np.ndarray, o
             same.append(number[own])
         key = same[0] * (len(texts) + 1) + same[1]
         by = np.lexsort((order[own], key))
-        for i in own[by[np.flatnonzero(np.diff(key[by], prepend=-1))]]:
-            out[i][before[i] - left] = True
-    return out
+        first = own[by[np.flatnonzero(np.diff(key[by], prepend=-1))]]
+        new[begin[first] + before[first] - left] = True
+    return new, begin
 
 
 def _intervals(flags: np.ndarray) -> np.ndarray:
@@ -138,7 +140,8 @@ def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchor[others] ^= (np.flatnonzero(others).astype(np.uint64) + np.uint64(1)).view(np.int64) * 0x1E3779B97F4A7C15
             # A run's start, its anchor's place after that and its number of windows travel as one number; the last two are below 128.
             run = start << 14 | (place - start) << 7 | n | np.where(times[group] > 1, MARKED, 0)
-            yield pa.RecordBatch.from_arrays([ids, marks, pa.array(anchor), pa.array(run)], ["id", "mark", "key", "run"])
+            # 48 bits of a key will do, since later steps sort out false finds; zeros side by side pack well.
+            yield pa.RecordBatch.from_arrays([ids, marks, pa.array(run), pa.array(anchor & ~0xFFFF)], ["id", "mark", "run", "key"])
 
 
 def _cut(batches: Iterable[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
@@ -177,12 +180,12 @@ def _sort(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The windows that occur in no earlier stretch, as packed runs. Rows arrive in the order of their anchors."""
 
     def found(own: pd.DataFrame) -> pd.DataFrame:
-        own = own.sort_values(["id", "mark", "run"], ignore_index=True)
-        start = own["run"].to_numpy() >> 14
-        flags = first_windows(own["anchor"].to_numpy(), own["stretch"].to_list(), own["before"].to_numpy(), np.arange(len(own)))
-        spans = [_intervals(f) for f in flags]
-        owner, spans = np.repeat(np.arange(len(own)), [len(s) for s in spans]), np.concatenate(spans)
-        run = (start[owner] + spans[:, 0]) << 14 | spans[:, 1] - spans[:, 0]
+        own = own.sort_values(["anchor", "id", "mark", "run"], ignore_index=True)
+        new, begin = first_windows(own["anchor"].to_numpy(), own["stretch"].to_list(), own["before"].to_numpy(), np.arange(len(own)))
+        spans = _intervals(new)
+        owner = np.searchsorted(begin, spans[:, 0], side="right") - 1
+        start = (own["run"].to_numpy() >> 14)[owner] + spans[:, 0] - begin[owner]
+        run = start << 14 | spans[:, 1] - spans[:, 0]
         return pd.DataFrame({"id": own["id"].to_numpy()[owner], "mark": own["mark"].to_numpy()[owner], "run": run})
 
     rest = None
@@ -217,7 +220,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # All steps below read the texts from this one shuffle.
     rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "mark").orderBy("others")))
 
-    runs = rows.select("id", "mark", "text", "copy").mapInArrow(_find, "id long, mark long, key long, run long")
+    runs = rows.select("id", "mark", "text", "copy").mapInArrow(_find, "id long, mark long, run long, key long")
     repeated = runs.withColumn("times", F.count("*").over(Window.partitionBy("key"))).where((F.col("times") > 1) | (F.col("run") >= MARKED))
     doubtful = repeated.groupBy("id", "mark").agg(F.collect_list(F.col("run").bitwiseAND(F.lit(~MARKED))).alias("runs"))
 
@@ -229,12 +232,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kinds = kinds.select("first", F.count("*").over(Window.partitionBy("anchor")).alias("kinds")).select("first.*", "kinds")
 
     # With one kind of surroundings, all windows of its first copy are new; others are compared by their bytes.
-    run = F.when(F.col("kinds") > MANY, F.col("run").bitwiseOR(F.lit(MARKED))).otherwise(F.col("run"))
-    wanted = kinds.where("kinds > 1").groupBy("id", "mark").agg(F.collect_list(run).alias("runs"))
-    stretches = rows.join(wanted, ["id", "mark"], "left").select("id", "mark", "text", "copy", "runs").mapInArrow(partial(_cut, digest=False), cut)
-    before = F.shiftright("run", 7).bitwiseAND(F.lit(127)).alias("before")
-    merged = stretches.groupBy("anchor", before, "stretch").agg(F.min(F.struct("id", "mark", "run")).alias("first"))
-    dealt = merged.select("anchor", "before", "stretch", "first.*").repartition("anchor").sortWithinPartitions("anchor")
+    def fetched(kind: Column, run: Column) -> DataFrame:
+        wanted = kinds.where(kind).groupBy("id", "mark").agg(F.collect_list(run).alias("runs"))
+        both = rows.join(wanted, ["id", "mark"], "left")
+        own = both.select("id", "mark", F.when(F.col("runs").isNotNull(), F.col("text")).alias("text"), "copy", "runs")
+        before = F.shiftright("run", 7).bitwiseAND(F.lit(127)).alias("before")
+        return own.mapInArrow(partial(_cut, digest=False), cut).select("anchor", before, "stretch", "id", "mark", "run")
+
+    few = fetched(F.col("kinds").between(2, MANY), F.col("run"))
+    # Windows of common anchors recur in many stretches, so they are merged before they meet.
+    windows = fetched(F.col("kinds") > MANY, F.col("run").bitwiseOR(F.lit(MARKED)))
+    windows = windows.groupBy("anchor", "before", "stretch").agg(F.min(F.struct("id", "mark", "run")).alias("first"))
+    dealt = few.unionByName(windows.select("anchor", "before", "stretch", "first.*")).repartition("anchor").sortWithinPartitions("anchor")
     firsts = kinds.where("kinds = 1").select("id", "mark", "run").unionByName(dealt.mapInPandas(_sort, "id long, mark long, run long"))
     firsts = firsts.groupBy("id", "mark").agg(F.collect_list("run").alias("firsts"))
 

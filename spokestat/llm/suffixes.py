@@ -50,13 +50,17 @@ class Suffixes:
         return low
 
     def _below(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
+        below = self.groups[a] < self.groups[b]
+        # Only suffixes of one group need a look at their bytes.
+        own = np.flatnonzero(self.groups[a] == self.groups[b])
+        a, b, or_equal = a[own], b[own], or_equal[own]
         shared = self.common(a, b)
         a_more, b_more = shared < self.sizes[a], shared < self.sizes[b]
         last = len(self.data) - 1
         next_a = np.where(a_more, self.data[np.minimum(self.starts[a] + shared, last)].astype(np.int64), -1)
         next_b = np.where(b_more, self.data[np.minimum(self.starts[b] + shared, last)].astype(np.int64), -1)
-        by_bytes = (next_a < next_b) | (or_equal & (next_a == next_b))
-        return np.where(self.groups[a] == self.groups[b], by_bytes, self.groups[a] < self.groups[b])
+        below[own] = (next_a < next_b) | (or_equal & (next_a == next_b))
+        return below
 
     def sort(self) -> tuple[np.ndarray, np.ndarray]:
         """The order of the suffixes, and how many bytes each shares with the one before (-1: another group)."""
