@@ -49,6 +49,20 @@ def features(texts: list[bytes]) -> np.ndarray:
     return np.sqrt(out)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def collect_features(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the labelled documents, held twice at most while they arrive."""
+    found = counted.toArrow()
+    rows, at = np.empty((found.num_rows, CELLS + 1), np.float32), 0
+    for batch in found.to_batches(max_chunksize=BLOCK):
+        rows[at : at + batch.num_rows] = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, CELLS + 1)
+        at += batch.num_rows
+    return rows, found.column(0).to_numpy()
+
+
 @dataclass
 class Voters:
     """Labelled documents in the latent space."""
@@ -61,20 +75,19 @@ class Voters:
 
     @classmethod
     def fit(cls, rows: np.ndarray, labels: np.ndarray) -> Voters:
+        """Voters from features, which are weighted in place to save memory."""
         labels = labels.astype(np.float32)
         prior = float(labels.mean()) if len(labels) else 0.5
         seen = (rows > 0).sum(axis=0)
         weights = np.log((1 + len(rows)) / (1 + seen)).astype(np.float32) + 1
-        weighted = rows * weights
-        values, axes = np.linalg.eigh(weighted.T @ weighted)
-        voters = cls(weights, axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32), np.zeros((0, DIMENSIONS)), labels, prior)
-        voters.vectors = voters.place(rows)
-        return voters
+        rows *= weights
+        values, axes = np.linalg.eigh(rows.T @ rows)
+        axes = axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
+        return cls(weights, axes, _unit(rows @ axes), labels, prior)
 
     def place(self, rows: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space; texts without features stay at 0."""
-        placed = (rows * self.weights) @ self.axes
-        return placed / np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-12)
+        return _unit((rows * self.weights) @ self.axes)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Share of the nearest neighbours' votes for label 1."""
@@ -119,9 +132,8 @@ def score_quality(
             counted = [row.tobytes() for row in features(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counted, pa.binary())], ["label", "features"])
 
-    chosen = rows.join(F.broadcast(sample), "id").select("label", "text").mapInArrow(count, "label int, features binary").toPandas()
-    counted = np.frombuffer(b"".join(chosen["features"]), np.float32).reshape(-1, CELLS + 1)
-    voters = spark.sparkContext.broadcast(Voters.fit(counted, chosen["label"].to_numpy()))
+    chosen = rows.join(F.broadcast(sample), "id").select("label", "text").mapInArrow(count, "label int, features binary")
+    voters = spark.sparkContext.broadcast(Voters.fit(*collect_features(chosen)))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget()

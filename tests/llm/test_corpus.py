@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -21,7 +22,7 @@ from spokestat.llm.huffman import Codebook, code_lengths
 from spokestat.llm.mixing import mix_sources, source_targets
 from spokestat.llm.near_duplicates import group_near_duplicates
 from spokestat.llm.page_text import extract_main_text, main_text
-from spokestat.llm.quality import score_quality
+from spokestat.llm.quality import CELLS, Voters, score_quality
 from spokestat.llm.repeated_passages import WINDOW, remove_repeats
 from spokestat.llm.subwords import encode_pieces
 from spokestat.llm.suffixes import Suffixes
@@ -192,6 +193,17 @@ def test_quality_is_learnt_from_labels(spark):
     assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_is_fitted_without_copies_of_the_features():
+    rows = np.random.default_rng(4).random((12_000, CELLS + 1), np.float32)
+    tracemalloc.start()
+    try:
+        Voters.fit(rows, np.arange(len(rows)) % 2)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < rows.nbytes
+
+
 @pytest.mark.parametrize("rows", [50_000, 40])
 def test_vector_search_equals_brute_force(spark, rows, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", rows)
