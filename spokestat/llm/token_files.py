@@ -95,17 +95,27 @@ def write_token_files(
         _code_blocks(ids, symbols, lengths, dtype, kind).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
+def _add_counts(total: np.ndarray, packed: list[bytes], dtype: np.dtype) -> np.ndarray:
+    """``total``, which has a count for each id, with the ids of these documents.
+
+    They are counted together, as each count is as long as the vocabulary.
+    """
+    ids = np.frombuffer(b"".join(packed), dtype)
+    for at in range(0, len(ids), SLICE):
+        found = np.bincount(ids[at : at + SLICE])
+        if len(found) > len(total):
+            total = np.pad(total, (0, len(found) - len(total)))
+        total[: len(found)] += found
+    return total
+
+
 def _fit_codebook(ids: DataFrame, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """Code lengths from the counts of all ids; what reaches the driver is as long as the vocabulary."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(packed, dtype))
-                if len(found) > len(total):
-                    total = np.pad(total, (0, len(found) - len(total)))
-                total[: len(found)] += found
+            total = _add_counts(total, batch.column(0).to_pylist(), dtype)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 

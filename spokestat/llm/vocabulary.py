@@ -65,7 +65,7 @@ class Vocabulary:
     def pieces(self, text: str) -> list[str | int]:
         """A text's words, spelt one letter a byte, within which symbols merge, and
         the ids of special strings found in it, in order."""
-        if self._split_added is None or not any(c in text for c in self._added_start):
+        if self._split_added is None or self._added_start.isdisjoint(text):
             return self._words(text)
         out: list[str | int] = []
         for part in self._split_added(text):

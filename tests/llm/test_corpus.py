@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from spokestat.llm import mixing, page_text, repeated_passages, subwords, vector_search
+from spokestat.llm import mixing, page_text, repeated_passages, subwords, token_files, vector_search
 from spokestat.llm.fingerprints import fingerprint_edits
 from spokestat.llm.huffman import Codebook, code_lengths
 from spokestat.llm.mixing import mix_sources, source_targets
@@ -81,6 +81,14 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_ids_of_many_documents_are_counted_at_once(monkeypatch):
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(token_files.np, "bincount", lambda ids: calls.append(len(ids)) or bincount(ids))
+    documents = [np.array([i % 7, 40_000], "<u2").tobytes() for i in range(1000)]
+    total = token_files._add_counts(np.zeros(3, np.int64), documents, np.dtype("<u2"))
+    assert calls == [2000] and total[40_000] == 1000 and total[:7].sum() == 1000 and len(total) == 40_001
+
+
 @pytest.mark.parametrize("size", [1, 2, 1024, 5000])
 def test_huffman_codes_are_limited_and_reversible(size):
     ids = np.random.default_rng(size).zipf(1.2, size) % 3000
