@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spokestat.functions import calendar as cal
 from spokestat.operators import audits, cleaning, demand, economics, fleet, insights, modern, rebalancing, sketches, stations
 from spokestat.plans import economics_v2, history, ingest, seasonality, sync, unit_economics
-from spokestat.session import path_fingerprint, work_root
+from spokestat.session import materialize, path_fingerprint, work_root
 from spokestat.sources import landing, tables
 from spokestat.streaming import rides as streams
 
@@ -341,7 +341,8 @@ def merge_monthly_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_ride_folders(spark: SparkSession, root: str) -> DataFrame:
     """Build the merged ride table from the monthly CSV files in ``root``'s year folders."""
-    raw = landing.read_monthly_files(spark, root, landing.year_folders(spark, root))
+    # The merged table and the returned rides both read the lines, but the CSV files are parsed once.
+    raw = materialize(landing.read_monthly_files(spark, root, landing.year_folders(spark, root)), "ride-lines")
     return ingest.merge_monthly_rides(raw, _place(spark, "merged_rides", root))
 
 

@@ -27,15 +27,6 @@ MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                   "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
-def null_tokens(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """``df`` with NULL for each text that means a missing value."""
-    return df.select(*[
-        F.when(F.col(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-        if c in set(columns) else F.col(c)
-        for c in df.columns
-    ])
-
-
 #: Columns that a file may have at most.
 MOST_COLUMNS = 40
 _RAW = StructType([StructField(f"field_{i}", StringType()) for i in range(MOST_COLUMNS + 1)])
@@ -53,6 +44,15 @@ def _without_row_end(fields: list[pa.Array]) -> list[pa.Array]:
     return out[::-1]
 
 
+_MISSING = pa.array(MISSING_TOKENS)
+
+
+def _without_missing(field: pa.Array) -> pa.Array:
+    """The field with null for each text that means a missing value."""
+    missing = pc.is_in(field, value_set=_MISSING)
+    return pc.replace_with_mask(field, missing, pa.scalar(None, field.type)) if missing.true_count else field
+
+
 def _columns_by_name(columns: Sequence[str], required: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task's work on raw rows: take the header of each file and give its columns by name.
 
@@ -87,7 +87,7 @@ def _columns_by_name(columns: Sequence[str], required: bool) -> Callable[[Iterab
                     filled = pc.fill_null(pc.not_equal(fields[0], "\r"), True)
                     fields = _without_row_end([f.filter(filled) for f in fields])
                 rows = len(fields[0])
-                found = [fields[places[c]] if c in places else pa.nulls(rows, pa.string()) for c in columns]
+                found = [_without_missing(fields[places[c]]) if c in places else pa.nulls(rows, pa.string()) for c in columns]
                 yield pa.RecordBatch.from_arrays([*found, pa.array([path] * rows, pa.string())], [*columns, "source_path"])
 
     return by_name
@@ -107,12 +107,12 @@ def read_csv_by_name(reader, paths: str | list[str], columns: Sequence[str], req
     raw = (reader.schema(_RAW).option("lineSep", "\n").option("escape", '"').option("multiLine", True).csv(paths)
            .select("*", F.col("_metadata.file_path").alias("source_path")))
     out = StructType([StructField(c, StringType()) for c in [*columns, "source_path"]])
-    return null_tokens(raw.mapInArrow(_columns_by_name(list(columns), required), out), columns)
+    return raw.mapInArrow(_columns_by_name(list(columns), required), out)
 
 
 def landing_path(path: str) -> Column:
     """The year folder (``2024`` or ``year=2024``) and name at the end of a ride file's path, as ``2024/<name>``."""
-    return F.regexp_extract(path, r"([^/=]+/[^/]+)$", 1)
+    return F.regexp_extract(F.substring_index(path, "/", -2), r"([^/=]+/[^/]+)$", 1)
 
 
 def year_folders(spark: SparkSession, root: str) -> list[str]:

@@ -35,6 +35,13 @@ def test_ride_folders(spark, scratch):
         assert (r.end_station_name, r.end_station_id, r.end_lat) == (None, None, None)
 
 
+def test_ride_files_are_parsed_once(spark, scratch):
+    path = os.path.join(scratch, "2023", "202301-tripdata.csv")
+    _write(path, [RIDE], list(RIDE))
+    rides = jobs.import_ride_folders(spark, scratch)
+    assert rides.inputFiles() and not [f for f in rides.inputFiles() if f.endswith(".csv")]
+
+
 def test_legacy_csv(spark, scratch):
     path, columns = os.path.join(scratch, "trips.csv"), schemas.LEGACY_TRIPS.fieldNames()
     trip = dict.fromkeys(columns, "") | {"trip_id": "12.0", "starttime": "2014-03-01 10:00:00.25", "from_station_name": "é \\ ,", "usertype": "None"}
