@@ -9,10 +9,8 @@ Rows count one by one: ids may be null or repeat, and none is dropped for that.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from spokestat.llm.jobs import WORD, table, vocabulary_file
 from spokestat.llm.mixing import mix_sources
@@ -53,15 +51,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return docs.join(repeats.select("key"), "key", "left_anti").select(COLUMNS)
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(kept: pd.Series) -> pd.Series:
-    """Text of bytes from which passages were cut, without the parts of characters left at a cut."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that an earlier text, or the same one, has already."""
-    left = remove_repeats(docs, keep=["lang", "source"]).withColumn("text", _whole_characters("kept"))
+    left = remove_repeats(docs, keep=["lang", "source"], whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(COLUMNS)
 
 

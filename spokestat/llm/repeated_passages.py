@@ -36,6 +36,8 @@ MANY = 5000
 MARKED = 1 << 62
 #: Documents whose stretches travel in one batch.
 BATCH = 200
+#: Documents whose remaining bytes travel in one batch.
+STRIPPED = 1000
 
 
 def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -200,7 +202,9 @@ def _sort(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found(rest)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = (), whole_characters: bool = False
+) -> DataFrame:
     """Every document without the passages that occurred before.
 
     Each byte goes that lies in a 100-byte string which also starts earlier: in a
@@ -211,7 +215,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     empty, texts under 100 bytes stay whole, and so do rows without an id. Rows
     that share an id are documents of their own, in the order of a hash of their
     texts; of equal ones the first counts as the earlier. The columns ``keep`` are returned
-    as they are, other ones are ignored.
+    as they are, other ones are ignored. With ``whole_characters``, ``kept`` has no parts of
+    characters left at a cut, so it can be cast to text.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     others = F.struct(F.lit(0).alias("none"), *keep).alias("others")
@@ -247,35 +252,43 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     firsts = kinds.where("kinds = 1").select("id", "mark", "run").unionByName(dealt.mapInPandas(_sort, "id long, mark long, run long"))
     firsts = firsts.groupBy("id", "mark").agg(F.collect_list("run").alias("firsts"))
 
+    def stripped(batch: pa.RecordBatch) -> pa.RecordBatch:
+        done = []
+        for i in range(batch.num_rows):
+            whole, copy, own, new = batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), batch.column(3)[i], batch.column(4)[i]
+            if copy > 1 and len(whole) >= WINDOW and batch.column(0)[i].is_valid:
+                done.append((len(whole), len(whole), 1, b""))
+                continue
+            if not own.is_valid:
+                done.append((len(whole), 0, 0, whole))
+                continue
+            again = np.zeros(len(whole) + 1, np.int32)
+            start, _, n = _unpacked(own.values.to_numpy())
+            np.add.at(again, start, 1)
+            np.add.at(again, start + n, -1)
+            if new.is_valid:
+                start, _, n = _unpacked(new.values.to_numpy())
+                np.add.at(again, start, -1)
+                np.add.at(again, start + n, 1)
+            windows = np.cumsum(again)[:-1] > 0
+            edge = np.zeros(len(whole) + 1, np.int32)
+            for a, b in _intervals(windows):
+                edge[a] += 1
+                edge[b + WINDOW - 1] -= 1
+            gone = np.cumsum(edge)[:-1] > 0
+            kept = np.frombuffer(whole, np.uint8)[~gone].tobytes()
+            done.append((len(whole), int(gone.sum()), len(_intervals(gone)), kept))
+        if whole_characters:
+            done = [(*counts, kept.decode("utf-8", "ignore").encode()) for *counts, kept in done]
+        columns = [pa.array(x, t) for x, t in zip(zip(*done), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+        return pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(5)], ["id", "n_bytes", "n_removed", "n_spans", "kept", "others"])
+
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = []
-            for i in range(batch.num_rows):
-                whole, copy, own, new = batch.column(1)[i].as_py(), batch.column(2)[i].as_py(), batch.column(3)[i], batch.column(4)[i]
-                if copy > 1 and len(whole) >= WINDOW and batch.column(0)[i].is_valid:
-                    done.append((len(whole), len(whole), 1, b""))
-                    continue
-                if not own.is_valid:
-                    done.append((len(whole), 0, 0, whole))
-                    continue
-                again = np.zeros(len(whole) + 1, np.int32)
-                start, _, n = _unpacked(own.values.to_numpy())
-                np.add.at(again, start, 1)
-                np.add.at(again, start + n, -1)
-                if new.is_valid:
-                    start, _, n = _unpacked(new.values.to_numpy())
-                    np.add.at(again, start, -1)
-                    np.add.at(again, start + n, 1)
-                windows = np.cumsum(again)[:-1] > 0
-                edge = np.zeros(len(whole) + 1, np.int32)
-                for a, b in _intervals(windows):
-                    edge[a] += 1
-                    edge[b + WINDOW - 1] -= 1
-                gone = np.cumsum(edge)[:-1] > 0
-                kept = np.frombuffer(whole, np.uint8)[~gone].tobytes()
-                done.append((len(whole), int(gone.sum()), len(_intervals(gone)), kept))
-            columns = [pa.array(x, t) for x, t in zip(zip(*done), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, batch.column(5)], ["id", "n_bytes", "n_removed", "n_spans", "kept", "others"])
+            for at in range(0, batch.num_rows, STRIPPED):
+                yield stripped(batch.slice(at, STRIPPED))
+            del batch
+        forget()  # the worker may stay idle while others need the memory
 
     both = texts.join(firsts, ["id", "mark"], "left").select("id", "text", "copy", "runs", "firsts", "others")
     result = both.mapInArrow(strip, f"id long, n_bytes long, n_removed long, n_spans long, kept binary, others {rows.schema['others'].dataType.simpleString()}")

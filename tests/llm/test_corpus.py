@@ -333,6 +333,17 @@ def test_pipeline_stages_keep_rows_whose_id_is_null_or_repeats(spark, scratch):
     assert Counter(r.text for r in left) == Counter(texts) and 3 in {r.doc_id for r in left}
 
 
+def test_passages_and_parts_of_characters_are_cut_in_one_python_step(spark, scratch):
+    # Made-up texts: "\u00e9" and "\u00e8" share their first byte, so a cut leaves half of the second.
+    passage = "".join(np.random.default_rng(6).choice(list("abcdefgh "), 120))
+    rows = [(1, f"{passage}\u00e9", "en", "s", 121), (2, f"\ufffd{passage}\u00e8 end", "en", "s", 126), (3, None, "en", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, scratch)
+    assert {r.doc_id: (r.text, r.n_chars) for r in left.collect()} == {1: (rows[0][1], 121), 2: ("\ufffd end", 5), 3: ("", 0)}
+    # A second step would give each task two Python workers that hold its texts.
+    assert "EvalPython" not in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string, source string, words int")
     write_token_files(docs, _file("word_bpe_49k.json"), f"{scratch}/none", end_id=1)
