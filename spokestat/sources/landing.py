@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spokestat.sources import schemas
+from spokestat.sources.split_csv import read_split_csv
 from spokestat.sources.typed import SchemaError, conform
 
 # Field texts read as missing: the default missing-value strings of pandas'
@@ -53,7 +54,7 @@ def _without_missing(field: pa.Array) -> pa.Array:
     return pc.replace_with_mask(field, missing, pa.scalar(None, field.type)) if missing.true_count else field
 
 
-def _columns_by_name(columns: Sequence[str], required: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _columns_by_name(columns: Sequence[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task's work on raw rows: take the header of each file and give its columns by name.
 
     The rows of a file follow one another within one task, with the header first.
@@ -69,8 +70,6 @@ def _columns_by_name(columns: Sequence[str], required: bool) -> Callable[[Iterab
         places: dict[str, int] = {}
         for i, name in enumerate(names):
             places.setdefault((name or "").removesuffix("\r").removeprefix("\ufeff"), i)
-        if required and (missing := [c for c in columns if c not in places]):
-            raise SchemaError(f"missing required columns: {', '.join(missing)} in {path}")
         return places, long_ends
 
     def by_name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,21 +92,20 @@ def _columns_by_name(columns: Sequence[str], required: bool) -> Callable[[Iterab
     return by_name
 
 
-def read_csv_by_name(reader, paths: str | list[str], columns: Sequence[str], required: bool = False) -> DataFrame:
+def read_csv_by_name(reader, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
     """Text ``columns`` of CSV files with headers, and each row's ``source_path``.
 
     ``reader`` is ``spark.read`` or ``spark.readStream``. The columns of each file are
-    found by its own header, whatever their order; one that a file lacks is NULL, or
-    stops the job if ``required``. Texts that mean a missing value become NULL, blank
-    lines are left out, and all other text keeps its quotes, blanks and line breaks. One
-    exception: where rows end in a carriage return and a line feed, a quoted last field
+    found by its own header, whatever their order; one that a file lacks is NULL. Texts
+    that mean a missing value become NULL, blank lines are left out, and all other text
+    keeps its quotes, blanks and line breaks. One exception: where rows end in a carriage return and a line feed, a quoted last field
     loses a carriage return of its own at its end.
     """
     # With a line feed as row end, carriage returns within texts stay as they are.
     raw = (reader.schema(_RAW).option("lineSep", "\n").option("escape", '"').option("multiLine", True).csv(paths)
            .select("*", F.col("_metadata.file_path").alias("source_path")))
     out = StructType([StructField(c, StringType()) for c in [*columns, "source_path"]])
-    return raw.mapInArrow(_columns_by_name(list(columns), required), out)
+    return raw.mapInArrow(_columns_by_name(list(columns)), out)
 
 
 def landing_path(path: str) -> Column:
@@ -146,6 +144,8 @@ def ride_lines(reader, paths: str | list[str], extra: Sequence[str] = (), keep_p
 
 
 def read_legacy_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The legacy extract as a CSV with a header, cast to its twelve typed columns."""
-    raw = read_csv_by_name(spark.read, path, schemas.LEGACY_TRIPS.fieldNames(), required=True)
+    """The legacy extract as a CSV with a header, cast to its twelve typed columns. Many tasks read it, though it is one file."""
+    names = schemas.LEGACY_TRIPS.fieldNames()
+    raw = read_split_csv(spark.read, path, names)
+    raw = raw.select(*(F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c) for c in names))
     return conform(raw.withColumns({c: F.regexp_replace(c, "T", " ") for c in ("starttime", "stoptime")}), schemas.LEGACY_TRIPS)

@@ -50,6 +50,28 @@ def test_legacy_csv(spark, scratch):
     assert (row.trip_id, row.starttime.microsecond, row.from_station_name, row.usertype) == (12, 250_000, "é \\ ,", None)
 
 
+@pytest.mark.parametrize("ends", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_tasks_share_one_legacy_csv(spark, scratch, ends, quoting):
+    # Station names made up for the test; some are longer than the blocks that tasks read.
+    names = ['a "b", c', "line\nbreak", '"\n,"\n', "plain", 'x\r\n"', "long\n" * 300, ',"', "é", " \n" + "y" * 2000 + '\n"",\n']
+    path, columns = os.path.join(scratch, "trips.csv"), schemas.LEGACY_TRIPS.fieldNames()
+    with open(path, "w", newline="", encoding="utf-8") as out:
+        writer = csv.DictWriter(out, [*columns[::-1], "more\nnames"], restval="", lineterminator=ends, quoting=quoting)
+        writer.writeheader()
+        writer.writerows({"trip_id": i, "from_station_name": names[i % 9], "usertype": names[i % 7]} for i in range(200))
+        out.write(ends)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        trips = landing.read_legacy_csv(spark, path)
+        assert trips.rdd.getNumPartitions() > 50
+        got = sorted((r.trip_id, r.from_station_name, r.usertype) for r in trips.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(i, names[i % 9], names[i % 7]) for i in range(200)]
+
+
 def test_row_ends_and_quotes_survive_import_and_merge(spark, scratch):
     names = ['say "x", y', " line\r\nbreak\n", "plain", "\\"]
     rows = [RIDE | {"ride_id": f"R{i}", "start_station_name": n, "end_station_name": n} for i, n in enumerate(names)]
