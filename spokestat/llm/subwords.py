@@ -13,6 +13,7 @@ at all cuts, and then each chunk traces its own part of the path.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -53,14 +54,11 @@ class Pieces:
         for value, i in self.byte.items():
             self._bytes[i] = bytes([value])
         self.longest = max(map(len, self.number))
-        # By its last three characters, the sizes that a piece can have, largest first.
-        ends: dict[str, set[int]] = {}
-        for piece in self.number:
-            ends.setdefault(piece[-3:], {1, 2}).add(len(piece))
-        self._sizes = {end: sorted(found, reverse=True) for end, found in ends.items()}
+        self._beginnings = {piece[:size] for piece in self.number for size in range(len(piece) + 1)}
+        self._endings = Memo(self._ending, limit=200_000)
         self._score = [p.score for p in spec.pieces]
         self._alone = Memo(lambda a: self._merged(self.text[a]) == [self.text[a]])
-        self._fit = Memo(lambda ab: self._merged(self.text[ab[0]] + self.text[ab[1]]) == [self.text[ab[0]], self.text[ab[1]]])
+        self._fit = Memo(self._pair_fits)  # by one number for both pieces, which is found faster than a tuple
         self.words = Memo(self._encode_word, limit=400_000)
 
     def _merged(self, text: str) -> list[str]:
@@ -73,11 +71,15 @@ class Pieces:
             at = min(ranks)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
+    def _pair_fits(self, pair: int) -> bool:
+        parts = [self.text[i] for i in divmod(pair, len(self.text))]
+        return self._merged("".join(parts)) == parts
+
     def fits(self, a: int, b: int) -> bool:
         """Whether piece ``b`` may follow piece ``a`` (-1: the start of a word)."""
         if b < 0:
             return True
-        return self._alone[b] if a < 0 else self._fit[a, b]
+        return self._alone[b] if a < 0 else self._fit[a * len(self.text) + b]
 
     def _at(self, text: str, at: int) -> Iterator[tuple[int, int]]:
         """Number and length of the pieces that the text has at a position."""
@@ -124,16 +126,25 @@ class Pieces:
             new_word = text[start] == SPACE and start > 0 and text[start - 1] != SPACE
             end, piece = start, next(p for p, mask in ends[start].items() if mask & bit and (new_word or self.fits(p, piece)))
 
+    def _ending(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest end of a text that a piece begins with, and size and number of the pieces that the text ends with, largest first.
+
+        All of these lie within that end, so it is all that a scan has to remember of the text.
+        """
+        while text not in self._beginnings:
+            text = text[1:]
+        return text, [(len(text) - at, self.number[text[at:]]) for at in range(len(text)) if text[at:] in self.number]
+
     def _encode_word(self, word: str) -> bytes:
         """Ids of a word. One path of fitting pieces leads to each position, so its last piece is all there is to keep."""
-        number, fits, alone, sizes, last = self.number, self._fit, self._alone, self._sizes, [-1]
-        for end in range(1, len(word) + 1):
-            for size in sizes.get(word[max(0, end - 3) : end], (2, 1)):
-                if size <= end and (piece := number.get(word[end - size : end])) is not None:
-                    if fits[before, piece] if (before := last[end - size]) >= 0 else alone[piece]:
-                        break
+        endings, fits, alone, count, last, ending = self._endings, self._fit, self._alone, len(self.text), [-1], ""
+        for character in word:
+            ending, found = endings[ending + character]
+            for size, piece in found:
+                if fits[before * count + piece] if (before := last[-size]) >= 0 else alone[piece]:
+                    break
             else:
-                piece = -2 - ord(word[end - 1])
+                piece = -2 - ord(character)
             last.append(piece)
         path, end = [], len(word)
         while end:
@@ -151,7 +162,7 @@ class Pieces:
                 ids += [self.byte[b] for b in chr(-2 - piece).encode("utf-8")]
             else:
                 ids.append(self.unknown)
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, packed as 32-bit numbers."""

@@ -190,6 +190,15 @@ def test_subword_ids_equal_the_library(docs, texts, chunk, monkeypatch):
     assert all(r.restored for r in got.values())
 
 
+def test_subword_scan_looks_each_ending_up_once():
+    with open(_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = subwords.Pieces(file.read())
+    ids = pieces.encode("the quiet harbour windows")
+    pieces.words.clear()
+    pieces.number = {}  # a second scan needs no more of the vocabulary
+    assert pieces.encode("the quiet harbour windows") == ids
+
+
 def test_quality_is_learnt_from_labels(spark):
     draw = np.random.default_rng(3)
     texts = [" ".join(draw.choice(WORDS, 60)) if i % 2 else " ".join(w.upper() + "!!" for w in draw.choice(WORDS, 60)) for i in range(120)]
