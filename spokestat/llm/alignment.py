@@ -4,6 +4,7 @@ The tokens of a block of documents are flat Arrow columns with their parent docu
 running sum over token sizes, started anew for each document, gives the bytes at which
 tokens end, and a hash join on document and end finds the places where tokens of both
 vocabularies end. Pairs of ids are counted block by block, and Spark adds up the counts.
+A worker holds one block at a time, and the vocabularies only as long as texts are encoded.
 """
 
 from __future__ import annotations
@@ -23,33 +24,37 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from spokestat.llm.vocabulary import Vocabulary
-from spokestat.llm.worker_cache import Memo, held_alone
+from spokestat.llm.worker_cache import Memo, forget, held_alone
 from spokestat.session import materialize
 
-#: Bytes of text whose tokens are held at once, unless one text has more.
-BLOCK = 1 << 20
-#: Words whose tokens are remembered for each vocabulary.
+#: Bytes of text, or of links, that are worked on at once, unless one text has more.
+BLOCK = 1 << 18
+#: Words whose byte-level tokens are remembered.
 WORDS = 400_000
 
 
 @dataclass
 class Side:
-    """One vocabulary: how it encodes a text that follows a space, and the bytes of its tokens."""
+    """One vocabulary: the ids of a text that follows a space, as 32-bit numbers, and the bytes of its tokens."""
 
-    encode: Callable[[str], list[int]]
+    ids: Callable[[str], bytes]
     tokens: list[bytes]
 
     def __post_init__(self) -> None:
-        self._words = Memo(lambda word: np.array(self.encode(word), np.int32).tobytes(), limit=WORDS)
         self.bytes = pa.array(self.tokens, pa.binary())
         self.sizes = pc.cast(pc.binary_length(self.bytes), pa.int64())
 
-    def ids(self, text: str) -> bytes:
-        """Ids of a text after a space, as 32-bit numbers. No token of either kind reaches from a word into the
-        space after it, so words are encoded one by one, unless spaces stand together or at an edge."""
+
+def _word_by_word(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """Encode each word once, which saves time where no token reaches from a word into the space after it."""
+    words = Memo(encode, limit=WORDS)
+
+    def ids(text: str) -> bytes:
         if text[:1] == " " or text[-1:] == " " or "  " in text:
-            return np.array(self.encode(text), np.int32).tobytes()
-        return b"".join(map(self._words.__getitem__, text.split(" ")))
+            return encode(text)
+        return b"".join(map(words.__getitem__, text.split(" ")))
+
+    return ids
 
 
 def _byte_level(spec: str) -> Side:
@@ -57,17 +62,15 @@ def _byte_level(spec: str) -> Side:
     library.encode_special_tokens = True  # their strings in a text are ordinary text
     letters = {letter: byte for byte, letter in Vocabulary(spec)._letters.items()}
     tokens = [library.id_to_token(i) or "" for i in range(library.get_vocab_size(with_added_tokens=True))]
-    return Side(lambda text: library.encode(" " + text, add_special_tokens=False).ids,
+    return Side(_word_by_word(lambda text: np.array(library.encode(" " + text, add_special_tokens=False).ids, np.int32).tobytes()),
                 [bytes(letters[c] for c in t) if letters.keys() >= set(t) else t.encode() for t in tokens])
 
 
 def _pieces(model: bytes) -> Side:
     library = SentencePieceProcessor(model_proto=model)
-    numbers = range(library.get_piece_size())
-    if any("▁" in library.id_to_piece(i).lstrip("▁") for i in numbers):
-        raise ValueError("no piece may reach into the next word")
-    tokens = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode() for i in numbers for p in [library.id_to_piece(i)]]
-    return Side(library.encode, tokens)
+    tokens = [bytes([int(p[3:5], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode()
+              for i in range(library.get_piece_size()) for p in [library.id_to_piece(i)]]
+    return Side(lambda text: np.array(library.encode(text), np.int32).tobytes(), tokens)  # whole texts are as fast as remembered words
 
 
 @held_alone
@@ -136,18 +139,35 @@ def align_block(texts: list[str], sides: tuple[Side, Side, pa.Array]) -> pa.Tabl
                      "groups_sha256": sums, "links": pa.array([pairs[a:b] for a, b in zip(at, at[1:])], pa.binary())})
 
 
-def _blocks(sizes: np.ndarray) -> Iterator[slice]:
-    """Rows in turn that have ``BLOCK`` bytes together, or one row of more."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK)) + 1
-    return (slice(a, b) for a, b in zip([0, *cuts], [*cuts, len(sizes)]) if a < b)
+def _blocks(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
+    """Rows in turn that have ``BLOCK`` bytes together in a column, or one row of more."""
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK)) + 1
+        yield from (batch.slice(a, b - a) for a, b in zip([0, *cuts], [*cuts, len(sizes)]) if a < b)
 
 
 def _pair_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the pairs in each batch of links."""
-    for batch in batches:
-        pairs = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").astype(np.int64)
-        counted = pa.table({"pair": pairs}).group_by("pair", use_threads=False).aggregate([("pair", "count")])
-        yield from counted.select(["pair", "pair_count"]).rename_columns(["pair", "n"]).to_batches()
+    """How often each pair occurs in all batches of links."""
+    forget()  # the vocabularies are not needed any more
+    counts = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+    for block in _blocks(batches, "links"):
+        pairs, n = np.unique(np.frombuffer(b"".join(block.column("links").to_pylist()), "<u4"), return_counts=True)
+        both = pa.concat_tables([counts, pa.table({"pair": pairs.astype(np.int64), "n": n})])
+        counts = both.group_by("pair", use_threads=False).aggregate([("n", "sum")]).select(["pair", "n_sum"]).rename_columns(["pair", "n"])
+    yield from counts.to_batches()
+
+
+def _rated(batches: Iterable[pa.RecordBatch], pairs: np.ndarray, totals: np.ndarray, best: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each document's number of links, of those that are ``best``, and the sum of their pairs' ``totals``."""
+    forget()
+    for block in _blocks(batches, "links"):
+        links = block.column("links")
+        ends = np.r_[0, np.cumsum(pc.binary_length(links).to_numpy(zero_copy_only=False), dtype=np.int64)] // 4
+        at = np.searchsorted(pairs, np.frombuffer(b"".join(links.to_pylist()), "<u4"))
+        sums = [np.diff(np.r_[0, np.cumsum(values[at], dtype=np.int64)][ends]) for values in (best, totals)]
+        columns = [block.column(i) for i in range(4)] + [pa.array(np.diff(ends)), *map(pa.array, sums), block.column(4)]
+        yield pa.RecordBatch.from_arrays(columns, [*block.schema.names[:4], "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,10 +196,8 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, id_
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = _sides(*files.value)
-        for batch in batches:
-            for rows in _blocks(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                yield from align_block(part.column(1).to_pylist(), sides).add_column(0, id_col, part.column(0)).combine_chunks().to_batches()
+        for block in _blocks(batches, 1):
+            yield from align_block(block.column(1).to_pylist(), sides).add_column(0, id_col, block.column(0)).combine_chunks().to_batches()
 
     schema = StructType([*name, *StructType.fromDDL("n_a long, n_b long, n_groups long, groups_sha256 string, links binary")])
     aligned = materialize(kept.mapInArrow(align, schema), "aligned-tokens")
@@ -192,15 +210,5 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, id_
     np.maximum.at(most, pairs % size, totals)
     known = spark.sparkContext.broadcast((pairs.astype("<u4"), totals, totals == most[pairs % size]))
 
-    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, totals, best = known.value
-        for batch in batches:
-            links = batch.column(batch.schema.get_field_index("links"))
-            ends = np.r_[0, np.cumsum(pc.binary_length(links).to_numpy(zero_copy_only=False), dtype=np.int64)] // 4
-            at = np.searchsorted(pairs, np.frombuffer(b"".join(links.to_pylist()), "<u4"))
-            sums = [np.diff(np.r_[0, np.cumsum(values[at], dtype=np.int64)][ends]) for values in (best, totals)]
-            columns = [batch.column(i) for i in range(4)] + [pa.array(np.diff(ends)), *map(pa.array, sums), batch.column(4)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:4], "n_links", "n_best", "count_sum", "groups_sha256"])
-
     longs = [StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
-    return aligned.mapInArrow(rate, StructType([*name, *longs, schema["groups_sha256"]]))
+    return aligned.mapInArrow(lambda batches: _rated(batches, *known.value), StructType([*name, *longs, schema["groups_sha256"]]))

@@ -8,15 +8,18 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from spokestat.llm import alignment, jobs, runs
+from spokestat.llm import alignment, jobs, runs, worker_cache
 from spokestat.llm.alignment import align_tokenizers
 from spokestat.llm.line_cleaning import clean_lines
 from spokestat.llm.runs import WordAutomaton, find_runs, text_runs
 from spokestat.llm.vocabulary import _byte_letters
+from spokestat.llm.worker_cache import held_alone
 
 LONG = " ".join(f"word{i * i % 977}" for i in range(30_000))
 ODD = [None, "", " \n ", "one", "a  b\tc", "don't <|endoftext|> <s> 12,5", "é漢字 ½ ﬁ 🙂", "a▁b", "a\n b \n", "x " * 90, "the of a " * 20, LONG]
@@ -115,6 +118,19 @@ def test_alignment_equals_brute_force(spark, monkeypatch):
         ((*e[:4], len(e[4]), sum(pairs[x] == most[x[1]] for x in e[4]), sum(pairs[x] for x in e[4]), e[5]) for e in expected), key=str)
 
 
+def test_links_are_counted_without_the_vocabularies(monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK", 8)
+    links = [np.array(pairs, "<u4").tobytes() for pairs in ([5, 7, 5], [], [7, 5, 5, 5])]
+    batch = pa.record_batch({"doc_id": [1, 2, 3], "n_a": [3, 0, 4], "n_b": [3, 0, 4], "n_groups": [3, 0, 4], "groups_sha256": ["x", "", "y"], "links": links})
+    known = np.array([5, 7], "<u4"), np.array([10, 4]), np.array([True, False])
+    for step, expected in ((alignment._pair_counts, [(5, 10), (7, 4)]),
+                           (lambda batches: alignment._rated(batches, *known), [(1, 3, 2, 24), (2, 0, 0, 0), (3, 4, 3, 34)] * 2)):
+        held_alone(lambda: "vocabularies")()
+        rows = [row for part in step(iter([batch, batch])) for row in part.to_pylist()]
+        assert not worker_cache._held
+        assert [tuple(row[c] for c in ("doc_id", "n_links", "n_best", "count_sum", "pair", "n") if c in row) for row in rows] == expected
+
+
 def test_line_counts_equal_brute_force(spark):
     draw = random.Random(2)
     texts = ODD + ["\n".join(" ".join(draw.choice(["a", "b#", "<c>", "déjà"]) for _ in range(draw.randint(0, 9))) for _ in range(12)) for _ in range(60)]
